@@ -118,3 +118,85 @@ def scan_csv(spark: SparkSession, csv_path: str) -> DataFrame:
 def scan_csv_typed(spark: SparkSession, csv_path: str) -> DataFrame:
     """Gzip retail CSV with typed columns."""
     return read_retail_csv_typed(spark, csv_path)
+
+
+# Reference SQL (DuckDB dialect) over a view ``retail_orders``, stating what the
+# jobs above return. Tests compare each job with its statement.
+
+INTEGER_TEXT = r"'^\s*[+-]?[0-9]+\s*$'"
+NUMBER_TEXT = r"'^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$'"
+
+RETAIL_ROW_COUNT_SQL = "SELECT count(*) AS rows FROM retail_orders"
+
+DISTINCT_CUSTOMERS_SQL = """
+SELECT count(*) AS customers FROM (SELECT DISTINCT CustomerID FROM retail_orders)
+"""
+
+CUSTOMERS_PER_COUNTRY_SQL = """
+SELECT Country, count(DISTINCT CustomerID) AS country_count
+FROM retail_orders GROUP BY Country
+"""
+
+RETAIL_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS non_null, count(*) - count({c}) AS nulls, "
+    f"count(DISTINCT {c}) AS distinct_values FROM retail_orders"
+    for c in RETAIL_COLUMNS)
+
+CANCELLED_INVOICES_SQL = f"""
+SELECT InvoiceNo, min(CustomerID) AS customer_id, min(Country) AS country, count(*) AS lines,
+       sum(q) AS units, sum(q * p) AS value
+FROM (SELECT *,
+        CASE WHEN regexp_matches(Quantity, {INTEGER_TEXT}) THEN CAST(trim(Quantity) AS BIGINT) END AS q,
+        CASE WHEN regexp_matches(UnitPrice, {NUMBER_TEXT}) THEN CAST(trim(UnitPrice) AS DOUBLE) END AS p
+      FROM retail_orders)
+WHERE upper(substr(trim(InvoiceNo, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)), 1, 1)) = 'C'
+GROUP BY InvoiceNo
+"""
+
+MOST_RETURNED_PRODUCTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY returned_units DESC, StockCode) AS INTEGER) AS rank,
+       StockCode, returned_units, return_lines
+FROM (
+  SELECT StockCode, CAST(sum(-q) AS BIGINT) AS returned_units, count(*) AS return_lines
+  FROM (SELECT StockCode,
+          CASE WHEN regexp_matches(Quantity, {INTEGER_TEXT}) THEN CAST(trim(Quantity) AS BIGINT) END AS q
+        FROM retail_orders)
+  WHERE q < 0 GROUP BY StockCode)
+ORDER BY returned_units DESC, StockCode LIMIT 10
+"""
+
+UK_REVENUE_BY_PERIOD_SQL = f"""
+WITH lines AS (
+  SELECT CAST(strptime(InvoiceDate, '%Y-%m-%d %H:%M:%S') AS DATE) AS day,
+         CASE WHEN regexp_matches(Quantity, {NUMBER_TEXT}) THEN CAST(trim(Quantity) AS DOUBLE) END
+       * CASE WHEN regexp_matches(UnitPrice, {NUMBER_TEXT}) THEN CAST(trim(UnitPrice) AS DOUBLE) END AS value
+  FROM retail_orders WHERE Country = 'United Kingdom'),
+ok AS (SELECT * FROM lines WHERE value IS NOT NULL AND day IS NOT NULL)
+SELECT 'week' AS period, CAST(date_trunc('week', day) AS DATE) AS period_start, sum(value) AS revenue, count(*) AS lines FROM ok GROUP BY 2
+UNION ALL
+SELECT 'month', CAST(date_trunc('month', day) AS DATE), sum(value), count(*) FROM ok GROUP BY 2
+UNION ALL
+SELECT 'quarter', CAST(date_trunc('quarter', day) AS DATE), sum(value), count(*) FROM ok GROUP BY 2
+"""
+
+ORDER_SIZE_UK_VS_ABROAD_SQL = f"""
+WITH inv AS (
+  SELECT InvoiceNo, sum(CASE WHEN regexp_matches(Quantity, {INTEGER_TEXT}) THEN CAST(trim(Quantity) AS BIGINT) END) AS size,
+         min(Country) AS country
+  FROM retail_orders
+  WHERE upper(substr(trim(InvoiceNo, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)), 1, 1)) <> 'C'
+  GROUP BY InvoiceNo),
+g AS (
+  SELECT count(*) FILTER (WHERE country = 'United Kingdom') AS n_uk,
+         count(*) FILTER (WHERE country IS DISTINCT FROM 'United Kingdom') AS n_abroad,
+         avg(size) FILTER (WHERE country = 'United Kingdom') AS mean_uk,
+         avg(size) FILTER (WHERE country IS DISTINCT FROM 'United Kingdom') AS mean_abroad,
+         stddev_samp(size) FILTER (WHERE country = 'United Kingdom') AS sd_uk,
+         stddev_samp(size) FILTER (WHERE country IS DISTINCT FROM 'United Kingdom') AS sd_abroad
+  FROM inv)
+SELECT n_uk, n_abroad, mean_uk, mean_abroad, sd_uk, sd_abroad,
+       (mean_abroad - mean_uk) / sqrt(sd_abroad^2 / n_abroad + sd_uk^2 / n_uk) AS t,
+       (sd_abroad^2 / n_abroad + sd_uk^2 / n_uk)^2
+         / ((sd_abroad^2 / n_abroad)^2 / (n_abroad - 1) + (sd_uk^2 / n_uk)^2 / (n_uk - 1)) AS dof
+FROM g
+"""

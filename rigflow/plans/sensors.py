@@ -120,3 +120,42 @@ def predict_sensor_faults(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg((F.col("prediction") == F.col("fault")).cast("double"))).first()[0]
     log.info("fault model held-out accuracy: %s", acc)
     return out
+
+
+# Reference SQL (DuckDB dialect) over a view ``sensor_readings``.
+
+FAULT_LABEL_BALANCE_SQL = """
+WITH r AS (SELECT DISTINCT reading_id, fault FROM sensor_readings)
+SELECT fault, count(*) AS readings, count(*) / (SELECT count(*) FROM r) AS share
+FROM r GROUP BY fault
+"""
+
+FAULT_RATE_PER_WELL_SQL = """
+WITH r AS (SELECT DISTINCT reading_id, well_id, fault FROM sensor_readings WHERE fault IS NOT NULL)
+SELECT well_id, count(*) AS labelled, count(*) FILTER (WHERE fault = 1) AS faults,
+       count(*) FILTER (WHERE fault = 1) / count(*) AS fault_rate
+FROM r GROUP BY well_id
+"""
+
+SENSOR_FEATURE_SUMMARY_SQL = """
+SELECT feature, fault, count(v) AS n, count(*) - count(v) AS nulls, avg(v) AS mean,
+       stddev_samp(v) AS stddev, min(v) AS min_value, max(v) AS max_value
+FROM (SELECT 'temperature' AS feature, fault, temperature AS v FROM sensor_readings
+      UNION ALL SELECT 'pressure', fault, pressure FROM sensor_readings)
+GROUP BY feature, fault
+"""
+
+STANDARDIZE_SENSOR_FEATURES_SQL = """
+WITH s AS (SELECT stddev_samp(temperature) AS st, stddev_samp(pressure) AS sp FROM sensor_readings)
+SELECT reading_id,
+       CASE WHEN temperature IS NULL THEN NULL WHEN coalesce(st, 0) = 0 THEN 0.0 ELSE temperature / st END AS temperature_std,
+       CASE WHEN pressure IS NULL THEN NULL WHEN coalesce(sp, 0) = 0 THEN 0.0 ELSE pressure / sp END AS pressure_std
+FROM sensor_readings, s
+"""
+
+SPLIT_SENSOR_READINGS_SQL = """
+SELECT reading_id,
+       CASE WHEN ('0x' || substr(md5('42:' || CAST(reading_id AS VARCHAR)), 1, 8))::BIGINT / 4294967296.0 < 0.3
+            THEN 'test' ELSE 'train' END AS split
+FROM (SELECT DISTINCT reading_id FROM sensor_readings)
+"""

@@ -114,3 +114,49 @@ def telemetry_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame
     q = stream.append_to_files(flags, f"{out}/data", f"{out}/checkpoint")
     stream.run_bounded(q)
     return spark.read.parquet(f"{out}/data")
+
+
+# Reference SQL (DuckDB dialect) over a view ``telemetry_records``.
+
+_RECORDS = """
+SELECT * FROM telemetry_records
+QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset") = 1
+"""
+
+TELEMETRY_PARTITION_SUMMARY_SQL = f"""
+SELECT topic, "partition", count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts,
+       count(*) FILTER (WHERE key IS NULL) AS null_keys, count(*) FILTER (WHERE value IS NULL) AS null_values
+FROM ({_RECORDS}) GROUP BY topic, "partition"
+"""
+
+TELEMETRY_OFFSET_GAPS_SQL = """
+SELECT topic, "partition", after_offset, next_offset, next_offset - after_offset - 1 AS missing
+FROM (SELECT topic, "partition", "offset" AS next_offset,
+             lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS after_offset
+      FROM (SELECT DISTINCT topic, "partition", "offset" FROM telemetry_records))
+WHERE next_offset > after_offset + 1
+"""
+
+TELEMETRY_LATE_RECORDS_SQL = f"""
+SELECT topic, "partition", "offset", "timestamp",
+       epoch_us(latest) - epoch_us("timestamp") AS lateness_us
+FROM (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+      FROM ({_RECORDS}) WHERE "timestampType" = 0)
+WHERE "timestamp" < latest
+"""
+
+TELEMETRY_REPEATED_RECORDS_SQL = """
+WITH counted AS (
+  SELECT topic, "partition", "offset", count(*) AS copies, any_value(key) AS key, any_value(value) AS value
+  FROM telemetry_records GROUP BY topic, "partition", "offset"),
+firsts AS (
+  SELECT topic, "partition", key, value, min("offset") AS first_offset
+  FROM counted WHERE value IS NOT NULL GROUP BY topic, "partition", key, value)
+SELECT c.topic, c."partition", c."offset", c.copies,
+       CASE WHEN f.first_offset < c."offset" THEN f.first_offset END AS retry_of
+FROM counted c LEFT JOIN firsts f
+  ON c.topic = f.topic AND c."partition" = f."partition" AND c.key IS NOT DISTINCT FROM f.key AND c.value = f.value
+WHERE c.copies > 1 OR f.first_offset < c."offset"
+"""
