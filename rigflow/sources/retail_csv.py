@@ -42,9 +42,13 @@ def write_retail_csv(df: DataFrame, path: str) -> None:
 def read_retail_csv(spark: SparkSession, path: str) -> DataFrame:
     """Every column as text, exactly as written; an empty unquoted field reads as null.
 
-    ``multiLine`` lets a quoted field hold a line break.
+    ``multiLine`` lets a quoted field hold a line break. The parser reports an
+    unquoted empty field as ``nullValue`` and a quoted one (``""``) as ``emptyValue``;
+    a ``nullValue`` that cannot occur in text keeps the two apart, so empty strings
+    survive the round trip.
     """
     return (spark.read.options(**_CSV_OPTIONS).option("multiLine", "true")
+            .option("nullValue", "\u0000").option("emptyValue", "")
             .schema(TEXT_SCHEMA).csv(path))
 
 
