@@ -35,9 +35,14 @@ def logs(docs: DataFrame) -> DataFrame:
     Columns: ``path, log_no, uid, well, header`` (the mnemonicList text as given,
     null when absent) and ``data`` (the data elements' text, in order; never null).
     Any extra document columns named in ``docs`` (``modified_at``...) are dropped.
+
+    A malformed document has an empty ``logs`` array and so gives no rows. The
+    outer explode and the filter on its output keep the optimizer from inferring a
+    filter on the parse result, which it would push below the projection and so
+    parse every document twice.
     """
-    exploded = docs.where(~F.col("malformed")).select(
-        "path", F.posexplode("logs").alias("_pos", "_log"))
+    exploded = docs.select("path", F.posexplode_outer("logs").alias("_pos", "_log"))
+    exploded = exploded.where(F.col("_log").isNotNull())
     return exploded.select(
         "path",
         (F.col("_pos") + 1).cast("int").alias("log_no"),
