@@ -51,21 +51,23 @@ def feature_grids(train: DataFrame, features: Sequence[str], grid_size: int = 10
 
 
 def ice(rows: DataFrame, model: PipelineModel, features: Sequence[str],
-        grids: dict[str, list[float]], id_col: str, rows_per_task: int = 500_000) -> DataFrame:
+        grids: dict[str, list[float]], id_col: str, rows_per_task: int = 200_000) -> DataFrame:
     """Class-1 probability of every row with one feature set to each of its grid values.
 
     Columns ``<id_col>, feature, grid_value, probability``.
 
     Each input row becomes one row per grid point, so a task sized for the input
     would receive hundreds of times more scoring work. The input rows are first
-    spread over enough partitions that each task expands to about
-    ``rows_per_task`` rows; only the narrow input is shuffled, never the expansion.
+    spread over enough partitions that each task expands to at most about
+    ``rows_per_task`` rows, rounded up to whole waves of the cluster's cores; only
+    the narrow input is shuffled, never the expansion.
     """
     points = [F.struct(F.lit(f).alias("feature"), F.lit(float(v)).alias("grid_value"))
               for f in features for v in grids[f]]
     n_rows = rows.count()
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(n_rows * max(len(points), 1) / rows_per_task))
+    waves = math.ceil(n_rows * max(len(points), 1) / rows_per_task / cores)
+    tasks = cores * max(1, waves)
     rows = rows.select(id_col, *features).repartition(tasks)
     expanded = rows.select(id_col, *features, F.inline(F.array(*points)))
     varied = expanded.select(
