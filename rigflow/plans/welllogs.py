@@ -230,7 +230,9 @@ def dedupe_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def convert_logs(files: DataFrame, out: str) -> DataFrame:
     """Convert every log of ``files`` to CSV under the folder ``out``.
 
-    Writes:
+    Each document is parsed once into a staging table (one row per log, plus one
+    row per malformed file carrying that file's text), written under ``out`` so the
+    later steps read it instead of re-parsing, and nothing large is cached. From it:
 
     - ``csv/log=<key>/part-*.csv``: header of the log's curve names, then its lines;
     - ``manifest``: ``path, log_no, uid, status, rows_written, log_key, header`` for
@@ -241,22 +243,33 @@ def convert_logs(files: DataFrame, out: str) -> DataFrame:
     Returns the written manifest.
     """
     spark = files.sparkSession
-    docs = parse_documents(files.select("path", "size_bytes", F.col("xml").alias("_xml_copy"), "xml"))
-    docs = docs.persist()
-    docs.where("malformed").select("path", "size_bytes", F.col("_xml_copy").alias("xml")) \
-        .write.mode("error").parquet(f"{out}/quarantine")
-    logs = wl.with_lines(wl.with_status(wl.logs(docs.drop("_xml_copy"))))
-    logs = logs.withColumn("log_key", wl.log_key(F.col("path"), F.col("log_no")))
+    docs = parse_documents(files.select("path", "size_bytes", F.col("xml").alias("_raw"), "xml"))
+    docs = docs.select("path", "size_bytes", "logs", "malformed",
+                       F.when(F.col("malformed"), F.col("_raw")).alias("bad_xml"))
+    bad = docs.where("malformed").select(
+        "path", "size_bytes", F.lit(None).cast("int").alias("log_no"), F.lit(None).cast("string").alias("uid"),
+        F.lit(wl.STATUS_MALFORMED).alias("status"), F.lit(None).cast("array<string>").alias("names"),
+        F.lit(None).cast("array<string>").alias("lines"), "bad_xml")
+    logs = wl.with_lines(wl.with_status(wl.logs(docs)))
+    good = logs.select("path", F.lit(None).cast("long").alias("size_bytes"), "log_no", "uid", "status",
+                       "names", "lines", F.lit(None).cast("string").alias("bad_xml"))
+    good.unionByName(bad).write.mode("error").parquet(f"{out}/stage")
+    stage = spark.read.parquet(f"{out}/stage")
+
+    stage.where(F.col("status") == wl.STATUS_MALFORMED).select(
+        "path", "size_bytes", F.col("bad_xml").alias("xml")).write.mode("error").parquet(f"{out}/quarantine")
+    logs = stage.where(F.col("status") != wl.STATUS_MALFORMED)
     is_ok = F.col("status") == wl.STATUS_OK
     manifest = logs.select(
         "path", "log_no", "uid", "status",
         F.when(is_ok, F.size("lines")).otherwise(0).cast("long").alias("rows_written"),
-        "log_key", F.when(is_ok, F.array_join("names", ",")).alias("header"))
+        wl.log_key(F.col("path"), F.col("log_no")).alias("log_key"),
+        F.when(is_ok, F.array_join("names", ",")).alias("header"))
     manifest.write.mode("error").parquet(f"{out}/manifest")
     logs.where(~is_ok).select("path", "log_no", "uid", "status") \
         .write.mode("error").parquet(f"{out}/rejected")
-    write_log_csv(wl.csv_lines(logs.where(is_ok)), f"{out}/csv")
-    docs.unpersist()
+    ok = logs.where(is_ok).withColumn("curves", F.size("names"))
+    write_log_csv(wl.csv_lines(ok), f"{out}/csv")
     return spark.read.parquet(f"{out}/manifest")
 
 
