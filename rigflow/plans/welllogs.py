@@ -200,12 +200,23 @@ def approx_curve_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
 
 
 def log_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logs per well and status; malformed documents count as one 'malformed' log each."""
+    """Logs per well and status; a malformed document counts as one 'malformed' log, well null.
+
+    One pass: each document is parsed once and exploded with an outer explode, so a
+    malformed document (no logs) still yields its one row.
+    """
     docs = _docs(spark, data_dir)
-    status = wl.with_status(wl.logs(docs)).select("path", "well", "status")
-    bad = docs.where("malformed").select("path", F.lit(None).cast("string").alias("well"),
-                                         F.lit(wl.STATUS_MALFORMED).alias("status"))
-    return status.unionByName(bad).groupBy("well", "status").agg(
+    rows = docs.select("path", "malformed", F.posexplode_outer("logs").alias("_pos", "_log"))
+    rows = rows.where(F.col("malformed") | F.col("_log").isNotNull())
+    status = wl.with_status(rows.select(
+        "path", "malformed", F.col("_log._uidWell").alias("well"),
+        F.col("_log.logData.mnemonicList").alias("header"),
+        F.transform(F.coalesce(F.col("_log.logData.data"), F.array().cast("array<string>")),
+                    lambda x: F.coalesce(x, F.lit(""))).alias("data")))
+    labelled = status.select(
+        "path", F.when(~F.col("malformed"), F.col("well")).alias("well"),
+        F.when(F.col("malformed"), F.lit(wl.STATUS_MALFORMED)).otherwise(F.col("status")).alias("status"))
+    return labelled.groupBy("well", "status").agg(
         F.count("*").alias("logs"), F.count_distinct("path").alias("files"))
 
 

@@ -172,3 +172,19 @@ def test_dedupe_finds_copies(spark, tmp_path):
         .write.parquet(str(folder / "well_log_files.parquet"))
     got = {r.path: r.original_path for r in welllogs.dedupe_log_files(spark, str(folder)).collect()}
     assert got == {"/t/e-copy.xml": "/t/e.xml", "/t/a.xml": "/t/a-late.xml"}
+
+
+def test_status_summary(spark, case, tmp_path):
+    from collections import defaultdict
+    docs, _parsed = case
+    folder = tmp_path / "data"
+    _files(spark, docs).write.parquet(str(folder / "well_log_files.parquet"))
+    got = sorted((r.well or "", r.status, r.logs, r.files)
+                 for r in welllogs.log_status_summary(spark, str(folder)).collect())
+    agg = defaultdict(lambda: [0, set()])
+    for p, x in docs:
+        logs = ref.logs(p, x)
+        for key in ([("", "malformed")] if logs is None else [(g["well"] or "", g["status"]) for g in logs]):
+            agg[key][0] += 1
+            agg[key][1].add(p)
+    assert got == sorted((k[0], k[1], v[0], len(v[1])) for k, v in agg.items())
