@@ -135,3 +135,21 @@ def latest_per_key(df: DataFrame) -> DataFrame:
     return best.select("key", F.col("r.topic").alias("topic"), F.col("r.partition").alias("partition"),
                        F.col("r.offset").alias("offset"), F.col("r.timestamp").alias("timestamp"),
                        F.col("r.value").alias("value"))
+
+
+def ingest_lag(df: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Delay from device time to record time per well, in milliseconds.
+
+    One row per well of the valid readings: ``readings``, readings whose record
+    time precedes the device time (``clock_ahead``, a device clock running fast),
+    the median and 95th percentile of the delay from a ``percentile_approx`` sketch
+    (rank error at most ``1 / accuracy``) and the largest delay.
+    """
+    r = readings(df).where(F.col("device_ts").isNotNull() & F.col("well").isNotNull())
+    lag = (F.unix_micros("record_ts") - F.unix_micros("device_ts")) / F.lit(1000.0)
+    r = r.select("well", lag.alias("lag_ms"))
+    g = r.groupBy("well").agg(
+        F.count("*").alias("readings"), F.count_if(F.col("lag_ms") < 0).alias("clock_ahead"),
+        F.percentile_approx("lag_ms", [0.5, 0.95], accuracy).alias("_q"), F.max("lag_ms").alias("max_lag_ms"))
+    return g.select("well", "readings", "clock_ahead", F.col("_q")[0].alias("p50_lag_ms"),
+                    F.col("_q")[1].alias("p95_lag_ms"), "max_lag_ms")

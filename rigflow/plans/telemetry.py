@@ -61,6 +61,11 @@ def telemetry_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return tel.late_records(_records(spark, data_dir))
 
 
+def telemetry_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per well: how late records reach the topic after the device stamped them."""
+    return tel.ingest_lag(_records(spark, data_dir))
+
+
 def subscribe_telemetry_earliest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receive every record from the earliest one, all seven source columns, via a durable sink."""
     out = work_dir(spark, "telemetry_raw")

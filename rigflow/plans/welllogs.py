@@ -303,3 +303,22 @@ def read_back_log_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "read_back_log_csv")
     convert_logs(_files(spark, data_dir), out)
     return read_log_csv(spark, out)
+
+
+def well_depth_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly drilling progress per well from the wide table of ok logs.
+
+    One row per well and UTC hour of TIME (lines without a TIME are left out):
+    ``readings``, the lowest and highest DEPTH, ``depth_gain`` (highest minus lowest),
+    the mean ROP and the peak HOOKLOAD and TORQUE of the hour. One aggregation; a
+    busy well is combined partially in every task before the shuffle.
+    """
+    rows = wide_table(spark, data_dir).where(F.col("TIME").isNotNull())
+    g = rows.groupBy("well", F.date_trunc("hour", "TIME").alias("hour")).agg(
+        F.count("*").alias("readings"),
+        F.min("DEPTH").alias("min_depth"), F.max("DEPTH").alias("max_depth"),
+        F.avg("ROP").alias("mean_rop"), F.max("HOOKLOAD").alias("max_hookload"),
+        F.max("TORQUE").alias("max_torque"))
+    return g.withColumn("depth_gain", F.col("max_depth") - F.col("min_depth")).select(
+        "well", "hour", "readings", "min_depth", "max_depth", "depth_gain", "mean_rop",
+        "max_hookload", "max_torque")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import json
 import os
 
@@ -119,3 +120,26 @@ def test_latest_table_merges_batches_and_tombstones(spark, tmp_path):
     table.merge_batch(spark.createDataFrame(b1, s), 1)
     got = {r.key: r.value for r in table.read(spark).collect()}
     assert got == {"B": "2"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ingest_lag(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    got = {r.well: r for r in telemetry.telemetry_ingest_lag(spark, d).collect()}
+    rows = tel.readings(spark.read.parquet(f"{d}/telemetry_records.parquet")).collect()
+    lags = {}
+    for r in rows:
+        if r.well is not None and r.device_ts is not None:
+            delta = r.record_ts - r.device_ts
+            micros = (delta.days * 86400 + delta.seconds) * 1_000_000 + delta.microseconds
+            lags.setdefault(r.well, []).append(micros / 1000.0)
+    assert set(got) == set(lags)
+    for well, ls in lags.items():
+        g = got[well]
+        ls.sort()
+        assert g.readings == len(ls) and g.clock_ahead == sum(1 for x in ls if x < 0)
+        assert abs(g.max_lag_ms - ls[-1]) < 1e-6
+        for q, v in ((0.5, g.p50_lag_ms), (0.95, g.p95_lag_ms)):
+            lo, hi = bisect.bisect_left(ls, v - 1e-9), bisect.bisect_right(ls, v + 1e-9)
+            assert hi > lo
+            assert lo - 0.01 * len(ls) - 1 <= q * len(ls) <= hi + 0.01 * len(ls) + 1

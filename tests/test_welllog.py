@@ -188,3 +188,29 @@ def test_status_summary(spark, case, tmp_path):
             agg[key][0] += 1
             agg[key][1].add(p)
     assert got == sorted((k[0], k[1], v[0], len(v[1])) for k, v in agg.items())
+
+
+def test_depth_progress(spark, case, tmp_path):
+    from collections import defaultdict
+    docs, _parsed = case
+    folder = tmp_path / "data"
+    _files(spark, docs).write.parquet(str(folder / "well_log_files.parquet"))
+    got = {(r.well, r.hour): r for r in welllogs.well_depth_progress(spark, str(folder)).collect()}
+    logs, _bad = _reference_logs(docs)
+    groups = defaultdict(list)
+    for g in logs:
+        if g["status"] == "ok":
+            for row in ref.wide_rows(g, wl.WIDE_CURVES):
+                if row[4] is not None:
+                    groups[(row[2], row[4].replace(minute=0, second=0, microsecond=0))].append(row)
+    assert set(got) == set(groups)
+    for key, rows in groups.items():
+        depths = [r[5] for r in rows if r[5] is not None]
+        rops = [r[8] for r in rows if r[8] is not None]
+        r = got[key]
+        assert r.readings == len(rows)
+        assert r.min_depth == (min(depths) if depths else None)
+        assert r.max_depth == (max(depths) if depths else None)
+        assert (r.mean_rop is None) == (not rops)
+        if rops:
+            assert abs(r.mean_rop - sum(rops) / len(rops)) <= 1e-9 * max(1.0, abs(r.mean_rop))
