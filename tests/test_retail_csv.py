@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import os
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from rigflow.plans import retail
-from rigflow.sources.retail_csv import read_retail_csv, read_retail_csv_typed, write_retail_csv
+from rigflow.sources.retail_csv import RETAIL_COLUMNS, read_retail_csv, read_retail_csv_typed, write_retail_csv
 
 # Made-up order lines for the test: quotes, commas, a line break, padding, NA, bad numbers.
 ROWS = [
@@ -51,3 +54,17 @@ def test_table_round_trip(spark, data_root, tmp_path):
         per_country = retail.profile_orders_csv(spark, path)
         direct = retail.customers_per_country(spark, os.path.join(data_root, folder))
         assert per_country.exceptAll(direct).count() == 0 and direct.exceptAll(per_country).count() == 0
+
+
+TEXT = st.one_of(st.none(), st.text(alphabet='ab ,"\n\t\r;x1', max_size=8))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(*[TEXT] * 8), min_size=1, max_size=20))
+def test_any_text_round_trips(spark, tmp_path_factory, rows):
+    schema = ", ".join(f"{c} string" for c in RETAIL_COLUMNS)
+    df = spark.createDataFrame(rows, schema)
+    path = str(tmp_path_factory.mktemp("csv") / "out")
+    write_retail_csv(df, path)
+    back = read_retail_csv(spark, path)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)

@@ -143,3 +143,12 @@ def test_ingest_lag(spark, data_root, folder):
             lo, hi = bisect.bisect_left(ls, v - 1e-9), bisect.bisect_right(ls, v + 1e-9)
             assert hi > lo
             assert lo - 0.01 * len(ls) - 1 <= q * len(ls) <= hi + 0.01 * len(ls) + 1
+
+
+def test_stream_anomalies_equal_batch_scoring(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    streamed = telemetry.telemetry_anomaly_detection(spark, d)
+    records = spark.read.parquet(f"{d}/telemetry_records.parquet")
+    batch = stream.flag_anomalies(records, stream.well_baseline(records))
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+    assert streamed.where("abs(z_score) <= 4").count() == 0
