@@ -82,7 +82,7 @@ def random_split(df: DataFrame, id_col: str, test_fraction: float, seed: int,
 
 
 def exact_split(ids: DataFrame, id_col: str, test_fraction: float, seed: int,
-                name: str = "split", buckets: int = 4096) -> DataFrame:
+                name: str = "split", buckets: int = 1 << 16) -> DataFrame:
     """Tag exactly ``ceil(test_fraction * n)`` distinct ids 'test', the rest 'train'.
 
     Ids are ranked by a seeded hash. A global sort would put every id through one
@@ -100,6 +100,8 @@ def exact_split(ids: DataFrame, id_col: str, test_fraction: float, seed: int,
     offsets = counts.select(
         "_b", (F.sum("_cnt").over(running) - F.col("_cnt")).alias("_offset"),
         F.sum("_cnt").over(whole).alias("_n"))
+    # ``counts`` and ``offsets`` have at most ``buckets`` rows, so the unpartitioned
+    # windows above and the broadcast below are bounded whatever the number of ids.
     within = F.row_number().over(Window.partitionBy("_b").orderBy("_u", id_col))
     ranked = keyed.join(F.broadcast(offsets), "_b").select(
         id_col, (F.col("_offset") + within).alias("_rank"), "_n")

@@ -46,6 +46,7 @@ def most_returned(df: DataFrame, n: int = 10) -> DataFrame:
     per_code = returns.groupBy("StockCode").agg(
         F.sum(-F.col("q")).alias("returned_units"), F.count("*").alias("return_lines"))
     top = per_code.orderBy(F.desc("returned_units"), F.asc("StockCode")).limit(n)
+    # Ranking the ``n`` remaining rows in one window is bounded by ``n``.
     rank = F.row_number().over(Window.orderBy(F.desc("returned_units"), F.asc("StockCode")))
     return top.select(rank.cast("int").alias("rank"), "StockCode", "returned_units", "return_lines")
 
