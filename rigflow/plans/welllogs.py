@@ -47,14 +47,17 @@ def scan_log_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per log of each well-formed document with its header text and data line count.
 
     ``header`` is the mnemonicList text as written (null when absent or empty);
-    ``data_lines`` counts data elements, blank ones included. Malformed documents
-    give no rows here; ``quarantine_malformed_documents`` lists them.
+    ``data_lines`` counts data elements, blank ones included. Documents are parsed
+    once into a staging table; malformed ones are written whole to a quarantine
+    table beside it instead of failing the job, and give no rows here.
     """
-    logs = _logs(spark, data_dir)
+    out = work_dir(spark, "scan_log_documents")
+    stage = stage_logs(_files(spark, data_dir), out)
+    _quarantine(stage, out)
+    logs = stage.where(F.col("status") != wl.STATUS_MALFORMED)
     return logs.select(
         "path", "log_no", "uid", "well",
-        F.when(F.length("header") > 0, F.col("header")).alias("header"),
-        F.size("data").cast("long").alias("data_lines"))
+        F.when(F.length("header") > 0, F.col("header")).alias("header"), "data_lines")
 
 
 def quarantine_malformed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,37 +241,56 @@ def dedupe_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("path") != F.col("original_path")).select("path", "modified_at", "original_path")
 
 
-def convert_logs(files: DataFrame, out: str) -> DataFrame:
-    """Convert every log of ``files`` to CSV under the folder ``out``.
-
-    Each document is parsed once into a staging table (one row per log, plus one
-    row per malformed file carrying that file's text), written under ``out`` so the
-    later steps read it instead of re-parsing, and nothing large is cached. From it:
+def stage_logs(files: DataFrame, out: str) -> DataFrame:
+    """Parse every document once into ``out``: one row per log, one per malformed file.
 
-    - ``csv/log=<key>/part-*.csv``: header of the log's curve names, then its lines;
-    - ``manifest``: ``path, log_no, uid, status, rows_written, log_key, header`` for
-      every log of a well-formed document, tying each CSV folder to its source;
-    - ``rejected``: logs that are not ok, with their status;
-    - ``quarantine``: malformed documents, whole.
-
-    Returns the written manifest.
+    Columns: ``path, size_bytes, log_no, uid, well, header, data_lines, status,
+    names, lines, bad_xml``. Log rows carry the header as written, the number of
+    data elements, the status, the cleaned curve names and the clean lines; a
+    malformed file's row has status ``malformed`` and its text in ``bad_xml``. The
+    table is written (not cached), so later steps read it instead of re-parsing and
+    a lost executor does not send them back to the documents.
     """
     spark = files.sparkSession
     docs = parse_documents(files.select("path", "size_bytes", F.col("xml").alias("_raw"), "xml"))
     docs = docs.select("path", "size_bytes", "logs", "malformed",
                        F.when(F.col("malformed"), F.col("_raw")).alias("bad_xml"))
+    null = F.lit(None)
     bad = docs.where("malformed").select(
-        "path", "size_bytes", F.lit(None).cast("int").alias("log_no"), F.lit(None).cast("string").alias("uid"),
-        F.lit(wl.STATUS_MALFORMED).alias("status"), F.lit(None).cast("array<string>").alias("names"),
-        F.lit(None).cast("array<string>").alias("lines"), "bad_xml")
+        "path", "size_bytes", null.cast("int").alias("log_no"), null.cast("string").alias("uid"),
+        null.cast("string").alias("well"), null.cast("string").alias("header"),
+        null.cast("long").alias("data_lines"), F.lit(wl.STATUS_MALFORMED).alias("status"),
+        null.cast("array<string>").alias("names"), null.cast("array<string>").alias("lines"), "bad_xml")
     logs = wl.with_lines(wl.with_status(wl.logs(docs)))
-    good = logs.select("path", F.lit(None).cast("long").alias("size_bytes"), "log_no", "uid", "status",
-                       "names", "lines", F.lit(None).cast("string").alias("bad_xml"))
+    good = logs.select(
+        "path", null.cast("long").alias("size_bytes"), "log_no", "uid", "well", "header",
+        F.size("data").cast("long").alias("data_lines"), "status", "names", "lines",
+        null.cast("string").alias("bad_xml"))
     good.unionByName(bad).write.mode("error").parquet(f"{out}/stage")
-    stage = spark.read.parquet(f"{out}/stage")
+    return spark.read.parquet(f"{out}/stage")
 
+
+def _quarantine(stage: DataFrame, out: str) -> None:
     stage.where(F.col("status") == wl.STATUS_MALFORMED).select(
         "path", "size_bytes", F.col("bad_xml").alias("xml")).write.mode("error").parquet(f"{out}/quarantine")
+
+
+def convert_logs(files: DataFrame, out: str) -> DataFrame:
+    """Convert every log of ``files`` to CSV under the folder ``out``.
+
+    Each document is parsed once into a staging table (``stage_logs``). From it:
+
+    - ``csv/log=<key>/part-*``: header of the log's curve names, then its lines;
+    - ``manifest``: ``path, log_no, uid, status, rows_written, log_key, header`` for
+      every log of a well-formed document, tying each CSV folder to its source;
+    - ``rejected``: logs that are not ok, with their status;
+    - ``quarantine``: malformed documents, whole.
+
+    Returns the written manifest.
+    """
+    spark = files.sparkSession
+    stage = stage_logs(files, out)
+    _quarantine(stage, out)
     logs = stage.where(F.col("status") != wl.STATUS_MALFORMED)
     is_ok = F.col("status") == wl.STATUS_OK
     manifest = logs.select(

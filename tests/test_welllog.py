@@ -214,3 +214,15 @@ def test_depth_progress(spark, case, tmp_path):
         assert (r.mean_rop is None) == (not rops)
         if rops:
             assert abs(r.mean_rop - sum(rops) / len(rops)) <= 1e-9 * max(1.0, abs(r.mean_rop))
+
+
+def test_scan_job_and_quarantine(spark, case, tmp_path):
+    docs, _parsed = case
+    folder = tmp_path / "data"
+    _files(spark, docs).write.parquet(str(folder / "well_log_files.parquet"))
+    got = welllogs.scan_log_documents(spark, str(folder)).collect()
+    logs, bad = _reference_logs(docs)
+    want = [(g["path"], g["log_no"], g["uid"], g["well"], g["header"] or None, len(g["data"])) for g in logs]
+    assert normalized_rows([tuple(r) for r in got]) == normalized_rows(want)
+    listed = welllogs.quarantine_malformed_documents(spark, str(folder)).collect()
+    assert sorted(r.path for r in listed) == sorted(bad)
