@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from rigflow.functions.bytes import JSON_STRICT, decode_utf8, is_json_object
 from rigflow.functions.text import to_instant
-from rigflow.operators.ordered import max_before
+from rigflow.operators.ordered import asof_latest, max_before
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
@@ -153,3 +153,45 @@ def ingest_lag(df: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.percentile_approx("lag_ms", [0.5, 0.95], accuracy).alias("_q"), F.max("lag_ms").alias("max_lag_ms"))
     return g.select("well", "readings", "clock_ahead", F.col("_q")[0].alias("p50_lag_ms"),
                     F.col("_q")[1].alias("p95_lag_ms"), "max_lag_ms")
+
+
+HOUR_MICROS = 3_600_000_000
+
+
+def silent_periods(df: DataFrame, min_gap_seconds: int = 600) -> DataFrame:
+    """Stretches of device time longer than ``min_gap_seconds`` with no reading from a well.
+
+    One row per gap: ``well, silent_from`` (the last reading before the gap),
+    ``silent_to`` (the next reading) and ``gap_seconds``. Readings are ordered by
+    device time within each well through the block scan of
+    ``rigflow.operators.ordered``, so the busiest well is spread over its hours
+    instead of landing in one task.
+    """
+    r = readings(df).where(F.col("well").isNotNull() & F.col("device_ts").isNotNull())
+    r = r.select("well", "device_ts", F.unix_micros("device_ts").alias("_t")).distinct()
+    prev = max_before(r, ["well"], "_t", "_t", "_prev", HOUR_MICROS)
+    gap = F.col("_t") - F.col("_prev")
+    return prev.where(gap > F.lit(min_gap_seconds * 1_000_000)).select(
+        "well", F.timestamp_micros("_prev").alias("silent_from"), F.col("device_ts").alias("silent_to"),
+        (gap / F.lit(1_000_000.0)).alias("gap_seconds"))
+
+
+def depth_against_logs(wide: DataFrame, records: DataFrame, max_lag_seconds: int = 900) -> DataFrame:
+    """Each well-log row's DEPTH beside the latest telemetry depth of its well at or before its TIME.
+
+    An as-of join without pairing rows (``asof_latest``). A telemetry reading older
+    than ``max_lag_seconds`` counts as no reading. Columns: ``path, log_no, row_no,
+    well, TIME, DEPTH, telemetry_ts, telemetry_depth_m, depth_diff, lag_seconds``.
+    """
+    left = wide.select("path", "log_no", "row_no", "well", "TIME", "DEPTH")
+    right = readings(records).where(F.col("well").isNotNull() & F.col("depth_m").isNotNull()).select(
+        "well", "device_ts", "depth_m")
+    joined = asof_latest(left, right, ["well"], "TIME", "device_ts", ["depth_m"], "_tel")
+    lag = (F.unix_micros("TIME") - F.unix_micros("_tel.device_ts")) / F.lit(1_000_000.0)
+    fresh = F.col("_tel").isNotNull() & (lag <= F.lit(float(max_lag_seconds)))
+    return joined.select(
+        "path", "log_no", "row_no", "well", "TIME", "DEPTH",
+        F.when(fresh, F.col("_tel.device_ts")).alias("telemetry_ts"),
+        F.when(fresh, F.col("_tel.depth_m")).alias("telemetry_depth_m"),
+        F.when(fresh, F.col("DEPTH") - F.col("_tel.depth_m")).alias("depth_diff"),
+        F.when(fresh, lag).alias("lag_seconds"))

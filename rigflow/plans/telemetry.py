@@ -66,6 +66,20 @@ def telemetry_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return tel.ingest_lag(_records(spark, data_dir))
 
 
+def telemetry_silent_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per well, stretches of more than ten minutes of device time without a reading."""
+    return tel.silent_periods(_records(spark, data_dir))
+
+
+def log_depth_vs_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Well-log depth beside the latest telemetry depth of the same well (within 15 minutes).
+
+    Reads ``well_log_files`` and ``telemetry_records`` from ``data_dir``.
+    """
+    from rigflow.plans.welllogs import wide_table
+    return tel.depth_against_logs(wide_table(spark, data_dir), _records(spark, data_dir))
+
+
 def subscribe_telemetry_earliest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receive every record from the earliest one, all seven source columns, via a durable sink."""
     out = work_dir(spark, "telemetry_raw")

@@ -152,3 +152,54 @@ def test_stream_anomalies_equal_batch_scoring(spark, data_root):
     batch = stream.flag_anomalies(records, stream.well_baseline(records))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     assert streamed.where("abs(z_score) <= 4").count() == 0
+
+
+def test_asof_latest_matches_bisect(spark):
+    import bisect
+    import datetime as dt
+    import random
+    from rigflow.operators.ordered import asof_latest
+    rnd = random.Random(5)
+    t0 = dt.datetime(2025, 1, 1)
+    # Made-up readings for the test: one busy key, ties at equal instants, empty keys.
+    right = [(rnd.choice(["hot", "hot", "hot", "b", "c"]), t0 + dt.timedelta(seconds=rnd.randint(0, 20000)),
+              float(i)) for i in range(3000)]
+    left = [(i, rnd.choice(["hot", "b", "c", "d"]),
+             None if i % 97 == 0 else t0 + dt.timedelta(seconds=rnd.randint(-100, 20100))) for i in range(2000)]
+    left += [(5000 + i, k, t) for i, (k, t, _v) in enumerate(right[:50])]
+    ldf = spark.createDataFrame(left, "id long, key string, t timestamp")
+    rdf = spark.createDataFrame(right, "key string, rt timestamp, v double")
+    got = {r.id: r.m for r in asof_latest(ldf, rdf, ["key"], "t", "rt", ["v"], "m", block_micros=600_000_000).collect()}
+    by_key = {}
+    for k, t, v in right:
+        by_key.setdefault(k, []).append((t, v))
+    for k in by_key:
+        by_key[k].sort()
+    assert set(got) == {i for i, _k, _t in left}
+    for i, k, t in left:
+        rows = by_key.get(k, [])
+        j = bisect.bisect_right([x[0] for x in rows], t) if t is not None else 0
+        if t is None or j == 0:
+            assert got[i] is None
+        else:
+            best_t = rows[j - 1][0]
+            best_v = max(v for tt, v in rows if tt == best_t)
+            assert got[i].rt == best_t and got[i].v == best_v
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_silent_periods(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    got = sorted((r.well, r.silent_from, r.silent_to) for r in telemetry.telemetry_silent_periods(spark, d).collect())
+    rows = tel.readings(spark.read.parquet(f"{d}/telemetry_records.parquet")).collect()
+    times = {}
+    for r in rows:
+        if r.well is not None and r.device_ts is not None:
+            times.setdefault(r.well, set()).add(r.device_ts)
+    want = []
+    for well, ts in times.items():
+        ts = sorted(ts)
+        for a, b in zip(ts, ts[1:]):
+            if (b - a).total_seconds() > 600:
+                want.append((well, a, b))
+    assert got == sorted(want)
