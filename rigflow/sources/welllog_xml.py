@@ -12,7 +12,7 @@ A document that is not well-formed does not fail the job: it comes back with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,19 +48,44 @@ XML_OPTIONS = {
 }
 
 
+# The name of an element start tag (not ``<?`` or ``<!``).
+_ELEMENT = r"[A-Za-z_][A-Za-z0-9_.:-]*"
+# Trailing white space, comments and processing instructions, which may follow the root.
+_TRAILING_MISC = r"(?:\s|<!--(?:(?!-->)[\s\S])*-->|<\?(?:(?!\?>)[\s\S])*\?>)+$"
+_EDGE = 4096
+
+
+def ends_with_root(xml: Column) -> Column:
+    """True when the text ends with the closing tag of its first element (or that element
+    is self-closing), allowing trailing comments and processing instructions.
+
+    The XML reader stops at the end of the root element and ignores what follows;
+    XML 1.0 does not allow other content there. Only the first and last few KB of a
+    document are inspected.
+    """
+    root = F.regexp_extract(F.substring(xml, 1, _EDGE), f"<({_ELEMENT})", 1)
+    tail = F.regexp_replace(F.substring(xml, -_EDGE, _EDGE), _TRAILING_MISC, "")
+    closing = F.regexp_extract(tail, f"</({_ELEMENT})\\s*>$", 1)
+    self_closing = F.regexp_extract(tail, f"^\\s*(?:<[?!][^>]*>\\s*)*<({_ELEMENT})[^<>]*/>$", 1)
+    return (root != "") & ((closing == root) | (self_closing == root))
+
+
 def parse_documents(files: DataFrame, xml_col: str = "xml") -> DataFrame:
     """Parse each document; keeps every other column and adds ``logs`` and ``malformed``.
 
     ``logs`` is the array of log elements in document order (empty for a malformed
-    document); ``malformed`` is true when the text is not well-formed XML.
+    document); ``malformed`` is true when the text is not well-formed XML: the
+    reader rejects it, or content follows the root element.
     """
     doc = F.from_xml(F.col(xml_col), DOCUMENT, XML_OPTIONS)
     others = [c for c in files.columns if c != xml_col]
-    parsed = files.select(*others, doc.alias("_doc"))
+    parsed = files.select(*others, doc.alias("_doc"), ends_with_root(F.col(xml_col)).alias("_whole"))
+    malformed = F.col("_doc").isNull() | F.col("_doc._corrupt_record").isNotNull() | ~F.col("_whole")
     return parsed.select(
         *others,
-        F.coalesce(F.col("_doc.log"), F.array().cast(T.ArrayType(LOG))).alias("logs"),
-        (F.col("_doc").isNull() | F.col("_doc._corrupt_record").isNotNull()).alias("malformed"),
+        F.when(malformed, F.array().cast(T.ArrayType(LOG)))
+         .otherwise(F.coalesce(F.col("_doc.log"), F.array().cast(T.ArrayType(LOG)))).alias("logs"),
+        malformed.alias("malformed"),
     )
 
 

@@ -16,7 +16,8 @@ from rigflow.sources.welllog_xml import parse_documents
 
 # Made-up documents covering each dirty case: namespaces, missing, empty and blank
 # headers, padded and repeated curve names, blank and padded lines, short and long
-# lines, two logs in one file, a truncated file and a copy under another path.
+# lines, two logs in one file, a truncated file, a copy under another path, a
+# trailing comment (allowed) and trailing text (not well-formed).
 DOCS = [
     ("/t/a.xml", '<?xml version="1.0"?>\n<logs xmlns="urn:x"><log uid="L1" uidWell="W1"><logData>'
      '<mnemonicList> Time, DEPTH,depth ,SPP</mnemonicList><unitList>,m,m,kPa</unitList>'
@@ -36,6 +37,10 @@ DOCS = [
      '<data>2025-03-01T01:02:03.004Z,1,2,3</data></logData></log></logs>'),
 ]
 DOCS.append(("/t/e-copy.xml", DOCS[-1][1]))
+DOCS.append(("/t/f.xml", '<logs><log uid="L10"><logData><mnemonicList>A</mnemonicList><data>1</data>'
+                         '</logData></log></logs>\n<!-- end of export -->\n'))
+DOCS.append(("/t/g.xml", '<logs><log uid="L11"><logData><mnemonicList>A</mnemonicList><data>1</data>'
+                         '</logData></log></logs> trailing text'))
 
 
 def _files(spark, docs):
