@@ -42,7 +42,8 @@ def test_invalid_payloads_match_python_json(spark, data_root, folder):
 def test_reasons_on_made_up_payloads(spark):
     # Made-up payloads for the test: one per rule, plus edge cases of JSON syntax.
     values = [None, b"\xff\xfe{}", b'{"a":1', b"[1,2]", b'"x"', b"{'a':1}", b'{"a":NaN}',
-              b'{"a":1} x', b'  {"a":1}\n', b"{}", b'{"a":{"b":[1,2]}}']
+              b'{"a":1} x', b'  {"a":1}\n', b"{}", b'{"a":{"b":[1,2]}}', b'{"a":1} {"b":2}',
+              b'{"a":1},{"b":2}', b'{"a":"x\ty"}', b'{"a":1,"a":2}', b'{"a":01}', b'{"a":1,}']
     rows = [(b"k", v, "t", 0, i, None, 0) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, stream.RECORD_SCHEMA)
     got = {r.offset: r.reason for r in tel.with_reason(df).collect()}
