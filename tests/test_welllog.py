@@ -231,3 +231,20 @@ def test_scan_job_and_quarantine(spark, case, tmp_path):
     assert normalized_rows([tuple(r) for r in got]) == normalized_rows(want)
     listed = welllogs.quarantine_malformed_documents(spark, str(folder)).collect()
     assert sorted(r.path for r in listed) == sorted(bad)
+
+
+def test_reads_xml_files_from_storage(spark, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    for p, x in DOCS:
+        (folder / p.rsplit("/", 1)[-1]).write_text(x, encoding="utf-8")
+    from rigflow.sources.welllog_xml import read_xml_files
+    files = read_xml_files(spark, str(folder))
+    rows = {r.path.rsplit("/", 1)[-1]: r for r in files.collect()}
+    assert set(rows) == {p.rsplit("/", 1)[-1] for p, _x in DOCS}
+    for p, x in DOCS:
+        r = rows[p.rsplit("/", 1)[-1]]
+        assert r.xml == x and r.size_bytes == len(x.encode("utf-8")) and r.modified_at is not None
+    parsed = parse_documents(files)
+    bad = sorted(r.path.rsplit("/", 1)[-1] for r in parsed.where("malformed").collect())
+    assert bad == sorted(p.rsplit("/", 1)[-1] for p in _reference_logs(DOCS)[1])
