@@ -72,10 +72,16 @@ def revenue_by_period(df: DataFrame, country: str = UK,
 
 
 def order_sizes(df: DataFrame) -> DataFrame:
-    """Units per invoice (cancelled invoices left out) and the invoice's country."""
+    """Units per invoice (cancelled invoices left out) and the invoice's country.
+
+    Lines are first summed per invoice and country (a hash aggregation over all
+    lines); only those few rows per invoice then reach the final step, whose
+    smallest-country text needs a sort-based aggregation.
+    """
     live = df.where(~is_cancelled(F.col("InvoiceNo")))
-    return live.groupBy("InvoiceNo").agg(
-        F.sum(quantity(live)).alias("size"), F.min("Country").alias("country"))
+    per_country = live.groupBy("InvoiceNo", "Country").agg(F.sum(quantity(live)).alias("_units"))
+    return per_country.groupBy("InvoiceNo").agg(
+        F.sum("_units").alias("size"), F.min("Country").alias("country"))
 
 
 def welch_uk_vs_abroad(df: DataFrame, country: str = UK) -> DataFrame:

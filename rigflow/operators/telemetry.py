@@ -30,9 +30,15 @@ INVALID_UTF8 = "invalid_utf8"
 BAD_JSON = "bad_json"
 
 
-def records(df: DataFrame) -> DataFrame:
-    """One row per record (copies of a row removed)."""
-    return df.dropDuplicates(RECORD_KEY)
+def records(df: DataFrame, cols=None) -> DataFrame:
+    """One row per record with the record key and ``cols`` (all columns by default).
+
+    Rows sharing topic, partition and offset are copies, so a ``distinct`` over the
+    projected columns keeps exactly one per record: a hash aggregation whose partial
+    step folds copies before the shuffle, carrying only the columns a job needs.
+    """
+    keep = list(df.columns) if cols is None else [*RECORD_KEY, *[c for c in cols if c not in RECORD_KEY]]
+    return df.select(*keep).distinct()
 
 
 def decode(df: DataFrame) -> DataFrame:
@@ -51,7 +57,7 @@ def with_reason(df: DataFrame) -> DataFrame:
 
 def invalid_payloads(df: DataFrame) -> DataFrame:
     """Records whose payload fails a check, with the reason and the decoded key."""
-    bad = with_reason(records(df)).where(F.col("reason").isNotNull())
+    bad = with_reason(records(df, ["key", "value"])).where(F.col("reason").isNotNull())
     key_text = decode_utf8("key")
     return bad.select(*RECORD_KEY, F.when(F.is_valid_utf8(key_text), key_text).alias("key"), "reason")
 
@@ -63,7 +69,7 @@ def readings(df: DataFrame, dedupe: bool = True) -> DataFrame:
     not a number is null. ``device_ts`` is the payload's ISO-8601 time. A stream
     should remove copies itself (within a watermark) and pass ``dedupe=False``.
     """
-    valid = with_reason(records(df) if dedupe else df).where(F.col("reason").isNull())
+    valid = with_reason(records(df, ["timestamp", "value"]) if dedupe else df).where(F.col("reason").isNull())
     parsed = valid.select(*RECORD_KEY, F.col("timestamp").alias("record_ts"),
                           F.from_json(decode_utf8("value"), PAYLOAD, JSON_STRICT).alias("p"))
     return parsed.select(*RECORD_KEY, "record_ts", F.col("p.well").alias("well"),
@@ -73,12 +79,14 @@ def readings(df: DataFrame, dedupe: bool = True) -> DataFrame:
 
 def partition_summary(df: DataFrame) -> DataFrame:
     """Per topic partition: records, offset and time ranges, null keys and null values."""
-    return records(df).groupBy("topic", "partition").agg(
+    flagged = df.select(*RECORD_KEY, "timestamp", F.col("key").isNull().alias("_nk"),
+                        F.col("value").isNull().alias("_nv"))
+    return records(flagged).groupBy("topic", "partition").agg(
         F.count("*").alias("records"),
         F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
         F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"),
-        F.count_if(F.col("key").isNull()).alias("null_keys"),
-        F.count_if(F.col("value").isNull()).alias("null_values"))
+        F.count_if("_nk").alias("null_keys"),
+        F.count_if("_nv").alias("null_values"))
 
 
 def offset_gaps(df: DataFrame, block: int = 1 << 16) -> DataFrame:
@@ -95,7 +103,7 @@ def late_records(df: DataFrame, block: int = 1 << 16) -> DataFrame:
 
     ``lateness_us`` is the greatest earlier timestamp minus the record's, in microseconds.
     """
-    producer = records(df.where(F.col("timestampType") == 0)).select(*RECORD_KEY, "timestamp")
+    producer = records(df.where(F.col("timestampType") == 0), ["timestamp"])
     prev = max_before(producer, ["topic", "partition"], "offset", "timestamp", "_latest", block)
     late = prev.where(F.col("timestamp") < F.col("_latest"))
     return late.select(*RECORD_KEY, "timestamp",
@@ -112,8 +120,9 @@ def repeated_records(df: DataFrame) -> DataFrame:
     """
     hashed = df.select(*RECORD_KEY, F.coalesce(F.sha2("key", 256), F.lit("null")).alias("_kd"),
                        F.sha2("value", 256).alias("_vd"))
-    digests = hashed.groupBy(*RECORD_KEY).agg(
-        F.count("*").alias("copies"), F.first("_kd").alias("_kd"), F.first("_vd").alias("_vd"))
+    # Copies of a record share its digests, so grouping by them too is exact and keeps
+    # the aggregation hash-based (no ``first`` over text).
+    digests = hashed.groupBy(*RECORD_KEY, "_kd", "_vd").agg(F.count("*").alias("copies"))
     firsts = digests.where(F.col("_vd").isNotNull()).groupBy("topic", "partition", "_kd", "_vd").agg(
         F.min("offset").alias("_first"))
     joined = digests.join(firsts, ["topic", "partition", "_kd", "_vd"], "left")
@@ -128,7 +137,7 @@ def latest_per_key(df: DataFrame) -> DataFrame:
     Keeps tombstones (null values) so that a later merge can still see them; rows
     with a null key are ignored.
     """
-    keyed = records(df).where(F.col("key").isNotNull()).select(
+    keyed = records(df, ["key", "timestamp", "value"]).where(F.col("key").isNotNull()).select(
         decode_utf8("key").alias("key"),
         F.struct("timestamp", "partition", "offset", "topic", "value").alias("r"))
     best = keyed.groupBy("key").agg(F.max("r").alias("r"))

@@ -1,7 +1,10 @@
 """Sensor fault jobs over ``sensor_readings``: features, label balance, logistic model.
 
 Rows that share ``reading_id`` are copies, so jobs defined on readings (not rows)
-first keep one row per id; that is one shuffle on the id, which spreads evenly.
+keep one row per id by a ``distinct`` over just the columns they use. That is a
+hash aggregation on the id (spread evenly, copies combined before the shuffle),
+where ``dropDuplicates`` on the id would sort the whole table to pick ``first`` of
+every text column.
 """
 
 from __future__ import annotations
@@ -26,8 +29,9 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TABLE)
 
 
-def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _rows(spark, data_dir).dropDuplicates(["reading_id"])
+def _readings(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    """One row per reading id with ``cols`` (rows sharing an id are copies)."""
+    return _rows(spark, data_dir).select("reading_id", *cols).distinct()
 
 
 def _complete(df: DataFrame) -> DataFrame:
@@ -54,7 +58,7 @@ def split_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fault_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per fault label (null included) and their share of all readings."""
-    counts = _readings(spark, data_dir).groupBy("fault").agg(F.count("*").alias("readings"))
+    counts = _readings(spark, data_dir, "fault").groupBy("fault").agg(F.count("*").alias("readings"))
     # ``counts`` has one row per label value, so an unpartitioned window over it is tiny.
     total = F.sum("readings").over(Window.partitionBy())
     return counts.select("fault", "readings", (F.col("readings") / total).alias("share"))
@@ -62,7 +66,7 @@ def fault_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fault_rate_per_well(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled readings, faults and fault rate per well."""
-    labelled = _readings(spark, data_dir).where(F.col("fault").isNotNull())
+    labelled = _readings(spark, data_dir, "well_id", "fault").where(F.col("fault").isNotNull())
     g = labelled.groupBy("well_id").agg(
         F.count("*").alias("labelled"), F.count_if(F.col("fault") == 1).alias("faults"))
     return g.withColumn("fault_rate", F.col("faults") / F.col("labelled"))
@@ -80,7 +84,7 @@ def sensor_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _training(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _complete(_readings(spark, data_dir)).where(F.col(LABEL).isNotNull())
+    return _complete(_readings(spark, data_dir, *FEATURES, LABEL)).where(F.col(LABEL).isNotNull())
 
 
 def fit_fault_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +100,7 @@ def fit_fault_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_fault_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fault probability and 0/1 prediction for every reading with both features."""
     fit = classify.fit_logistic(_training(spark, data_dir), FEATURES, LABEL)
-    scored = classify.score_logistic(_complete(_readings(spark, data_dir)), fit)
+    scored = classify.score_logistic(_complete(_readings(spark, data_dir, *FEATURES, LABEL)), fit)
     return scored.select("reading_id", "probability", "prediction", "fault")
 
 
@@ -106,7 +110,8 @@ def predict_sensor_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     Features are packed by one fitted pipeline for both training and scoring. The
     held-out accuracy is written to the log.
     """
-    readings = features.random_split(_complete(_readings(spark, data_dir)), "reading_id", 0.3, SEED)
+    readings = features.random_split(_complete(_readings(spark, data_dir, *FEATURES, LABEL)),
+                                     "reading_id", 0.3, SEED)
     labelled = F.col(LABEL).isNotNull()
     train = readings.where(labelled & (F.col("split") == "train"))
     fit = classify.fit_logistic(train, FEATURES, LABEL)
