@@ -1,6 +1,6 @@
 """Write converted well logs as one CSV file per log, and read them back by header name.
 
-Layout written by ``write_log_csv`` under a folder: ``log=<key>/part-*.csv``, one file
+Layout written by ``write_log_csv`` under a folder: ``log=<key>/part-*``, one CSV file
 per log holding its header line and then its data lines in order. The folder's
 ``manifest`` table (written by the conversion job) maps each key to its document
 path and log number.
@@ -8,7 +8,8 @@ path and log number.
 ``read_log_csv`` reads the files whole (a log is at most a few MB), groups them by
 header text, works out once per distinct header where each wanted curve sits,
 and binds every file's cells by that name, never by position. Files whose lines
-have more cells than their header are rejected.
+have more cells than their header are rejected. A cell holding a quote or a line
+break is quoted on write (quotes doubled) and read back exactly.
 """
 
 from __future__ import annotations
@@ -21,8 +22,13 @@ from pyspark.sql import functions as F
 from rigflow.functions.text import split_commas, to_instant, to_number
 from rigflow.operators.welllog import WIDE_CURVES, curve_index, log_key
 
-# Splits a CSV line at commas that are outside double quotes.
-_QUOTED_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One CSV record: quoted fields (which may hold commas, quotes doubled, and line
+# breaks) or runs of other characters, up to a line break outside quotes.
+# Possessive quantifiers keep the match linear and free of deep backtracking.
+_RECORD = r'((?:"(?:[^"]++|"")*+"|[^"\r\n]++)++)'
+# One field of a record: after the start or a comma, a quoted field or a run without
+# commas or quotes (possibly empty).
+_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,"]*+)'
 
 
 def write_log_csv(lines: DataFrame, folder: str) -> None:
@@ -37,14 +43,20 @@ def write_log_csv(lines: DataFrame, folder: str) -> None:
 
 
 def _cells(line: Column) -> Column:
-    """Cells of a CSV line; the quote-aware split only runs on lines holding a quote."""
+    """Cells of a CSV record; the quote-aware parse only runs on records holding a quote."""
     def unquote(c):
-        inner = F.regexp_extract(c, r'^"(.*)"$', 1)
-        return F.when(c.rlike(r'^".*"$'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(c)
-    quoted = F.transform(F.split(line, _QUOTED_SPLIT, -1), unquote)
+        inner = F.regexp_extract(c, r'(?s)^"(.*)"$', 1)
+        return F.when(c.rlike(r'(?s)^".*"$'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(c)
+    quoted = F.transform(F.regexp_extract_all(line, F.lit(_FIELD), 1), unquote)
     return F.when(line.contains('"'), quoted).otherwise(split_commas(line))
 
 
+def _records(text: Column) -> Column:
+    """Records of a whole CSV file; a quoted field may span line breaks."""
+    plain = F.split(F.regexp_replace(text, r"(\r?\n)$", ""), r"\r?\n")
+    return F.when(text.contains('"'), F.regexp_extract_all(text, F.lit(_RECORD), 1)).otherwise(plain)
+
+
 def read_log_csv(spark: SparkSession, folder: str, curves: Sequence[str] = WIDE_CURVES,
                  time_curve: str = "TIME", strict: bool = True) -> DataFrame:
     """Read converted logs back as ``path, log_no, row_no`` plus typed ``curves``.
@@ -57,7 +69,7 @@ def read_log_csv(spark: SparkSession, folder: str, curves: Sequence[str] = WIDE_
     manifest = spark.read.parquet(f"{folder}/manifest").select(
         "path", "log_no", F.col("log_key").alias("log"))
     files = spark.read.text(f"{folder}/csv", wholetext=True)
-    files = files.select("log", F.split(F.regexp_replace("value", r"(\r?\n)$", ""), r"\r?\n").alias("_lines"))
+    files = files.select("log", _records(F.col("value")).alias("_lines"))
     files = files.select("log", F.col("_lines")[0].alias("header"),
                          F.slice("_lines", 2, F.size("_lines")).alias("_rows"))
 

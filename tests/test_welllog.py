@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import os
 
@@ -39,6 +40,9 @@ DOCS = [
 DOCS.append(("/t/e-copy.xml", DOCS[-1][1]))
 DOCS.append(("/t/f.xml", '<logs><log uid="L10"><logData><mnemonicList>A</mnemonicList><data>1</data>'
                          '</logData></log></logs>\n<!-- end of export -->\n'))
+DOCS.append(("/t/h.xml", '<logs><log uid="L12" uidWell="W5"><logData><mnemonicList>Time,NOTE,Depth</mnemonicList>'
+                         '<data>2025-01-02T00:00:00.000Z,"x\ny,5</data><data>2025-01-02T00:00:01.000Z,say "hi",6</data>'
+                         '</logData></log></logs>'))
 DOCS.append(("/t/g.xml", '<logs><log uid="L11"><logData><mnemonicList>A</mnemonicList><data>1</data>'
                          '</logData></log></logs> trailing text'))
 
@@ -157,15 +161,16 @@ def test_each_csv_file_is_one_log_in_order(spark, tmp_path):
             continue
         parts = [f for f in os.listdir(f"{out}/csv/{d}") if f.startswith("part-")]
         assert len(parts) == 1
-        with open(f"{out}/csv/{d}/{parts[0]}") as fh:
-            seen[by_key[d[4:]]] = fh.read().splitlines()
+        with open(f"{out}/csv/{d}/{parts[0]}", newline="") as fh:
+            seen[by_key[d[4:]]] = list(csv.reader(fh))
     for g in logs:
         if g["status"] != "ok":
             assert (g["path"], g["log_no"]) not in seen
             continue
-        text = seen[(g["path"], g["log_no"])]
-        assert text[0] == ",".join(g["names"])
-        assert text[1:] == [ln + "," * (len(g["names"]) - ln.count(",") - 1) for ln in g["lines"]]
+        rows = seen[(g["path"], g["log_no"])]
+        assert rows[0] == g["names"]
+        width = len(g["names"])
+        assert rows[1:] == [ln.split(",") + [""] * (width - ln.count(",") - 1) for ln in g["lines"]]
 
 
 def test_dedupe_finds_copies(spark, tmp_path):
