@@ -27,7 +27,7 @@ def feature_grids(train: DataFrame, features: Sequence[str], grid_size: int = 10
     A feature with fewer than ``grid_size`` distinct values uses those values; any
     other uses ``grid_size`` evenly spaced values from its ``lower`` to its ``upper``
     percentile (from a ``percentile_approx`` sketch, rank error at most
-    ``1 / accuracy``). Only the grids, never the rows, reach the driver.
+    ``1 / accuracy``). Only the grids, never the rows, reach the Spark driver.
     """
     long = train.select(F.explode(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features

@@ -7,7 +7,7 @@ import datetime as dt
 import os
 
 import pytest
-import welllog_reference as ref
+import welllog_rules as ref
 from conftest import normalized_rows
 
 from rigflow.operators import welllog as wl
@@ -52,7 +52,7 @@ def _files(spark, docs):
     return spark.createDataFrame(rows, "path string, modified_at timestamp, size_bytes long, xml string")
 
 
-def _reference_logs(docs):
+def _expected_logs(docs):
     out, bad = [], []
     for p, x in docs:
         logs = ref.logs(p, x)
@@ -76,14 +76,14 @@ def case(request, spark, data_root):
 
 def test_malformed_documents_are_flagged(case):
     docs, parsed = case
-    _logs, bad = _reference_logs(docs)
+    _logs, bad = _expected_logs(docs)
     got = sorted(r.path for r in parsed.where("malformed").select("path").collect())
     assert got == sorted(bad)
 
 
 def test_scan_and_status(case):
     docs, parsed = case
-    logs, _bad = _reference_logs(docs)
+    logs, _bad = _expected_logs(docs)
     got = wl.with_status(wl.logs(parsed)).select(
         "path", "log_no", "uid", "well", "header", "status", "curves").collect()
     want = [(g["path"], g["log_no"], g["uid"], g["well"], g["header"], g["status"],
@@ -93,7 +93,7 @@ def test_scan_and_status(case):
 
 def test_curve_names(case):
     docs, parsed = case
-    logs, _bad = _reference_logs(docs)
+    logs, _bad = _expected_logs(docs)
     got = wl.with_header(wl.logs(parsed)).where("has_text").select("path", "log_no", "names").collect()
     want = [(g["path"], g["log_no"], g["names"]) for g in logs if g["names"] is not None]
     assert sorted((r.path, r.log_no, list(r.names)) for r in got) == sorted(
@@ -102,7 +102,7 @@ def test_curve_names(case):
 
 def test_lines_elements_and_cells(case):
     docs, parsed = case
-    logs, _bad = _reference_logs(docs)
+    logs, _bad = _expected_logs(docs)
     rows = wl.logs(parsed)
     elements = wl.data_elements(rows).collect()
     assert normalized_rows([tuple(r) for r in elements]) == normalized_rows(
@@ -118,7 +118,7 @@ def test_lines_elements_and_cells(case):
 
 def test_bind_and_wide(case):
     docs, parsed = case
-    logs, _bad = _reference_logs(docs)
+    logs, _bad = _expected_logs(docs)
     ok = [g for g in logs if g["status"] == "ok"]
     bound = wl.bind(wl.ok_logs(parsed)).collect()
     want = []
@@ -142,18 +142,18 @@ def test_csv_round_trip_equals_wide(spark, case, tmp_path):
     wide = wl.wide(wl.ok_logs(parse_documents(files))).drop("well")
     assert back.exceptAll(wide).count() == 0 and wide.exceptAll(back).count() == 0
     statuses = {(r.path, r.log_no): (r.status, r.rows_written) for r in manifest.collect()}
-    logs, _bad = _reference_logs(docs)
+    logs, _bad = _expected_logs(docs)
     assert statuses == {(g["path"], g["log_no"]): (g["status"], len(g["lines"]) if g["status"] == "ok" else 0)
                         for g in logs}
     quarantined = spark.read.parquet(f"{out}/quarantine").select("path").collect()
-    assert sorted(r.path for r in quarantined) == sorted(_reference_logs(docs)[1])
+    assert sorted(r.path for r in quarantined) == sorted(_expected_logs(docs)[1])
 
 
 def test_each_csv_file_is_one_log_in_order(spark, tmp_path):
     files = _files(spark, DOCS)
     out = str(tmp_path / "conv")
     welllogs.convert_logs(files, out)
-    logs, _bad = _reference_logs(DOCS)
+    logs, _bad = _expected_logs(DOCS)
     by_key = {r.log_key: (r.path, r.log_no) for r in spark.read.parquet(f"{out}/manifest").collect()}
     seen = {}
     for d in os.listdir(f"{out}/csv"):
@@ -206,7 +206,7 @@ def test_depth_progress(spark, case, tmp_path):
     folder = tmp_path / "data"
     _files(spark, docs).write.parquet(str(folder / "well_log_files.parquet"))
     got = {(r.well, r.hour): r for r in welllogs.well_depth_progress(spark, str(folder)).collect()}
-    logs, _bad = _reference_logs(docs)
+    logs, _bad = _expected_logs(docs)
     groups = defaultdict(list)
     for g in logs:
         if g["status"] == "ok":
@@ -231,7 +231,7 @@ def test_scan_job_and_quarantine(spark, case, tmp_path):
     folder = tmp_path / "data"
     _files(spark, docs).write.parquet(str(folder / "well_log_files.parquet"))
     got = welllogs.scan_log_documents(spark, str(folder)).collect()
-    logs, bad = _reference_logs(docs)
+    logs, bad = _expected_logs(docs)
     want = [(g["path"], g["log_no"], g["uid"], g["well"], g["header"] or None, len(g["data"])) for g in logs]
     assert normalized_rows([tuple(r) for r in got]) == normalized_rows(want)
     listed = welllogs.quarantine_malformed_documents(spark, str(folder)).collect()
@@ -252,4 +252,4 @@ def test_reads_xml_files_from_storage(spark, tmp_path):
         assert r.xml == x and r.size_bytes == len(x.encode("utf-8")) and r.modified_at is not None
     parsed = parse_documents(files)
     bad = sorted(r.path.rsplit("/", 1)[-1] for r in parsed.where("malformed").collect())
-    assert bad == sorted(p.rsplit("/", 1)[-1] for p in _reference_logs(DOCS)[1])
+    assert bad == sorted(p.rsplit("/", 1)[-1] for p in _expected_logs(DOCS)[1])
