@@ -52,7 +52,7 @@ def scan_log_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     table beside it instead of failing the job, and give no rows here.
     """
     out = work_dir(spark, "scan_log_documents")
-    stage = stage_logs(_files(spark, data_dir), out)
+    stage = stage_logs(_files(spark, data_dir), out, detail=False)
     _quarantine(stage, out)
     logs = stage.where(F.col("status") != wl.STATUS_MALFORMED)
     return logs.select(
@@ -241,15 +241,15 @@ def dedupe_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("path") != F.col("original_path")).select("path", "modified_at", "original_path")
 
 
-def stage_logs(files: DataFrame, out: str) -> DataFrame:
+def stage_logs(files: DataFrame, out: str, detail: bool = True) -> DataFrame:
     """Parse every document once into ``out``: one row per log, one per malformed file.
 
     Columns: ``path, size_bytes, log_no, uid, well, header, data_lines, status,
     names, lines, bad_xml``. Log rows carry the header as written, the number of
-    data elements, the status, the cleaned curve names and the clean lines; a
-    malformed file's row has status ``malformed`` and its text in ``bad_xml``. The
-    table is written (not cached), so later steps read it instead of re-parsing and
-    a lost executor does not send them back to the documents.
+    data elements, the status, and (with ``detail``) the cleaned curve names and the
+    clean lines; a malformed file's row has status ``malformed`` and its text in
+    ``bad_xml``. The table is written (not cached), so later steps read it instead of
+    re-parsing and a lost executor does not send them back to the documents.
     """
     spark = files.sparkSession
     docs = parse_documents(files.select("path", "size_bytes", F.col("xml").alias("_raw"), "xml"))
@@ -262,10 +262,12 @@ def stage_logs(files: DataFrame, out: str) -> DataFrame:
         null.cast("long").alias("data_lines"), F.lit(wl.STATUS_MALFORMED).alias("status"),
         null.cast("array<string>").alias("names"), null.cast("array<string>").alias("lines"), "bad_xml")
     logs = wl.with_lines(wl.with_status(wl.logs(docs)))
+    names = F.col("names") if detail else null.cast("array<string>")
+    lines = F.col("lines") if detail else null.cast("array<string>")
     good = logs.select(
         "path", null.cast("long").alias("size_bytes"), "log_no", "uid", "well", "header",
-        F.size("data").cast("long").alias("data_lines"), "status", "names", "lines",
-        null.cast("string").alias("bad_xml"))
+        F.size("data").cast("long").alias("data_lines"), "status", names.alias("names"),
+        lines.alias("lines"), null.cast("string").alias("bad_xml"))
     good.unionByName(bad).write.mode("error").parquet(f"{out}/stage")
     return spark.read.parquet(f"{out}/stage")
 
