@@ -57,7 +57,11 @@ def kafka_records(spark: SparkSession, servers: str, topics: Sequence[str] | Non
 
 def file_records(spark: SparkSession, folder: str, glob: str = "*.parquet",
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream landed Kafka-record Parquet files from ``folder`` (oldest first)."""
+    """Stream landed Kafka-record Parquet files from ``folder`` (oldest first).
+
+    ``folder`` may be a glob such as ``landing/*`` to take files from sub-folders;
+    ``max_files_per_trigger`` bounds each micro-batch.
+    """
     reader = (spark.readStream.schema(RECORD_SCHEMA).format("parquet")
               .option("pathGlobFilter", glob).option("latestFirst", "false"))
     if max_files_per_trigger:

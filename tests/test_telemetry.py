@@ -204,3 +204,30 @@ def test_silent_periods(spark, data_root, folder):
             if (b - a).total_seconds() > 600:
                 want.append((well, a, b))
     assert got == sorted(want)
+
+
+def test_latest_table_across_batches_and_restart(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+    d = os.path.join(data_root, "odd")
+    src = spark.read.parquet(f"{d}/telemetry_records.parquet")
+    landing = tmp_path / "landing"
+    parts = [src.where(F.col("offset") % 4 == i) for i in range(4)]
+    out = str(tmp_path / "latest")
+    table = stream.KeyedTable(f"{out}/table")
+
+    def run():
+        records = stream.file_records(spark, str(landing / "*"), "*.parquet", max_files_per_trigger=1)
+        stream.run_bounded(stream.upsert_latest(records, table, f"{out}/checkpoint"))
+
+    for i in (0, 1):
+        parts[i].coalesce(1).write.parquet(str(landing / f"batch{i}"))
+    run()
+    for i in (2, 3):
+        parts[i].coalesce(1).write.parquet(str(landing / f"batch{i}"))
+    run()
+    commits = spark.read.parquet(f"{out}/table/commits").select("batch_id").distinct().count()
+    assert commits >= 4
+    want = tel.latest_per_key(src).where("value IS NOT NULL").selectExpr(
+        "key", "topic", "partition", "offset", "timestamp", "CAST(value AS STRING) AS value")
+    got = table.read(spark)
+    assert normalized_rows([tuple(r) for r in got.collect()]) == normalized_rows([tuple(r) for r in want.collect()])
