@@ -17,6 +17,10 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 # An optional sign followed by digits only.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
+# An ISO-8601 date and time (``T`` or a space between them), optional seconds and
+# fraction, optional zone (``Z`` or an offset). A bare date or year is not an instant.
+INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -57,5 +61,11 @@ def to_long(c) -> Column:
 
 
 def to_instant(c) -> Column:
-    """ISO-8601 text (for example ``2025-04-01T00:00:42.124Z``) as a UTC timestamp, or null."""
-    return strip_ws(c).try_cast("timestamp")
+    """ISO-8601 text (for example ``2025-04-01T00:00:42.124Z``) as a timestamp, or null.
+
+    Text without a zone is read in the session time zone (UTC for rigflow sessions).
+    """
+    t = strip_ws(c)
+    # Spark's cast needs seconds; ISO-8601 allows minutes as the last unit.
+    full = F.regexp_replace(t, r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2})(?!:)", "$1:00")
+    return F.when(t.rlike(INSTANT_PATTERN), full.try_cast("timestamp"))

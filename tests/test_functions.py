@@ -37,7 +37,9 @@ def test_strip_split_and_count(spark):
 
 
 @pytest.mark.parametrize("text,ok", [("2025-04-01T00:00:42.124Z", True), (" 2025-04-01T00:00:42Z ", True),
-                                     ("2025-04-01 00:00:42", True), ("bad", False), ("", False)])
+                                     ("2025-04-01 00:00:42", True), ("2025-04-01T00:00:42+02:00", True),
+                                     ("2025-04-01T00:00Z", True), ("2025-02-30T00:00:00Z", False),
+                                     ("2025-04-01", False), ("1234", False), ("bad", False), ("", False)])
 def test_instants(spark, text, ok):
     got = spark.createDataFrame([(text,)], "t string").select(to_instant("t").alias("i")).first().i
     assert (got is not None) == ok
