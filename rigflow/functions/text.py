@@ -63,9 +63,10 @@ def to_long(c) -> Column:
 def to_instant(c) -> Column:
     """ISO-8601 text (for example ``2025-04-01T00:00:42.124Z``) as a timestamp, or null.
 
-    Text without a zone is read in the session time zone (UTC for rigflow sessions).
+    Text without a zone is read as UTC, whatever the session time zone.
     """
     t = strip_ws(c)
     # Spark's cast needs seconds; ISO-8601 allows minutes as the last unit.
     full = F.regexp_replace(t, r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2})(?!:)", "$1:00")
-    return F.when(t.rlike(INSTANT_PATTERN), full.try_cast("timestamp"))
+    zoned = F.when(t.rlike(r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"), full).otherwise(F.concat(full, F.lit("Z")))
+    return F.when(t.rlike(INSTANT_PATTERN), zoned.try_cast("timestamp"))

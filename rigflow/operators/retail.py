@@ -59,7 +59,10 @@ def revenue_by_period(df: DataFrame, country: str = UK,
     one aggregation (one shuffle) produces all three granularities.
     """
     value = to_number(F.col("Quantity")) * to_number(F.col("UnitPrice"))
-    day = F.to_date(F.try_to_timestamp(F.col("InvoiceDate"), F.lit(time_format)))
+    # The calendar date is taken from the text itself (once the whole stamp parses),
+    # so the session time zone cannot move a line to another day.
+    stamp = F.try_to_timestamp(F.concat(F.col("InvoiceDate"), F.lit(" +0000")), F.lit(time_format + " Z"))
+    day = F.when(stamp.isNotNull(), F.to_date(F.substring("InvoiceDate", 1, 10), "yyyy-MM-dd"))
     lines = df.where(F.col("Country") == country).select(value.alias("value"), day.alias("day"))
     lines = lines.where(F.col("value").isNotNull() & F.col("day").isNotNull())
     periods = F.array(

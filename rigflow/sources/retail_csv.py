@@ -59,15 +59,16 @@ def _clean(c):
 
 def typed(df: DataFrame, time_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
     """Type the text columns: trimmed text, ``NA`` and empty as null, integer quantity,
-    timestamp date (read in the session time zone, UTC) and double price. A cell that
-    does not read as its type is null."""
+    timestamp date (read as UTC, whatever the session time zone) and double price. A
+    cell that does not read as its type is null."""
     q = _clean(F.col("Quantity"))
+    utc = F.concat(_clean(F.col("InvoiceDate")), F.lit(" +0000"))
     return df.select(
         _clean(F.col("InvoiceNo")).alias("InvoiceNo"),
         _clean(F.col("StockCode")).alias("StockCode"),
         _clean(F.col("Description")).alias("Description"),
         F.when(q.rlike(INTEGER_PATTERN), q.try_cast("int")).alias("Quantity"),
-        F.try_to_timestamp(_clean(F.col("InvoiceDate")), F.lit(time_format)).alias("InvoiceDate"),
+        F.try_to_timestamp(utc, F.lit(time_format + " Z")).alias("InvoiceDate"),
         to_number(_clean(F.col("UnitPrice"))).alias("UnitPrice"),
         _clean(F.col("CustomerID")).alias("CustomerID"),
         _clean(F.col("Country")).alias("Country"),

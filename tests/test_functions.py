@@ -55,3 +55,27 @@ def test_uniform_from_id_is_stable_and_in_range(spark):
     import hashlib
     for r in a.limit(20).collect():
         assert r.u == int(hashlib.md5(f"42:{r.id}".encode()).hexdigest()[:8], 16) / 4294967296.0
+
+
+def test_instants_are_utc_whatever_the_session_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+        df = spark.createDataFrame([("2025-04-01T00:00:00",), ("2025-04-01T00:00:00Z",)], "t string")
+        micros = [r.u for r in df.select(F.unix_micros(to_instant("t")).alias("u")).collect()]
+        assert micros[0] == micros[1] == 1743465600 * 1_000_000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_typed_retail_dates_are_utc(spark):
+    from rigflow.sources.retail_csv import typed
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        cols = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"]
+        df = spark.createDataFrame([("1", "2", "d", "3", "2024-12-01 08:26:00", "1.5", "7", "UK")], cols)
+        got = typed(df).select(F.unix_micros("InvoiceDate").alias("u")).first().u
+        assert got == 1733041560 * 1_000_000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
