@@ -338,7 +338,9 @@ def well_depth_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     busy well is combined partially in every task before the shuffle.
     """
     rows = wide_table(spark, data_dir).where(F.col("TIME").isNotNull())
-    g = rows.groupBy("well", F.date_trunc("hour", "TIME").alias("hour")).agg(
+    hour_micros = 3_600_000_000
+    utc_hour = F.timestamp_micros(F.floor(F.unix_micros("TIME") / hour_micros) * hour_micros)
+    g = rows.groupBy("well", utc_hour.alias("hour")).agg(
         F.count("*").alias("readings"),
         F.min("DEPTH").alias("min_depth"), F.max("DEPTH").alias("max_depth"),
         F.avg("ROP").alias("mean_rop"), F.max("HOOKLOAD").alias("max_hookload"),
