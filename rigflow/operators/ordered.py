@@ -37,12 +37,16 @@ def latest_before(df: DataFrame, keys: Sequence[str], order: str, payload: Colum
     if source is not None:
         item = F.when(source, item)
     tagged = df.withColumn("_blk", F.floor(F.col(order) / F.lit(block))).withColumn("_item", item)
-    per_block = tagged.groupBy(*keys, "_blk").agg(F.max("_item").alias("_bmax"))
+    in_block = Window.partitionBy(*keys, "_blk")
+    # Both windows share one shuffle and one sort; the block maximum of a struct is
+    # taken this way because a plain aggregation of it would sort every row again.
+    within = (tagged.withColumn("_inner", F.max("_item").over(
+                  in_block.orderBy(order).rangeBetween(Window.unboundedPreceding, -1)))
+                    .withColumn("_bmax", F.max("_item").over(in_block)))
+    per_block = within.select(*keys, "_blk", "_bmax").distinct()
     earlier_blocks = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     per_block = per_block.select(*keys, "_blk", F.max("_bmax").over(earlier_blocks).alias("_prior"))
-    earlier_rows = Window.partitionBy(*keys, "_blk").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
-    within = tagged.withColumn("_inner", F.max("_item").over(earlier_rows))
-    joined = within.join(per_block, [*keys, "_blk"], "left")
+    joined = within.drop("_bmax").join(per_block, [*keys, "_blk"], "left")
     return joined.withColumn(output, F.greatest("_inner", "_prior")).drop("_blk", "_item", "_inner", "_prior")
 
 
