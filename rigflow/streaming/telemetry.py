@@ -16,6 +16,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -98,6 +99,10 @@ class KeyedTable:
     replayed after a restart merges the same inputs into an identical version, so
     the table read at the end does not change. Tombstones stay in the versions (a
     late record older than a delete must not revive the key) and are hidden on read.
+
+    Every micro-batch rewrites the whole table, which suits one row per well or
+    sensor (thousands to millions of keys); the rewrite is one aggregation, spread
+    over the cluster like any other.
     """
 
     def __init__(self, path: str):
@@ -106,7 +111,7 @@ class KeyedTable:
     def _current(self, spark: SparkSession, before: int | None = None) -> str | None:
         try:
             commits = spark.read.parquet(f"{self.path}/commits")
-        except Exception:
+        except AnalysisException:
             return None
         if before is not None:
             commits = commits.where(F.col("batch_id") < before)
