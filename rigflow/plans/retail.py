@@ -97,14 +97,17 @@ def profile_orders(orders: DataFrame) -> RetailProfile:
         customers_per_country=profile.distinct_by(orders, "Country", "CustomerID", "country_count"))
 
 
-def profile_orders_csv(spark: SparkSession, csv_path: str) -> DataFrame:
+def profile_orders_csv(spark: SparkSession, csv_path: str, show: bool = True) -> DataFrame:
     """Read gzip retail CSV (all text) and profile it; returns customers per country.
 
-    The preview (five rows, untruncated), the row count and the distinct customer
-    count are written to the log.
+    With ``show`` the first five rows are displayed untruncated and the row count
+    and distinct customer count (a missing customer counting once) are printed;
+    the counts also go to the log.
     """
     report = profile_orders(read_retail_csv(spark, csv_path))
-    log.info("retail preview:\n%s", report.preview.toPandas().to_string())
+    if show:
+        report.preview.show(5, truncate=False)
+        print(f"lines: {report.rows}  distinct customers: {report.customers}")
     log.info("retail lines: %d; distinct customers (missing counts once): %d",
              report.rows, report.customers)
     return report.customers_per_country
