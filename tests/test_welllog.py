@@ -253,3 +253,21 @@ def test_reads_xml_files_from_storage(spark, tmp_path):
     parsed = parse_documents(files)
     bad = sorted(r.path.rsplit("/", 1)[-1] for r in parsed.where("malformed").collect())
     assert bad == sorted(p.rsplit("/", 1)[-1] for p in _expected_logs(DOCS)[1])
+
+
+def test_rejected_tables(spark, tmp_path):
+    import glob
+    folder = tmp_path / "data"
+    _files(spark, DOCS).write.parquet(str(folder / "well_log_files.parquet"))
+    logs, _bad = _expected_logs(DOCS)
+    want = sorted((g["path"], g["log_no"], g["status"]) for g in logs if g["status"] != "ok")
+    status = welllogs.validate_log_headers(spark, str(folder))
+    shared = spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    runs = sorted(glob.glob(f"{shared}/rigflow/validate_log_headers/*/rejected"), key=os.path.getmtime)
+    rejected = spark.read.parquet(runs[-1]).collect()
+    assert sorted((r.path, r.log_no, r.status) for r in rejected) == want
+    assert status.where("status <> 'ok'").count() == len(want)
+    out = str(tmp_path / "conv")
+    welllogs.convert_logs(_files(spark, DOCS), out)
+    conv_rejected = spark.read.parquet(f"{out}/rejected").collect()
+    assert sorted((r.path, r.log_no, r.status) for r in conv_rejected) == want
