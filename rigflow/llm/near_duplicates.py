@@ -130,10 +130,11 @@ def similar_pairs(sets: list[np.ndarray], threshold: float = THRESHOLD, toleranc
     shared = count[item] > 1
     owner, item = owner[shared], (np.cumsum(count > 1) - 1)[item[shared]]
     common = np.zeros((len(used), len(used)), dtype=np.float32)
-    width = max(256, (8 << 20) // len(used))
+    n_items = int(item.max(initial=-1)) + 1
+    width = min(n_items, max(256, (8 << 20) // len(used)))
     turn = np.argsort(item, kind="stable")
     owner, item = owner[turn], item[turn]
-    for first in range(0, int(item[-1]) + 1 if len(item) else 0, width):
+    for first in range(0, n_items, max(width, 1)):
         a, b = np.searchsorted(item, [first, first + width])
         member = np.zeros((len(used), width), dtype=np.float32)
         member[owner[a:b], item[a:b] - first] = 1
