@@ -30,7 +30,7 @@ THRESHOLD = 0.8
 BANDS, BAND_ROWS = 48, 7  # misses a pair of similarity 0.8 with probability 1e-5, fewer above
 TOLERANCE = 1e-6
 STEP = 16  # MinHash values compared at a time
-BLOCK_TEXTS, BLOCK_BYTES = 512, 8 << 20
+BLOCK_TEXTS, BLOCK_BYTES = 256, 2 << 20  # size of the blocks that a task compares
 
 _seeds = np.random.default_rng(5).integers(0, 1 << 32, (2, BANDS * BAND_ROWS), dtype=np.uint32)
 _seeds[0] |= np.uint32(1)
@@ -131,7 +131,7 @@ def similar_pairs(sets: list[np.ndarray], threshold: float = THRESHOLD, toleranc
     owner, item = owner[shared], (np.cumsum(count > 1) - 1)[item[shared]]
     common = np.zeros((len(used), len(used)), dtype=np.float32)
     n_items = int(item.max(initial=-1)) + 1
-    width = min(n_items, max(256, (8 << 20) // len(used)))
+    width = min(n_items, max(256, (1 << 20) // len(used)))
     turn = np.argsort(item, kind="stable")
     owner, item = owner[turn], item[turn]
     for first in range(0, n_items, max(width, 1)):
