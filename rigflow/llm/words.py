@@ -50,13 +50,16 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 class Words(NamedTuple):
-    """Words of consecutive texts: text ``i`` has words ``bounds[i]:bounds[i + 1]``."""
+    """Words of consecutive texts: text ``i`` has words ``bounds[i]:bounds[i + 1]``.
+
+    Word ``k`` is the bytes ``starts[k]:ends[k]`` of these texts together.
+    """
 
     hashes: np.ndarray
     bounds: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
-    data: np.ndarray
+    sums: np.ndarray  # for :func:`slice_hashes`
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> Words:
@@ -71,7 +74,12 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> Words:
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(value * _power_table(_RADIX, len(data)), out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(data) + 1)[starts])
-    return Words(hashes, np.searchsorted(starts, offsets), starts, ends, data)
+    return Words(hashes, np.searchsorted(starts, offsets), starts, ends, sums)
+
+
+def slice_hashes(words: Words, starts: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of ``size`` bytes of the lower-case texts from each of ``starts``."""
+    return mix((words.sums[starts + size] - words.sums[starts]) * _power_table(_INVERSE, len(words.sums))[starts])
 
 
 def text_words(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Words]:
