@@ -160,7 +160,7 @@ def _roots(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
 
 def _compare(cell: pa.Table) -> pa.Table:
     """Links between the texts of one cell: for each text its links and the first text it reaches."""
-    cell = cell.sort_by([("root", "ascending"), ("key", "ascending")])
+    cell = cell.sort_by([("root", "ascending"), ("node", "ascending")])
     hashes = [np.unique(shingles(w.hashes[a:b], SHINGLE)) for chunk in cell["text"].chunks for w in text_words(chunk)
               for a, b in zip(w.bounds[:-1], w.bounds[1:], strict=True)]
     group = cell["root"].combine_chunks().dictionary_encode()
@@ -177,7 +177,7 @@ def _compare(cell: pa.Table) -> pa.Table:
         np.add.at(links, a + i, copies[a + j])
         np.add.at(links, a + j, copies[a + i])
         reached[a:b] = a + _roots(b - a, i, j)
-    return pa.table({"a": cell["key"], "b": cell["key"].take(pa.array(reached)), "links": links})
+    return pa.table({"a": cell["node"], "b": cell["node"].take(pa.array(reached)), "links": links})
 
 
 def text_classes(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -185,37 +185,38 @@ def text_classes(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     name = "near_duplicates"
     keyed = docs.select(F.col(doc_id).alias("doc"), words_key(F.col(text)).alias("key"), F.col(text).alias("text"))
     texts = written(keyed.where("key is not null").groupBy("key").agg(
-        F.count("*").alias("copies"), F.min("doc").alias("doc"), F.first("text").alias("text")), name)
-    bands = written(texts.select("key", F.explode(band_keys(F.col("text"))).alias("band")), name)
-    buckets = written(bands.groupBy("band").agg(F.min("key").alias("least"), F.count("*").alias("n")).where("n > 1"), name)
-    edges = attach(bands, buckets, "band", "n", "key").where("least is not null and key != least")
-    linked = written(components(edges.select(F.col("key").alias("a"), F.col("least").alias("b")), name), name)
+        F.count("*").alias("copies"), F.min("doc").alias("doc"), F.first("text").alias("text"))
+        .withColumn("node", F.monotonically_increasing_id()), name)  # fixed from here on, as the table is written
+    bands = written(texts.select("node", F.explode(band_keys(F.col("text"))).alias("band")), name)
+    buckets = written(bands.groupBy("band").agg(F.min("node").alias("least"), F.count("*").alias("n")).where("n > 1"), name)
+    edges = attach(bands, buckets, "band", "n", "node").where("least is not null and node != least")
+    linked = written(components(edges.select(F.col("node").alias("a"), F.col("least").alias("b")), name), name)
 
     # Small groups share cells; a large one has a cell for each pair of its blocks.
-    members = texts.join(linked.withColumnRenamed("node", "key"), "key")
-    members = written(members, name)
+    members = written(texts.select("node", "copies", "text").join(linked.select("node", "root").hint("merge"), "node"), name)
     volume = written(members.groupBy("root").agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("bytes")), name)
     parts = F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("bytes") / BLOCK_BYTES)).cast("int")
     small = volume.where(parts == 1).agg(F.sum("n"), F.sum("bytes")).first()
     shared = 1 + int(max((small[0] or 0) / BLOCK_TEXTS, (small[1] or 0) / BLOCK_BYTES))
-    placed = attach(members.drop("size"), volume, "root", "n", "key").withColumn("parts", parts)
-    block = F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")
+    placed = attach(members, volume, "root", "n", "node").withColumn("parts", parts)
+    block = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     other = F.explode(F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("parts") - 1)))
     cells = (placed.withColumn("block", block).withColumn("other", other)
              .withColumn("cross", F.col("block") != F.col("other")))
     cells = cells.withColumn("cell", F.when(F.col("parts") == 1, F.pmod(F.xxhash64("root"), F.lit(shared)).cast("string")).otherwise(
-        F.concat_ws("-", F.hex("root"), F.least("block", "other"), F.greatest("block", "other"))))
-    found = written(cells.select("cell", "key", "root", "text", "copies", "block", "cross").groupBy("cell").applyInArrow(_compare, "a binary, b binary, links bigint"), name)
-
-    joined = components(found.select("a", "b"), name).select(F.col("node").alias("key"), "root")
-    links = found.groupBy(F.col("a").alias("key")).agg(F.sum("links").alias("links"))
-    known = written(texts.select("key", "copies", "doc").join(joined, "key", "left").join(links, "key", "left").select(
-        "key", "copies", "doc", F.coalesce("root", "key").alias("root"),
+        F.concat_ws("-", "root", F.least("block", "other"), F.greatest("block", "other"))))
+    found = written(cells.select("cell", "node", "root", "text", "copies", "block", "cross").groupBy("cell")
+                    .applyInArrow(_compare, "a bigint, b bigint, links bigint"), name)
+
+    joined = components(found.select("a", "b"), name).select("node", "root")
+    links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
+    known = written(texts.select("key", "node", "copies", "doc").join(joined, "node", "left").join(links, "node", "left").select(
+        "key", "node", "copies", "doc", F.coalesce("root", "node").alias("root"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")), name)
     classes = written(known.groupBy("root").agg(F.min("doc").alias("class_id"), F.count("*").alias("n"),
-                                                F.min(F.struct("doc", "key")).alias("first")), name)
-    return written(attach(known, classes, "root", "n", "key").select(
-        "key", "copies", "class_id", "links", (F.col("first.key") == F.col("key")).alias("stays")), name)
+                                                F.min(F.struct("doc", "node")).alias("first")), name)
+    return written(attach(known, classes, "root", "n", "node").select(
+        "key", "copies", "class_id", "links", (F.col("first.node") == F.col("node")).alias("stays")), name)
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
