@@ -20,21 +20,20 @@ from rigflow.operators.classify import score_forest
 
 
 def feature_grids(train: DataFrame, features: Sequence[str], grid_size: int = 100,
-                  lower: float = 0.05, upper: float = 0.95,
-                  accuracy: int = 10000) -> dict[str, list[float]]:
+                  lower: float = 0.05, upper: float = 0.95) -> dict[str, list[float]]:
     """Grid per feature over the training rows.
 
     A feature with fewer than ``grid_size`` distinct values uses those values; any
     other uses ``grid_size`` evenly spaced values from its ``lower`` to its ``upper``
-    percentile (from a ``percentile_approx`` sketch, rank error at most
-    ``1 / accuracy``). Only the grids, never the rows, reach the Spark driver.
+    percentile, both exact and interpolated. Spark counts rows by distinct value for
+    them, so memory follows the range of a feature, not the rows. Only the grids, never the rows, reach the Spark driver.
     """
     long = train.select(F.explode(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features
     ])).alias("x")).select("x.*").where(F.col("value").isNotNull())
     stats = {r["feature"]: r for r in long.groupBy("feature").agg(
         F.count_distinct("value").alias("nd"),
-        F.percentile_approx("value", [lower, upper], accuracy).alias("q")).collect()}
+        F.percentile("value", [lower, upper]).alias("q")).collect()}
     small = [f for f in features if f in stats and stats[f]["nd"] < grid_size]
     grids: dict[str, list[float]] = {f: [] for f in features}
     if small:

@@ -15,7 +15,7 @@ def accuracy(df: DataFrame, label: str, prediction: str) -> DataFrame:
     """One row: ``rows``, ``correct`` and ``accuracy``."""
     return df.agg(F.count("*").alias("rows"),
                   F.count_if(F.col(label) == F.col(prediction)).alias("correct")).select(
-        "rows", "correct", (F.col("correct") / F.col("rows")).alias("accuracy"))
+        "rows", "correct", F.try_divide("correct", "rows").alias("accuracy"))
 
 
 def confusion(df: DataFrame, label: str, prediction: str) -> DataFrame:

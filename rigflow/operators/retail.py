@@ -99,10 +99,10 @@ def welch_uk_vs_abroad(df: DataFrame, country: str = UK) -> DataFrame:
         F.avg(F.when(abroad, F.col("size"))).alias("mean_abroad"),
         F.stddev_samp(F.when(home, F.col("size"))).alias("sd_uk"),
         F.stddev_samp(F.when(abroad, F.col("size"))).alias("sd_abroad"))
-    va = F.col("sd_abroad") ** 2 / F.col("n_abroad")
-    vu = F.col("sd_uk") ** 2 / F.col("n_uk")
-    t = (F.col("mean_abroad") - F.col("mean_uk")) / F.sqrt(va + vu)
-    dof = (va + vu) ** 2 / (va ** 2 / (F.col("n_abroad") - 1) + vu ** 2 / (F.col("n_uk") - 1))
+    va = F.try_divide(F.col("sd_abroad") ** 2, F.col("n_abroad"))
+    vu = F.try_divide(F.col("sd_uk") ** 2, F.col("n_uk"))
+    t = F.try_divide(F.col("mean_abroad") - F.col("mean_uk"), F.sqrt(va + vu))
+    dof = F.try_divide((va + vu) ** 2, F.try_divide(va ** 2, F.col("n_abroad") - 1) + F.try_divide(vu ** 2, F.col("n_uk") - 1))
     return s.select("n_uk", "n_abroad", "mean_uk", "mean_abroad", "sd_uk", "sd_abroad",
                     t.alias("t"), dof.alias("dof"))
 

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rigflow.operators import telemetry as tel
-from rigflow.session import work_dir
-from rigflow.sources.tables import read_table
+from rigflow.session import table_path, work_dir
+from rigflow.sources.tables import is_folder, read_table
 from rigflow.streaming import telemetry as stream
 
 TABLE = "telemetry_records"
@@ -21,6 +21,9 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = table_path(data_dir, TABLE)
+    if is_folder(spark, path):
+        return stream.file_records(spark, path)
     return stream.file_records(spark, data_dir, f"{TABLE}.parquet")
 
 
@@ -83,9 +86,7 @@ def log_depth_vs_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
 def subscribe_telemetry_earliest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receive every record from the earliest one, all seven source columns, via a durable sink."""
     out = work_dir(spark, "telemetry_raw")
-    q = stream.append_to_files(_stream(spark, data_dir), f"{out}/data", f"{out}/checkpoint")
-    stream.run_bounded(q)
-    return spark.read.parquet(f"{out}/data")
+    return run_to_files(_stream(spark, data_dir), out)
 
 
 def decode_telemetry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,11 +99,22 @@ def decode_telemetry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_decode_stream(spark, data_dir, out)
 
 
+def run_to_files(records: DataFrame, out: str) -> DataFrame:
+    """Run (or resume) a bounded stream into files under ``out`` and return the sink's rows."""
+    stream.run_bounded(stream.append_to_files(records, f"{out}/data", f"{out}/checkpoint"))
+    return records.sparkSession.read.schema(records.schema).parquet(f"{out}/data")
+
+
 def run_decode_stream(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     """Run (or resume) the decoding stream into ``out`` and return the sink's rows."""
-    q = stream.append_to_files(tel.decode(_stream(spark, data_dir)), f"{out}/data", f"{out}/checkpoint")
-    stream.run_bounded(q)
-    return spark.read.parquet(f"{out}/data")
+    return run_to_files(tel.decode(_stream(spark, data_dir)), out)
+
+
+def decode_kafka_topics(spark: SparkSession, servers: str, pattern: str, out: str) -> None:
+    """Subscribe to Kafka topics from the earliest record, decode them and append to ``out`` until stopped."""
+    records = stream.kafka_records(spark, servers, pattern=pattern)
+    query = stream.append_to_files(tel.decode(records), f"{out}/data", f"{out}/checkpoint", available_now=False)
+    query.awaitTermination()
 
 
 def latest_record_per_well(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,15 +136,14 @@ def telemetry_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame
 
     The baseline (per well and measurement: mean and deviation) is built from the
     record table; the stream, read from the earliest record, is scored against it
-    and every flagged reading is appended to a checkpointed sink, which is returned.
+    and every flagged reading is appended to a checkpointed sink, which is returned
+    without the copies of repeated records.
     """
     out = work_dir(spark, "telemetry_anomalies")
     baseline = stream.well_baseline(_records(spark, data_dir))
     baseline.write.mode("error").parquet(f"{out}/baseline")
     flags = stream.flag_anomalies(_stream(spark, data_dir), spark.read.parquet(f"{out}/baseline"))
-    q = stream.append_to_files(flags, f"{out}/data", f"{out}/checkpoint")
-    stream.run_bounded(q)
-    return spark.read.parquet(f"{out}/data")
+    return run_to_files(flags, out).dropDuplicates([*tel.RECORD_KEY, "measurement"])
 
 
 # Reference SQL (DuckDB dialect) over a view ``telemetry_records``.

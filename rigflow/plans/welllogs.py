@@ -177,7 +177,7 @@ def curve_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("num").alias("distinct_values"),
         F.min("num").alias("min_value"),
         F.max("num").alias("max_value"),
-        F.bool_and(F.col("num") == F.floor("num")).alias("integral"))
+        F.bool_and(F.col("num") == F.rint("num")).alias("integral"))
 
 
 def constant_curves(spark: SparkSession, data_dir: str) -> DataFrame:

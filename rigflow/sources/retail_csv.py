@@ -21,7 +21,6 @@ from rigflow.functions.text import INTEGER_PATTERN, strip_ws, to_number
 RETAIL_COLUMNS = ("InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate",
                   "UnitPrice", "CustomerID", "Country")
 
-TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in RETAIL_COLUMNS])
 
 _CSV_OPTIONS = {
     "header": "true",
@@ -42,6 +41,9 @@ def write_retail_csv(df: DataFrame, path: str) -> None:
 def read_retail_csv(spark: SparkSession, path: str) -> DataFrame:
     """Every column as text, exactly as written; an empty unquoted field reads as null.
 
+    Columns are found by the names in the header, in whatever order; files whose headers
+    differ from each other are an error.
+
     ``multiLine`` lets a quoted field hold a line break. The parser reports an
     unquoted empty field as ``nullValue`` and a quoted one (``""``) as ``emptyValue``;
     a ``nullValue`` that cannot occur in text keeps the two apart, so empty strings
@@ -49,7 +51,7 @@ def read_retail_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     return (spark.read.options(**_CSV_OPTIONS).option("multiLine", "true")
             .option("nullValue", "\u0000").option("emptyValue", "")
-            .schema(TEXT_SCHEMA).csv(path))
+            .option("enforceSchema", "false").csv(path).select(*RETAIL_COLUMNS))
 
 
 def _clean(c):

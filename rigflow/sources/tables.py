@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rigflow.session import table_path
 
@@ -12,6 +13,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def _status(spark: SparkSession, path: str):
+    """Hadoop's status of a path; None if there is no such path."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.getFileStatus(target) if store.exists(target) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    return _status(spark, path) is not None
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    status = _status(spark, path)
+    return status is not None and status.isDirectory()
+
+
+def table_version(df: DataFrame) -> int | None:
+    """A number that changes when files of a file-based table are added, removed or rewritten."""
+    files = df.select(F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file"))
+    return files.distinct().agg(F.bit_xor("file")).first()[0]
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the cluster when its scan yields fewer splits than cores.
 

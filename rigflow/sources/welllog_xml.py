@@ -50,24 +50,24 @@ XML_OPTIONS = {
 
 # The name of an element start tag (not ``<?`` or ``<!``).
 _ELEMENT = r"[A-Za-z_][A-Za-z0-9_.:-]*"
-# Trailing white space, comments and processing instructions, which may follow the root.
-_TRAILING_MISC = r"(?:\s|<!--(?:(?!-->)[\s\S])*-->|<\?(?:(?!\?>)[\s\S])*\?>)+$"
-_EDGE = 4096
+# Comments, processing instructions and quoted text, whose tags aren't elements.
+_NOT_MARKUP = r"(?s)<!--.*?-->|<\?.*?\?>|<!\[CDATA\[.*?\]\]>"
 
 
 def ends_with_root(xml: Column) -> Column:
-    """True when the text ends with the closing tag of its first element (or that element
-    is self-closing), allowing trailing comments and processing instructions.
+    """True when the text ends with the closing tag of its first element, or that element
+    is self-closing and nothing else follows.
 
-    The XML reader stops at the end of the root element and ignores what follows;
-    XML 1.0 does not allow other content there. Only the first and last few KB of a
-    document are inspected.
+    The XML reader stops at the end of the root element and ignores what follows; XML 1.0
+    allows only white space, comments and processing instructions there. They may be of any
+    length, before the root too, and are removed from the whole text first.
     """
-    root = F.regexp_extract(F.substring(xml, 1, _EDGE), f"<({_ELEMENT})", 1)
-    tail = F.regexp_replace(F.substring(xml, -_EDGE, _EDGE), _TRAILING_MISC, "")
-    closing = F.regexp_extract(tail, f"</({_ELEMENT})\\s*>$", 1)
-    self_closing = F.regexp_extract(tail, f"^\\s*(?:<[?!][^>]*>\\s*)*<({_ELEMENT})[^<>]*/>$", 1)
-    return (root != "") & ((closing == root) | (self_closing == root))
+    markup = F.regexp_replace(xml, _NOT_MARKUP, "")
+    root = F.regexp_extract(markup, f"<({_ELEMENT})", 1)
+    last = F.substring_index(markup, "<", -1)
+    closing = F.regexp_extract(last, f"^/({_ELEMENT})\\s*>\\s*$", 1)
+    alone = last.rlike(r"/>\s*$") & (F.regexp_count(markup, F.lit("<[A-Za-z_/]")) == 1)
+    return (root != "") & ((closing == root) | alone)
 
 
 def parse_documents(files: DataFrame, xml_col: str = "xml") -> DataFrame:

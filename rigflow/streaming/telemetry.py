@@ -16,13 +16,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rigflow.operators import telemetry as tel
+from rigflow.sources.tables import path_exists
 
 # The record schema of Spark's Kafka source.
 RECORD_SCHEMA = T.StructType([
@@ -109,10 +109,9 @@ class KeyedTable:
         self.path = path.rstrip("/")
 
     def _current(self, spark: SparkSession, before: int | None = None) -> str | None:
-        try:
-            commits = spark.read.parquet(f"{self.path}/commits")
-        except AnalysisException:
+        if not path_exists(spark, f"{self.path}/commits"):
             return None
+        commits = spark.read.schema("batch_id long, version string").parquet(f"{self.path}/commits")
         if before is not None:
             commits = commits.where(F.col("batch_id") < before)
         row = commits.orderBy(F.desc("batch_id"), F.asc("version")).select("version").first()
@@ -163,13 +162,17 @@ def _long_readings(readings: DataFrame) -> DataFrame:
 def well_baseline(history: DataFrame, min_readings: int = 30) -> DataFrame:
     """Per well and measurement: mean, sample deviation and count over past readings.
 
-    One aggregation over the history; the result has one row per well and
-    measurement, whatever the number of readings.
+    A well with fewer than ``min_readings`` readings of a measurement, or without any
+    spread in them, gets the values over all wells; ``own_baseline`` is false then.
     """
     long = _long_readings(tel.readings(history).where(F.col("well").isNotNull()))
-    stats = long.groupBy("well", "measurement").agg(
-        F.count("*").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"))
-    return stats.where((F.col("n") >= min_readings) & (F.col("sd") > 0))
+    summary = [F.count("*").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd")]
+    stats = long.groupBy("well", "measurement").agg(*summary)
+    overall = long.groupBy("measurement").agg(*[s.alias(f"all_{c}") for s, c in zip(summary, ("n", "mean", "sd"), strict=True)])
+    own = (F.col("n") >= min_readings) & (F.col("sd") > 0)
+    choose = lambda c: F.when(own, F.col(c)).otherwise(F.col(f"all_{c}")).alias(c)
+    return (stats.join(overall, "measurement")
+            .select("well", "measurement", *map(choose, ("n", "mean", "sd")), own.alias("own_baseline")).where("sd > 0"))
 
 
 def flag_anomalies(records: DataFrame, baseline: DataFrame, z: float = 4.0) -> DataFrame:
@@ -177,13 +180,13 @@ def flag_anomalies(records: DataFrame, baseline: DataFrame, z: float = 4.0) -> D
     deviations from their well's baseline for a measurement.
 
     The stream is parsed and joined to the static baseline; the join is stateless,
-    so the query keeps no state between micro-batches and emits each flag once.
+    so the query keeps no state between micro-batches; copies of a record are each flagged.
     Columns: record key, ``well, device_ts, measurement, value, baseline_mean,
-    baseline_sd, z_score``.
+    baseline_sd, z_score, own_baseline``.
     """
     live = _long_readings(tel.readings(records.where(F.col("value").isNotNull()), dedupe=False))
     joined = live.join(baseline, ["well", "measurement"])
     score = (F.col("value") - F.col("mean")) / F.col("sd")
     return joined.where(F.abs(score) > F.lit(z)).select(
         *tel.RECORD_KEY, "well", "device_ts", "measurement", "value",
-        F.col("mean").alias("baseline_mean"), F.col("sd").alias("baseline_sd"), score.alias("z_score"))
+        F.col("mean").alias("baseline_mean"), F.col("sd").alias("baseline_sd"), score.alias("z_score"), "own_baseline")
