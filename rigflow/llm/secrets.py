@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from rigflow.llm.tables import attach, written
 from rigflow.session import work_dir
-from rigflow.sources.tables import read_table
+from rigflow.sources.tables import path_exists, read_table
 
 # Kind, a text that occurs (in lower case) wherever the pattern can match, the pattern, and the
 # group with its least length that a match needs to count. Change VERSION with the rules.
@@ -83,8 +83,7 @@ def address(text: F.Column) -> F.Column:
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame | None:
     """The ledger's rows (blob, spans) for the current rules; None before its first scan."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(ledger)
-    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+    if not path_exists(spark, ledger):
         return None
     return (spark.read.schema(T.StructType([T.StructField("blob", T.BinaryType()), T.StructField("spans", SPANS),
                                             T.StructField("rules", T.IntegerType())]))
