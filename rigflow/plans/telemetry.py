@@ -143,7 +143,7 @@ def telemetry_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame
     baseline = stream.well_baseline(_records(spark, data_dir))
     baseline.write.mode("error").parquet(f"{out}/baseline")
     flags = stream.flag_anomalies(_stream(spark, data_dir), spark.read.parquet(f"{out}/baseline"))
-    return run_to_files(flags, out).dropDuplicates([*tel.RECORD_KEY, "measurement"])
+    return run_to_files(flags, out).distinct()
 
 
 # Reference SQL (DuckDB dialect) over a view ``telemetry_records``.

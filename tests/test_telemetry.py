@@ -150,9 +150,10 @@ def test_stream_anomalies_equal_batch_scoring(spark, data_root):
     d = os.path.join(data_root, "sf0.01")
     streamed = telemetry.telemetry_anomaly_detection(spark, d)
     records = spark.read.parquet(f"{d}/telemetry_records.parquet")
-    batch = stream.flag_anomalies(records, stream.well_baseline(records))
+    batch = stream.flag_anomalies(records.distinct(), stream.well_baseline(records))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     assert streamed.where("abs(z_score) <= 4").count() == 0
+    assert streamed.groupBy("topic", "partition", "offset", "measurement").count().where("count > 1").count() == 0
 
 
 def test_asof_latest_matches_bisect(spark):
