@@ -137,7 +137,7 @@ def latest_per_key(df: DataFrame) -> DataFrame:
     Keeps tombstones (null values) so that a later merge can still see them; rows
     with a null key are ignored.
     """
-    keyed = records(df, ["key", "timestamp", "value"]).where(F.col("key").isNotNull()).select(
+    keyed = df.where(F.col("key").isNotNull()).select(  # copies do not change a maximum
         decode_utf8("key").alias("key"),
         F.struct("timestamp", "partition", "offset", "topic", "value").alias("r"))
     best = keyed.groupBy("key").agg(F.max("r").alias("r"))
@@ -176,7 +176,7 @@ def silent_periods(df: DataFrame, min_gap_seconds: int = 600) -> DataFrame:
     ``rigflow.operators.ordered``, so the busiest well is spread over its hours
     instead of landing in one task.
     """
-    r = readings(df).where(F.col("well").isNotNull() & F.col("device_ts").isNotNull())
+    r = readings(df, dedupe=False).where(F.col("well").isNotNull() & F.col("device_ts").isNotNull())
     r = r.select("well", "device_ts", F.unix_micros("device_ts").alias("_t")).distinct()
     prev = max_before(r, ["well"], "_t", "_t", "_prev", HOUR_MICROS)
     gap = F.col("_t") - F.col("_prev")
@@ -188,12 +188,13 @@ def silent_periods(df: DataFrame, min_gap_seconds: int = 600) -> DataFrame:
 def depth_against_logs(wide: DataFrame, records: DataFrame, max_lag_seconds: int = 900) -> DataFrame:
     """Each well-log row's DEPTH beside the latest telemetry depth of its well at or before its TIME.
 
-    An as-of join without pairing rows (``asof_latest``). A telemetry reading older
+    An as-of join without pairing rows (``asof_latest``), which copies of a record do
+    not change. A telemetry reading older
     than ``max_lag_seconds`` counts as no reading. Columns: ``path, log_no, row_no,
     well, TIME, DEPTH, telemetry_ts, telemetry_depth_m, depth_diff, lag_seconds``.
     """
     left = wide.select("path", "log_no", "row_no", "well", "TIME", "DEPTH")
-    right = readings(records).where(F.col("well").isNotNull() & F.col("depth_m").isNotNull()).select(
+    right = readings(records, dedupe=False).where(F.col("well").isNotNull() & F.col("depth_m").isNotNull()).select(
         "well", "device_ts", "depth_m")
     joined = asof_latest(left, right, ["well"], "TIME", "device_ts", ["depth_m"], "_tel")
     lag = (F.unix_micros("TIME") - F.unix_micros("_tel.device_ts")) / F.lit(1_000_000.0)

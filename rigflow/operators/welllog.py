@@ -181,29 +181,27 @@ def log_times(ok: DataFrame, time_curve: str = "TIME") -> DataFrame:
                      F.array_min(times).alias("first_time"), F.array_max(times).alias("last_time"))
 
 
-def csv_lines(ok: DataFrame) -> DataFrame:
-    """The CSV text of each ok log: ``path, log_no, row_no, text``, header at row_no 0.
+def csv_text(ok: DataFrame) -> DataFrame:
+    """The whole CSV text of each ok log: ``path, log_no, text``, the header line first.
 
     Cells are written as given; a short line is padded with empty cells. A cell is
     quoted only when it holds a quote or a line break (cells never hold commas,
     since lines are split at every comma).
     """
+    def special(c):
+        return c.contains('"') | c.contains("\n") | c.contains("\r")
+
     def quote(c):
-        needs = c.contains('"') | c.contains("\n") | c.contains("\r")
-        return F.when(needs, F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(c)
-
-    header = ok.select("path", "log_no", F.lit(0).cast("long").alias("row_no"),
-                       F.array_join(F.transform("names", quote), ",").alias("text"))
-    lines = clean_lines(ok, keep=["curves"])
-    n_cells = count_commas("line") + 1
-    plain = F.concat(F.col("line"), F.repeat(F.lit(","), F.col("curves") - n_cells))
-    special = F.col("line").contains('"') | F.col("line").contains("\n") | F.col("line").contains("\r")
-    quoted = F.array_join(
-        F.concat(F.transform(split_commas("line"), quote),
-                 F.array_repeat(F.lit(""), F.col("curves") - n_cells)), ",")
-    body = lines.select("path", "log_no", "row_no",
-                        F.when(special, quoted).otherwise(plain).alias("text"))
-    return header.unionByName(body)
+        return F.when(special(c), F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(c)
+
+    def line(c):
+        missing = F.col("curves") - count_commas(c) - 1
+        quoted = F.array_join(F.concat(F.transform(split_commas(c), quote), F.array_repeat(F.lit(""), missing)), ",")
+        return F.when(special(c), quoted).otherwise(F.concat(c, F.repeat(F.lit(","), missing)))
+
+    header = F.array_join(F.transform("names", quote), ",")
+    return ok.select("path", "log_no", F.array_join(
+        F.concat(F.array(header), F.transform("lines", line)), "\n").alias("text"))
 
 
 def log_key(path: Column, log_no: Column) -> Column:

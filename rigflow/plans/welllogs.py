@@ -7,9 +7,9 @@ write them under the session's shared folder (see ``rigflow.session``).
 
 Scale notes: one document is one row, so parsing, header checks and line cleaning
 run where the row is read, with no shuffle. The only shuffles are the aggregations
-(catalogue, profiles, summaries), which combine partially before the exchange, the
-per-log window of the time-order check, and the hash-partitioned CSV export. A log
-is at most a few MB, so no single key can grow beyond one log's lines.
+(catalogue, profiles, summaries), which combine partially before the exchange, and the
+per-log window of the time-order check. A log is at most a few MB, so no single key can
+grow beyond one log's lines.
 """
 
 from __future__ import annotations
@@ -304,7 +304,7 @@ def convert_logs(files: DataFrame, out: str) -> DataFrame:
     logs.where(~is_ok).select("path", "log_no", "uid", "status") \
         .write.mode("error").parquet(f"{out}/rejected")
     ok = logs.where(is_ok).withColumn("curves", F.size("names"))
-    write_log_csv(wl.csv_lines(ok), f"{out}/csv")
+    write_log_csv(wl.csv_text(ok), f"{out}/csv")
     return spark.read.parquet(f"{out}/manifest")
 
 

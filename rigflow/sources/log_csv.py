@@ -5,11 +5,11 @@ per log holding its header line and then its data lines in order. The folder's
 ``manifest`` table (written by the conversion job) maps each key to its document
 path and log number.
 
-``read_log_csv`` reads the files whole (a log is at most a few MB), groups them by
-header text, works out once per distinct header where each wanted curve sits,
-and binds every file's cells by that name, never by position. Files whose lines
-have more cells than their header are rejected. A cell holding a quote or a line
-break is quoted on write (quotes doubled) and read back exactly.
+``read_log_csv`` reads the files whole (a log is at most a few MB), finds in each
+file's header where every wanted curve sits, and binds the cells by that name, never
+by position. Rows that are wider or narrower than their header are rejected or
+flagged. A cell holding a quote or a line break is quoted on write (quotes doubled)
+and read back exactly.
 """
 
 from __future__ import annotations
@@ -31,14 +31,12 @@ _RECORD = r'((?:"(?:[^"]++|"")*+"|[^"\r\n]++)++)'
 _FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,"]*+)'
 
 
-def write_log_csv(lines: DataFrame, folder: str) -> None:
-    """Write ``path, log_no, row_no, text`` rows as one CSV file per log under ``folder``.
+def write_log_csv(texts: DataFrame, folder: str) -> None:
+    """Write ``path, log_no, text`` rows, each the CSV text of a log, as one file per log under ``folder``.
 
-    Rows are hash-partitioned by log and sorted by row number, so every log lands in
-    one task and its file keeps line order (row 0, the header, first).
+    A log is one row, so its file is written where the row is read, without a shuffle.
     """
-    keyed = lines.withColumn("log", log_key(F.col("path"), F.col("log_no")))
-    (keyed.repartition("log").sortWithinPartitions("log", "row_no").select("log", "text")
+    (texts.select(log_key(F.col("path"), F.col("log_no")).alias("log"), "text")
           .write.mode("error").partitionBy("log").text(folder))
 
 
@@ -63,41 +61,30 @@ def read_log_csv(spark: SparkSession, folder: str, curves: Sequence[str] = WIDE_
 
     Header names compare ignoring case; a curve missing from a file, an empty field
     or a non-number is null; the time curve is read as an ISO-8601 instant and the
-    rest as doubles. With ``strict`` a file whose rows have more cells than its
-    header raises an error; otherwise such rows are dropped.
+    rest as doubles. With ``strict`` a row with more or fewer cells than its file's
+    header raises an error; otherwise every row is kept and the last column,
+    ``fits_header``, is false for such rows.
     """
     manifest = spark.read.parquet(f"{folder}/manifest").select(
         "path", "log_no", F.col("log_key").alias("log"))
-    files = spark.read.text(f"{folder}/csv", wholetext=True)
-    files = files.select("log", _records(F.col("value")).alias("_lines"))
-    files = files.select("log", F.col("_lines")[0].alias("header"),
+    files = spark.read.option("recursiveFileLookup", "true").text(f"{folder}/csv", wholetext=True)
+    files = files.select(F.regexp_extract("_metadata.file_path", "/log=([^/]+)/", 1).alias("log"), "value")
+    files = files.join(manifest, "log").select("path", "log_no", _records(F.col("value")).alias("_lines"))
+    files = files.select("path", "log_no", _cells(F.col("_lines")[0]).alias("_names"),
                          F.slice("_lines", 2, F.size("_lines")).alias("_rows"))
-
-    # One row per distinct header: the positions of the wanted curves.
-    headers = files.select("header").distinct().select(
-        "header", _cells(F.col("header")).alias("_names"))
-    headers = headers.select(
-        "header", F.size("_names").alias("_width"),
-        *[curve_index(F.col("_names"), c).alias(f"_i{n}") for n, c in enumerate(curves)])
-    bound = files.join(headers, "header")
-
-    rows = bound.select("log", "_width", *[f"_i{n}" for n in range(len(curves))],
-                        F.posexplode("_rows").alias("_pos", "_line"))
+    places = [curve_index(F.col("_names"), c).alias(f"_i{n}") for n, c in enumerate(curves)]
+    rows = files.select("path", "log_no", F.size("_names").alias("_width"), *places, "_rows").select(
+        "path", "log_no", "_width", *[f"_i{n}" for n in range(len(curves))],
+        F.posexplode("_rows").alias("_pos", "_line"))
     rows = rows.select("*", _cells(F.col("_line")).alias("_cells"))
-    too_wide = F.size("_cells") > F.col("_width")
+    fits = F.size("_cells") == F.col("_width")
     if strict:
-        rows = rows.withColumn("_check", F.when(too_wide, F.raise_error(
-            F.concat(F.lit("CSV row has more cells than its header in log "), F.col("log")))))
-    else:
-        rows = rows.where(~too_wide)
+        rows = rows.where(F.when(fits, True).otherwise(F.raise_error(F.concat(
+            F.lit("CSV row does not have as many cells as its header in "), F.col("path"))).cast("boolean")))
     cols = []
     for n, c in enumerate(curves):
         cell = F.get(F.col("_cells"), F.col(f"_i{n}"))
         typed = to_instant(cell) if c.upper() == time_curve.upper() else to_number(cell)
         cols.append(typed.alias(c))
-    extra = ["_check"] if strict else []
-    out = rows.select("log", (F.col("_pos") + 1).cast("long").alias("row_no"), *cols, *extra)
-    out = out.join(manifest, "log")
-    if strict:
-        out = out.where(F.col("_check").isNull())
-    return out.select("path", "log_no", "row_no", *curves)
+    flag = [] if strict else [fits.alias("fits_header")]
+    return rows.select("path", "log_no", (F.col("_pos") + 1).cast("long").alias("row_no"), *cols, *flag)
