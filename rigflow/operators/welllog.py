@@ -41,10 +41,21 @@ def logs(docs: DataFrame) -> DataFrame:
     filter on the parse result, which it would push below the projection and so
     parse every document twice.
     """
-    exploded = docs.select("path", F.posexplode_outer("logs").alias("_pos", "_log"))
-    exploded = exploded.where(F.col("_log").isNotNull())
-    return exploded.select(
-        "path",
+    return _exploded(docs, F.col("_log").isNotNull())
+
+
+def logs_and_malformed(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The rows of :func:`logs` and one for each malformed document, whose ``log_no`` is null.
+
+    The columns ``malformed`` and ``keep`` of the documents follow ``path``.
+    """
+    return _exploded(docs, F.col("malformed") | F.col("_log").isNotNull(), ["malformed", *keep])
+
+
+def _exploded(docs: DataFrame, kept: Column, keep: Sequence[str] = ()) -> DataFrame:
+    exploded = docs.select("path", *keep, F.posexplode_outer("logs").alias("_pos", "_log"))
+    return exploded.where(kept).select(
+        "path", *keep,
         (F.col("_pos") + 1).cast("int").alias("log_no"),
         F.col("_log._uid").alias("uid"),
         F.col("_log._uidWell").alias("well"),

@@ -209,13 +209,7 @@ def log_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     malformed document (no logs) still yields its one row.
     """
     docs = _docs(spark, data_dir)
-    rows = docs.select("path", "malformed", F.posexplode_outer("logs").alias("_pos", "_log"))
-    rows = rows.where(F.col("malformed") | F.col("_log").isNotNull())
-    status = wl.with_status(rows.select(
-        "path", "malformed", F.col("_log._uidWell").alias("well"),
-        F.col("_log.logData.mnemonicList").alias("header"),
-        F.transform(F.coalesce(F.col("_log.logData.data"), F.array().cast("array<string>")),
-                    lambda x: F.coalesce(x, F.lit(""))).alias("data")))
+    status = wl.with_status(wl.logs_and_malformed(docs))
     labelled = status.select(
         "path", F.when(~F.col("malformed"), F.col("well")).alias("well"),
         F.when(F.col("malformed"), F.lit(wl.STATUS_MALFORMED)).otherwise(F.col("status")).alias("status"))
@@ -253,22 +247,17 @@ def stage_logs(files: DataFrame, out: str, detail: bool = True) -> DataFrame:
     """
     spark = files.sparkSession
     docs = parse_documents(files.select("path", "size_bytes", F.col("xml").alias("_raw"), "xml"))
-    docs = docs.select("path", "size_bytes", "logs", "malformed",
-                       F.when(F.col("malformed"), F.col("_raw")).alias("bad_xml"))
-    null = F.lit(None)
-    bad = docs.where("malformed").select(
-        "path", "size_bytes", null.cast("int").alias("log_no"), null.cast("string").alias("uid"),
-        null.cast("string").alias("well"), null.cast("string").alias("header"),
-        null.cast("long").alias("data_lines"), F.lit(wl.STATUS_MALFORMED).alias("status"),
-        null.cast("array<string>").alias("names"), null.cast("array<string>").alias("lines"), "bad_xml")
-    logs = wl.with_lines(wl.with_status(wl.logs(docs)))
-    names = F.col("names") if detail else null.cast("array<string>")
-    lines = F.col("lines") if detail else null.cast("array<string>")
-    good = logs.select(
-        "path", null.cast("long").alias("size_bytes"), "log_no", "uid", "well", "header",
-        F.size("data").cast("long").alias("data_lines"), "status", names.alias("names"),
-        lines.alias("lines"), null.cast("string").alias("bad_xml"))
-    good.unionByName(bad).write.mode("error").parquet(f"{out}/stage")
+    bad = F.col("malformed")
+    docs = docs.select("path", "logs", "malformed", F.when(bad, F.col("size_bytes")).alias("size_bytes"),
+                       F.when(bad, F.col("_raw")).alias("bad_xml"))
+    rows = wl.with_lines(wl.with_status(wl.logs_and_malformed(docs, ["size_bytes", "bad_xml"])))
+    detailed = ~bad & F.lit(detail)
+    rows.select(
+        "path", "size_bytes", "log_no", "uid", "well", "header",
+        F.when(~bad, F.size("data").cast("long")).alias("data_lines"),
+        F.when(bad, wl.STATUS_MALFORMED).otherwise(F.col("status")).alias("status"),
+        F.when(detailed, F.col("names")).alias("names"), F.when(detailed, F.col("lines")).alias("lines"),
+        "bad_xml").write.mode("error").parquet(f"{out}/stage")
     return spark.read.parquet(f"{out}/stage")
 
 
