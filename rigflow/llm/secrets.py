@@ -102,24 +102,31 @@ def scan_new(docs: DataFrame, ledger: str, text: str = "text") -> int:
     return new.count()
 
 
-def with_secrets(docs: DataFrame, ledger: str, text: str = "text") -> DataFrame:
-    """``docs`` with the column ``spans``: all secrets in each whole text, found through the ledger.
-
-    A null or empty text has none. Repeated rows and equal texts share one scan.
-    """
+def _rows_with_secrets(docs: DataFrame, ledger: str, text: str) -> DataFrame:
+    """Each row of ``docs`` as the struct ``row``, with ``spans``."""
     scan_new(docs, ledger, text)
     found = read_ledger(docs.sparkSession, ledger).where(F.size("spans") > 0)
     rows = docs.select(F.struct(*docs.columns).alias("row"), address(F.col(text)).alias("blob"))
     uses = written(rows.groupBy("blob").count().join(found, "blob"), "secrets")
-    return attach(rows, uses, "blob", "count", "blob").select(
-        "row.*", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
+    return attach(rows, uses, "blob", "count", "blob").select("row", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
+
+
+def with_secrets(docs: DataFrame, ledger: str, text: str = "text") -> DataFrame:
+    """``docs`` with the column ``spans``: all secrets in each whole text, found through the ledger.
+
+    A null or empty text has none. Repeated rows and equal texts share one scan. A column
+    ``spans`` that ``docs`` has already is replaced.
+    """
+    found = _rows_with_secrets(docs, ledger, text)
+    return found.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "spans"], "spans")
 
 
 def redact_secrets(docs: DataFrame, ledger: str) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by its kind, and ``n_chars`` as it is then."""
-    found = with_secrets(docs, ledger).withColumn("text", redacted("text", "spans"))
-    changed = F.when(F.size("spans") > 0, F.length("text").cast("bigint")).otherwise(F.col("n_chars"))
-    return found.withColumn("n_chars", changed).select(*docs.columns)
+    found = _rows_with_secrets(docs, ledger, "text").withColumn("hidden", redacted("row.text", "spans"))
+    n_chars = F.when(F.size("spans") > 0, F.length("hidden").cast("bigint")).otherwise(F.col("row.n_chars"))
+    changed = {"text": F.col("hidden"), "n_chars": n_chars}
+    return found.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
