@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -45,7 +45,8 @@ class _Remembered(dict):
 
 
 class PieceModel(dict):
-    """Ids of text units: ``model[unit]`` finds them, and remembers those of short units.
+    """Ids of text units as bytes of 32-bit integers: ``model[unit]`` finds them, and remembers
+    those of short units until :meth:`forget`.
 
     A unit is a run of spaces with the characters up to the next space or line break, or a
     line break with these; no piece crosses from one unit into the next. A unit that starts
@@ -112,7 +113,7 @@ class PieceModel(dict):
             else:
                 j += 1
 
-    def unit_ids(self, unit: str) -> tuple[int, ...]:
+    def unit_ids(self, unit: str) -> list[int]:
         """Ids of a text without its final id."""
         last: list[tuple[int, int, int] | None] = [None] * (len(unit) + 1)  # the last piece of each prefix
         apart = self.apart
@@ -132,28 +133,33 @@ class PieceModel(dict):
             else:
                 ids.extend(self.bytes[b] for b in reversed(unit[done - 1].encode()))
                 done -= 1
-        return tuple(ids[::-1])
+        return ids[::-1]
 
-    def __missing__(self, unit: str) -> tuple[int, ...]:
+    def __missing__(self, unit: str) -> bytes:
         if unit.find("\n", 1) > 0:
             head, *lines = unit.split("\n")
-            return tuple(chain(self[head] if head else (), *(self["\n" + line] for line in lines)))
-        ids = self.unit_ids(unit if unit[:1] in _STARTS else SPACE + unit)
+            return b"".join([self[head] if head else b"", *(self["\n" + line] for line in lines)])
+        ids = array("i", self.unit_ids(unit if unit[:1] in _STARTS else SPACE + unit)).tobytes()
         if len(unit) <= KEPT_CHARS:
             if len(self) >= KEPT:
                 self.clear()
             self[unit] = ids
         return ids
 
-    def encode(self, text: str) -> Iterator[int]:
+    def forget(self) -> None:
+        """Free what was remembered: Spark keeps a task's Python process for later tasks of any kind."""
+        self.clear()
+        self.apart.clear()
+
+    def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text, the end id last."""
         if not text:
-            return iter((self.end,))
+            return np.array([self.end], dtype=np.int32)
         if text[0] in " \n" or text[-1] == " " or "  " in text or " \n" in text or SPACE in text:
             units = _UNITS.findall(SPACE + text.replace(" ", SPACE))
         else:
             units = text.split(" ")
-        return chain(chain.from_iterable(map(self.__getitem__, units)), (self.end,))
+        return np.append(np.frombuffer(b"".join(map(self.__getitem__, units)), dtype=np.int32), np.int32(self.end))
 
     def decode(self, ids: list[int]) -> str:
         """Text of ids; control ids have none, bytes that aren't UTF-8 become U+FFFD."""
@@ -191,9 +197,10 @@ def encoded(text, model_path: str):
         model = _model(model_path, blob)
         for texts in batches:
             for part in _parts(texts):
-                ids = [np.fromiter(model.encode(t or ""), dtype=np.int32) for t in part.to_pylist()]
+                ids = [model.encode(t or "") for t in part.to_pylist()]
                 offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+        model.forget()
 
     encode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(encode, "array<int>")(text)
