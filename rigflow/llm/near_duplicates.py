@@ -180,10 +180,10 @@ def _compare(cell: pa.Table) -> pa.Table:
     return pa.table({"a": cell["node"], "b": cell["node"].take(pa.array(reached)), "links": links})
 
 
-def text_classes(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """One row for each distinct text with words: key, copies, class_id, links (see :func:`near_duplicates`)."""
+def text_classes(keyed: DataFrame) -> DataFrame:
+    """One row for each distinct text with words: key, copies, class_id, links (see :func:`near_duplicates`).
+    ``keyed`` has the columns doc, key (by :func:`words_key`) and text."""
     name = "near_duplicates"
-    keyed = docs.select(F.col(doc_id).alias("doc"), words_key(F.col(text)).alias("key"), F.col(text).alias("text"))
     texts = written(keyed.where("key is not null").groupBy("key").agg(
         F.count("*").alias("copies"), F.min("doc").alias("doc"), F.first("text").alias("text"))
         .withColumn("node", F.monotonically_increasing_id()), name)  # fixed from here on, as the table is written
@@ -228,8 +228,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     also null texts, are linked to none and are their own class. Repeated rows are copies of
     each other and each give a row.
     """
-    classes = text_classes(docs, doc_id, text)
-    keyed = docs.select(F.col(doc_id).alias("doc_id"), words_key(F.col(text)).alias("key"))
+    key = words_key(F.col(text)).alias("key")
+    classes = text_classes(docs.select(F.col(doc_id).alias("doc"), key, F.col(text).alias("text")))
+    keyed = docs.select(F.col(doc_id).alias("doc_id"), key)
     return attach(keyed, classes, "key", "copies", "doc_id").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("n_links"))
 
@@ -237,9 +238,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each class of :func:`near_duplicates`, that with the smallest id; its columns are kept.
     Documents without words all stay."""
-    classes = text_classes(docs, doc_id, text).where("stays").select("key")
-    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.col(doc_id).alias("doc"), words_key(F.col(text)).alias("key"))
-    first = (keyed.where("key is not null").groupBy("key").agg(F.min_by("row", F.coalesce("doc", F.lit(-1))).alias("row"))
+    keyed = written(docs.select(F.struct(*docs.columns).alias("row"), words_key(F.col(text)).alias("key")), "near_duplicates")
+    doc = F.col("row")[doc_id]
+    classes = text_classes(keyed.select(doc.alias("doc"), "key", F.col("row")[text].alias("text"))).where("stays").select("key")
+    first = (keyed.where("key is not null").groupBy("key").agg(F.min_by("row", F.coalesce(doc, F.lit(-1))).alias("row"))
              .join(classes, "key", "left_semi"))
     return first.select("row.*").unionByName(keyed.where("key is null").select("row.*"))
 
