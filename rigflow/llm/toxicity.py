@@ -150,19 +150,20 @@ def _one_of_each(text: np.ndarray, rank: np.ndarray) -> np.ndarray:
     return order[np.append(text[order][1:] != text[order][:-1], True)]
 
 
-def train(texts: list[str], labels: list[int], turns: int = TURNS, seed: int = 1) -> Network:
+def train(texts: list[str], labels: list[int], turns: int = TURNS, seed: int = 1, prior: float | None = None) -> Network:
     """Fit the network to labelled texts.
 
     The first two turns take random windows, with the label of their text. Each later one takes
     every text's most toxic window by the network at every third turn, and a random one of harmless texts:
-    that is where a text's score comes from.
+    that is where a text's score comes from. ``prior`` is the score of a text without words; by default the
+    share of toxic ``labels``, which is too high if toxic texts were preferred in choosing them.
     """
     rng = np.random.default_rng(seed)
     whole = next(text_words(pa.array(texts, pa.string()), 1 << 62), None) if texts else None
     toxic = np.array(labels, dtype=np.float32)
-    prior = float(toxic.mean()) if len(toxic) else 0.0
-    if whole is None or not 0 < prior < 1 or not len(whole.hashes):
-        return Network(np.empty(0, np.uint64), np.empty(0, np.uint64), {}, prior)
+    share = float(toxic.mean()) if len(toxic) else 0.0
+    if whole is None or not 0 < share < 1 or not len(whole.hashes):
+        return Network(np.empty(0, np.uint64), np.empty(0, np.uint64), {}, share)
     distinct, first, word = np.unique(whole.hashes, return_index=True, return_inverse=True)
     of_text = np.repeat(np.arange(len(texts)), np.diff(whole.bounds))
     owner, run = _character_runs(whole, first)
@@ -212,7 +213,7 @@ def train(texts: list[str], labels: list[int], turns: int = TURNS, seed: int = 1
                 square[k] += 0.001 * (g * g - square[k])
                 w[k] -= RATE * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.999 ** step)) + 1e-6)
             w["word"][0] = w["run"][0] = 0
-    return Network(known, runs, w, prior)
+    return Network(known, runs, w, share if prior is None else prior)
 
 
 def _window_scores(w: dict[str, np.ndarray], vocabulary: Vocabulary, word: np.ndarray, start: np.ndarray, end: np.ndarray, batch: int = 4096) -> np.ndarray:
@@ -254,6 +255,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOCS)
     """Train on at most ``most`` labelled documents that aren't held out, chosen by a hash of their id.
 
     A third of the places is for toxic ones. Conflicting labels of a document count as toxic.
+    A text without words scores the toxic share of all labels that aren't held out.
     """
     labels = (labels.where("doc_id is not null and toxic is not null").where(~held_out("doc_id"))
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
@@ -263,7 +265,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOCS)
         chosen = labels.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
         rows += texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).collect()
     rows.sort(key=lambda r: r.doc_id)
-    return train([r.text for r in rows], [r.toxic for r in rows])
+    prior = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0]
+    return train([r.text for r in rows], [r.toxic for r in rows], prior=prior)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:

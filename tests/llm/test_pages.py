@@ -102,6 +102,15 @@ def test_toxicity_on_held_out_texts():
     assert ((scores >= 0) & (scores <= 1)).all()
 
 
+def test_texts_without_words_stay_with_many_toxic_labels(spark):
+    # "zorgh" is a made-up insult. Toxic labels are a sixth of all, but a third of the texts for training.
+    docs = spark.range(13_200).selectExpr("id AS doc_id", "concat(if(id % 6 = 0, 'zorgh', 'good'), ' word', id % 7) AS text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 6 = 0) AS toxic")
+    wordless = spark.createDataFrame([(-1, None), (-2, ""), (-3, "... !?")], docs.schema)
+    kept = {r.doc_id for r in toxicity.drop_toxic(docs.union(wordless), labels).collect()}
+    assert {-1, -2, -3} <= kept and 1 in kept and 0 not in kept
+
+
 def test_pipeline_keeps_clean_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     tokens = corpus_pipeline.run(spark, folder)
