@@ -21,15 +21,19 @@ from rigflow.sources.tables import path_exists, read_table
 
 # Kind, a text that occurs (in lower case) wherever the pattern can match, the pattern, and the
 # group with its least length that a match needs to count. Change VERSION with the rules.
-VERSION = 1
+VERSION = 2
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
+_KEY_EDGE = r"-----{} (?:[A-Z]+ )?PRIVATE KEY-----"
+# A key goes up to its END line, whatever is between. Without one, it is the headers of an encrypted
+# key and base64, with line breaks as such or escaped as in JSON.
+_PRIVATE_KEY = (_KEY_EDGE.format("BEGIN") + r"(?:[^-]*+(?:(?!" + _KEY_EDGE.format("(?:BEGIN|END)") + r")-[^-]*+)*+" + _KEY_EDGE.format("END")
+                + r"|(?:(?:\s|\\+[nr])*(?:Proc-Type|DEK-Info):[A-Za-z0-9,\x20-]+)*(?:[A-Za-z0-9+/=\s]|\\+[nr/])+)")
 RULES = [
     ("assign", KEYWORDS, re.compile(
         r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE), 2, 8),
     ("access", ("akia",), re.compile(r"AKIA[A-Z0-9]+"), 0, 16),
     ("hex", None, re.compile(r"[0-9a-f]{32,}"), 0, 32),
-    ("private_key", ("private key-----",), re.compile(
-        r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----[A-Za-z0-9+/=\s]+(?:-----END (?:[A-Z]+ )?PRIVATE KEY-----)?"), 0, 32),
+    ("private_key", ("private key-----",), re.compile(_PRIVATE_KEY), 0, 32),
     ("github", ("ghp_", "gho_", "ghu_", "ghs_", "ghr_"), re.compile(r"gh[opusr]_[A-Za-z0-9]+"), 0, 40),
     ("slack", ("xox",), re.compile(r"xox[abeoprs]-[A-Za-z0-9-]+"), 0, 20),
     ("web_token", ("eyj",), re.compile(r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"), 0, 40),

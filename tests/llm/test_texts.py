@@ -135,6 +135,23 @@ def test_secrets_are_scanned_once_and_found_everywhere(spark, tmp_path):
     assert hidden[0] == "user [access] end" and hidden[2] == "[assign]' token=short" and hidden[4] is None
 
 
+def test_private_keys_are_found_whole():
+    body = ["MIIEvExample+/" * 4, "AAAAExample==="]  # made up for the test, like the keys below
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    encrypted = [begin, "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FFEXAMPLE", "", *body]
+    for lines in ([begin, *body], encrypted):
+        for line_break in ("\n", "\r\n", "\\n", "\\\\n"):
+            for key in (line_break.join([*lines, end]), line_break.join(lines)):
+                text = f'{{"key": "{key}", "next": "{key}"}} plain words'
+                found = [text[start:stop] for start, stop, kind in secrets.find_secrets(text) if kind == "private_key"]
+                assert found == [key, key]
+
+
+def test_many_key_starts_take_linear_time():
+    text = "-----BEGIN PRIVATE KEY-----\n- - -" * 50_000
+    assert secrets.find_secrets(text) == []
+
+
 def test_quality_measures(spark):
     texts = ["a b c d e f g h i j k", "a b c d e x a b c d e y a b c d e", "x ## |\n\nx ## |\n x", None, "", "r " * 400]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id bigint, text string")
