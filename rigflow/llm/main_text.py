@@ -23,7 +23,7 @@ TURNS = 20
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|title)\b.*?(?:</\1\s*>|\Z)"""
                     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.IGNORECASE | re.DOTALL)
-# Elements that are never main text, and words in a class, id or role that say so.
+# Elements that are beside the main text, and words in a class, id or role that say so.
 _ASIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
 _ASIDE_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert"""
                           r"""|comments?|replies|respond|disqus\w*|sidebar|menu|nav\w*|breadcrumbs?|footer|share|sharing|social|related|recommended"""
@@ -31,6 +31,17 @@ _ASIDE_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a-z])(?
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
            "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+# Elements that end without an end tag: what a start tag closes, and the elements it doesn't look beyond.
+_CELLS = {"td", "th", "caption"}
+_TABLE = {"table", "thead", "tbody", "tfoot", "tr", *_CELLS}
+_ROWS = {"thead", "tbody", "tfoot", "caption", "colgroup", "tr"}
+_CLOSES = {"li": ({"li"}, {"ul", "ol", "menu", "table", *_CELLS}), "option": ({"option"}, {"select", "datalist"}), "optgroup": ({"option", "optgroup"}, {"select"}),
+           **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl", "table", *_CELLS})), **dict.fromkeys(("td", "th"), (_CELLS, {"table", "tr"})),
+           "tr": ({"tr", "caption", "colgroup"}, {"table"}), **dict.fromkeys(("thead", "tbody", "tfoot"), (_ROWS, {"table"}))}
+_END_OPTIONAL = {"p", "li", "dt", "dd", "option", "optgroup", "head", "colgroup", *_TABLE} - {"table"}
+_ENDS_P = {"address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt", "fieldset", "figcaption", "figure",
+           "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "li", "main", "menu", "nav", "ol", "p", "pre", "search",
+           "section", "summary", "table", "ul"}
 
 Token = tuple[str, str]  # a tag like "<p" or "</p" and "", or "" and the text between tags
 
@@ -38,27 +49,90 @@ Token = tuple[str, str]  # a tag like "<p" or "</p" and "", or "" and the text b
 def page_tokens(html: str) -> list[Token]:
     """Tags and texts in page order. An element beside the main text is a single tag, "<-"."""
     tokens: list[Token] = []
-    done, skipped, depth, resume = 0, "", 0, 0
+    done, beside = 0, set()
     for match in _TOKEN.finditer(html):
-        if not skipped and match.start() > done:
+        if match.start() > done:
             tokens.append(("", html[done:match.start()]))
         done = match.end()
         name = (match[3] or "").lower()
         if not name:
             continue
-        if skipped:
-            if name == skipped:
-                depth += -1 if match[2] else 1
-                skipped = skipped if depth else ""
-        elif not match[2] and name not in _VOID and name not in ("html", "body", "article", "main") and (
-                name in _ASIDE or match[4] and _ASIDE_NAMES.search(match[4])):
-            tokens.append(("<-", ""))
-            skipped, depth = name, 1
-        else:
-            tokens.append((f"<{match[2]}{name}", ""))
-    if not skipped and done < len(html):
+        if not match[2] and name not in _VOID and name not in ("html", "body") and (name in _ASIDE or match[4] and _ASIDE_NAMES.search(match[4])):
+            beside.add(len(tokens))
+        tokens.append((f"<{match[2]}{name}", ""))
+    if done < len(html):
         tokens.append(("", html[done:]))
-    return tokens
+    return _without(tokens, beside) if beside else tokens
+
+
+def element_ends(tokens: list[Token]) -> dict[int, int]:
+    """Where the element of each start tag ends, by the place of the tag.
+
+    A paragraph, list item, table cell or the like without an end tag ends at a tag that closes
+    it by HTML's rules, or with its parent. Other elements without one are left out.
+    """
+    ends: dict[int, int] = {}
+    opened: list[tuple[str, int]] = []
+    count: Counter[str] = Counter()  # of the names in ``opened``
+
+    def close(first: int, at: int) -> None:
+        for name, start in opened[first:]:
+            if name in _END_OPTIONAL:
+                ends[start] = at
+            count[name] -= 1
+        del opened[first:]
+
+    for at, (tag, text) in enumerate(tokens):
+        name = tag.lstrip("</")
+        if opened and opened[-1][0] == "head" and (text.strip() if not tag else tag[1] != "/" and name not in _VOID):
+            close(len(opened) - 1, at)
+        if not tag or name in _VOID and name != "hr":
+            continue
+        if name in ("html", "body"):
+            if tag[1] == "/":
+                ends.update((start, at) for other, start in opened if other in _END_OPTIONAL)
+        elif tag[1] != "/":
+            closed, within = _CLOSES.get(name, ((), ()))
+            if any(count[other] for other in closed):
+                first = len(opened)
+                for i in range(len(opened) - 1, -1, -1):
+                    if opened[i][0] in within:
+                        break
+                    if opened[i][0] in closed:
+                        first = i
+                close(first, at)
+            if name in _ENDS_P and count["p"]:
+                i = len(opened) - 1
+                while i > 0 and opened[i][0] in _INLINE:
+                    i -= 1
+                if opened[i][0] == "p":
+                    close(i, at)
+            if name != "hr":
+                opened.append((name, at))
+                count[name] += 1
+        elif count[name]:
+            for i in range(len(opened) - 1, -1, -1):
+                other = opened[i][0]
+                if other == name:
+                    if name != "form":  # whose end tag closes nothing else
+                        close(i + 1, at)
+                    ends[opened.pop(i)[1]] = at + 1
+                    count[name] -= 1
+                    break
+                if name in _INLINE and other not in _INLINE or other in _CELLS and name not in _TABLE or other == "table":
+                    break
+    return ends
+
+
+def _without(tokens: list[Token], beside: set[int]) -> list[Token]:
+    """``tokens`` with the elements that start at ``beside`` as single tags. One that has no end stays as it is."""
+    ends = element_ends(tokens)
+    out, at = [], 0
+    while at < len(tokens):
+        end = ends.get(at) if at in beside and tokens[at][0] not in ("<article", "<main") else None
+        out.append(tokens[at] if end is None else ("<-", ""))
+        at = at + 1 if end is None else end
+    return out
 
 
 def _score(token: Token, weights: dict[str, float]) -> float:

@@ -52,6 +52,15 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert got == {1: "Head & line\n\nOne two three.\n\nFour <five>.", 2: "", 3: "", 4: "plain words only"}
 
 
+def test_main_text_after_elements_without_end_tags():
+    text = "<p>one two three four</p><p>five six seven eight</p>"
+    for aside, left in (("<p class=notice>we use <b>cookies</b>", ""), ("<ul><li class=share>send<li class=share>print</ul>", ""),
+                        ("<table><tr><td class=ad>buy<tr><td class=ad>now</table>", ""), ("<div><p class=notice>cookies</div>", ""),
+                        ("<div class=share>", ""), ("<select><option class=share>a<option>b</select>", "")):
+        tokens = main_text.page_tokens(f"<body><article>{aside}{text}</article><p class=notice>end</body>")
+        assert main_text.run_text(tokens) == "one two three four\n\nfive six seven eight" + left, aside
+
+
 def test_fewest_bytes_move():
     rng = random.Random(2)
     for _ in range(50):
