@@ -8,9 +8,11 @@ article: wherever the best run differs from the marked one, the weights move tow
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +26,8 @@ TURNS = 20
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|title)\b.*?(?:</\1\s*>|\Z)"""
                     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.IGNORECASE | re.DOTALL)
 # Elements that are beside the main text, and words in a class, id or role that say so.
-_ASIDE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
+_BESIDE = {"nav", "footer", "aside", "button", "select", "dialog", "menu", "head"}
+_ASIDE = {"form", *_BESIDE}
 _ASIDE_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert"""
                           r"""|comments?|replies|respond|disqus\w*|sidebar|menu|nav\w*|breadcrumbs?|footer|share|sharing|social|related|recommended"""
                           r"""|newsletter|subscribe|subscription|signup|popup|modal|complementary|contentinfo)(?![a-z])""", re.IGNORECASE)
@@ -125,11 +128,34 @@ def element_ends(tokens: list[Token]) -> dict[int, int]:
 
 
 def _without(tokens: list[Token], beside: set[int]) -> list[Token]:
-    """``tokens`` with the elements that start at ``beside`` as single tags. One that has no end stays as it is."""
+    """``tokens`` with the elements that start at ``beside`` as single tags, but for those around the main text.
+
+    These hold a main element or an article, or most of the words of the article that they are in.
+    An article within another, or named like what is beside the main text, is a comment or a
+    teaser, unless it is the page's first. An element outside articles that has most of the page's
+    words is kept too if articles hold less than a tenth of them; a footer and the like, which
+    HTML has beside the main text, only if they hold none.
+    """
     ends = element_ends(tokens)
-    out, at = [], 0
+    words = [0, *accumulate(len(text.split()) for _, text in tokens)]
+    marked, articles, inside = [], {}, 0
+    for at, (tag, _) in enumerate(tokens):
+        if at >= inside and tag == "<article" and (at not in beside or not articles):
+            articles[at] = inside = ends.get(at, len(tokens))
+            marked.append(at)
+        elif tag == "<main":
+            marked.append(at)
+    in_articles = sum(words[end] - words[at] for at, end in articles.items())
+    out, at, inside, size = [], 0, 0, 0
     while at < len(tokens):
+        if at in articles:
+            inside, size = articles[at], words[articles[at]] - words[at]
         end = ends.get(at) if at in beside and tokens[at][0] not in ("<article", "<main") else None
+        if end is not None:
+            held, n = bisect(marked, at), 2 * (words[end] - words[at])
+            if held < len(marked) and marked[held] < end or (
+                    n > size if at < inside else n > words[-1] > in_articles * (words[-1] if tokens[at][0][1:] in _BESIDE else 10)):
+                end = None
         out.append(tokens[at] if end is None else ("<-", ""))
         at = at + 1 if end is None else end
     return out

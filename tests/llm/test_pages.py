@@ -52,6 +52,17 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert got == {1: "Head & line\n\nOne two three.\n\nFour <five>.", 2: "", 3: "", 4: "plain words only"}
 
 
+def test_main_text_within_elements_named_like_others():
+    text = "<h1>A head line of some more words than tags weigh</h1><p>" + "one two three four five " * 9 + "</p><p>" + "six seven eight nine ten " * 9 + "</p>"
+    want = main_text.run_text(main_text.page_tokens(text))
+    menu = "<ul class=menu><li><a>Home</a><li><a>News</a></ul>"
+    for page in (f"<div class='site has-sidebar'>{menu}<article>{text}</article></div>", f"<form id=aspnetForm>{menu}<div>{text}</div></form>",
+                 f"<div id=page class=no-comments>{menu}<main>{text}</main></div>", f"<article><div class='entry share'>{text}</div></article>",
+                 f"<article>{text}</article><div class=comments><article class=comment><p>{'nice ' * 300}</p></article></div>"):
+        tokens = main_text.page_tokens(f"<html><head><meta charset=utf-8><body>{page}</body></html>")
+        assert main_text.run_text(tokens[slice(*main_text.best_run(tokens, main_text.learn_weights([])))]) == want
+
+
 def test_main_text_after_elements_without_end_tags():
     text = "<p>one two three four</p><p>five six seven eight</p>"
     for aside, left in (("<p class=notice>we use <b>cookies</b>", ""), ("<ul><li class=share>send<li class=share>print</ul>", ""),
