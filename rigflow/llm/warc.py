@@ -1,6 +1,6 @@
 """WARC archives as a Spark data source.
 
-``spark.read.format("warc")`` plans one partition for each archive, filters records by their
+``spark.read.format("warc")`` plans one partition for each archive (.warc or .warc.gz), filters records by their
 headers before it touches payloads, and decodes payloads only if the schema asks for them:
 others are skipped in the file. ``df.write.format("warc")`` writes archives, a payload that
 another record has as a revisit record without it. Paths are of any store that pyarrow
@@ -14,6 +14,7 @@ import gzip
 import hashlib
 import io
 import uuid
+import zlib
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timezone
 
@@ -79,7 +80,7 @@ def read_header(file: io.BufferedReader) -> dict[str, str] | None:
         raise ValueError(f"no WARC record starts with {line[:40]!r}")
     header = {}
     while (line := file.readline()).strip():
-        name, _, value = line.decode().partition(":")
+        name, _, value = line.decode(errors="replace").partition(":")
         header[name.strip().lower()] = value.strip()
     return header
 
@@ -90,12 +91,45 @@ def _field(header: dict[str, str], column: str):
         return value
     if column == "payload_bytes":
         return int(value)
-    return value.removeprefix("sha1:") if column == "payload_digest" else _unline(value.removeprefix("<").removesuffix(">"))
+    if column == "payload_digest":
+        return value.removeprefix("sha1:")
+    value = value.removeprefix("<").removesuffix(">")
+    return _unline(value) if HEADERS["payload_bytes"] in header else value  # others' archives don't escape values
+
+
+def _joined_chunks(body: bytes) -> bytes:
+    """Body of a chunked message; one that isn't in chunks, though its head says so, as it is."""
+    parts, at = [], 0
+    while (end := body.find(b"\r\n", at)) >= 0:
+        try:
+            size = int(body[at:end].partition(b";")[0], 16)
+        except ValueError:
+            return b"".join(parts) + body[at:]
+        if size == 0:
+            return b"".join(parts)
+        parts.append(body[end + 2:end + 2 + size])
+        at = end + 2 + size + 2
+    return b"".join(parts) + body[at:]
 
 
 def message_payload(message: bytes) -> bytes:
+    """Body of an HTTP message without its transfer and content encoding (chunked, gzip, deflate)."""
     head, _, body = message.partition(b"\r\n\r\n")
-    return gzip.decompress(body) if b"content-encoding: gzip" in head.lower() and body else body
+    fields = {name.strip().lower(): value.strip().lower() for name, _, value in (line.partition(b":") for line in head.split(b"\r\n")[1:])}
+    if fields.get(b"transfer-encoding") == b"chunked":
+        body = _joined_chunks(body)
+    coding = fields.get(b"content-encoding")
+    if coding in (b"gzip", b"x-gzip") and body[:2] == b"\x1f\x8b":
+        return gzip.decompress(body)
+    if coding == b"deflate" and body:
+        return zlib.decompress(body, zlib.MAX_WBITS if body[0] & 15 == 8 and int.from_bytes(body[:2]) % 31 == 0 else -zlib.MAX_WBITS)
+    return body
+
+
+def record_payload(header: dict[str, str], block: bytes) -> bytes:
+    """Payload of a record: the body of an HTTP message, the whole block of any other content."""
+    kind = header.get("content-type", "").partition(";")[0].strip().lower()
+    return message_payload(block) if kind == "application/http" else block
 
 
 class WarcReader(DataSourceReader):
@@ -115,13 +149,14 @@ class WarcReader(DataSourceReader):
     def partitions(self) -> Sequence[InputPartition]:
         store, path = fs.FileSystem.from_uri(self.path)
         found = store.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=True))
-        return [InputPartition(f.path) for f in sorted(found, key=lambda f: f.path) if f.path.endswith(".warc")] or [InputPartition(None)]
+        return [InputPartition(f.path) for f in sorted(found, key=lambda f: f.path) if f.path.endswith((".warc", ".warc.gz"))] or [InputPartition(None)]
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
         if partition.value is None:
             return
         store, _ = fs.FileSystem.from_uri(self.path)
-        with io.BufferedReader(store.open_input_file(partition.value), 1 << 20) as file:
+        with store.open_input_file(partition.value) as stored, io.BufferedReader(
+                gzip.GzipFile(fileobj=stored) if partition.value.endswith(".gz") else stored, 1 << 20) as file:
             while (header := read_header(file)) is not None:
                 length = int(header["content-length"])
                 if any(_field(header, column) not in values for column, values in self.wanted.items()):
@@ -129,7 +164,7 @@ class WarcReader(DataSourceReader):
                     continue
                 payload = None
                 if "payload" in self.columns and header["warc-type"] != "revisit":
-                    payload = message_payload(file.read(length))
+                    payload = record_payload(header, file.read(length))
                 else:
                     file.seek(length, io.SEEK_CUR)
                 yield tuple(payload if c == "payload" else _field(header, c) for c in self.columns)

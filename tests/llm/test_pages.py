@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import random
 import zlib
@@ -29,6 +30,26 @@ def test_archives_round_trip_and_push_filters(spark, tmp_path):
     assert revisits.count() == 2
 
 
+def test_archives_of_other_writers(spark, tmp_path):
+    http = b"HTTP/1.1 200 OK\r\nX-Crawl-Content-Encoding: gzip\r\n\r\nplain body\r\n\r\nmore"
+    packed = gzip.compress(b"packed body")
+    chunked = (b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\nContent-Encoding: gzip\r\n\r\n"
+               + b"5\r\n" + packed[:5] + b"\r\n%x\r\n" % (len(packed) - 5) + packed[5:] + b"\r\n0\r\n\r\n")
+    records = [("warcinfo", "application/warc-fields", b"software: made up\r\n\r\nformat: WARC", None), ("response", "application/http; msgtype=response", http, b"plain body\r\n\r\nmore"),
+               ("response", "application/http;msgtype=response", chunked, b"packed body"), ("resource", "text/plain", b"one\r\n\r\ntwo", None),
+               ("conversion", "text/plain", b"no empty line", None), ("metadata", "application/warc-fields", b"", None)]
+    members = []
+    for i, (kind, content, block, _) in enumerate(records):
+        head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:x:{i}>\r\nWARC-Target-URI: http://a/%zz%20{i}\r\nContent-Type: {content}\r\nContent-Length: {len(block)}"
+        members.append(head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, members[:4])))
+    (tmp_path / "b.warc").write_bytes(b"".join(members[4:]))
+    found = warc.read_warc(spark, warc.store_uri(str(tmp_path)))
+    assert {r.record_id: (r.record_type, r.target_uri, bytes(r.payload)) for r in found.collect()} == {
+        f"urn:x:{i}": (kind, f"http://a/%zz%20{i}", block if payload is None else payload) for i, (kind, _, block, payload) in enumerate(records)}
+    assert found.where("record_type = 'resource'").select("record_id").collect() == [("urn:x:3",)]
+
+
 def test_urls(spark):
     cases = {"http://WWW.Example.com/en/1": "allow", "http://a.example.com/en/1?x": "block", "http://example.com/en": "allow", "http://x.net/es/": "block",
              "http://xnet/es/": "allow", "no url": "allow", None: "allow", "http://com": "allow", "http://net/fr/#": "block"}
