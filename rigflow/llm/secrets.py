@@ -110,9 +110,9 @@ def _rows_with_secrets(docs: DataFrame, ledger: str, text: str) -> DataFrame:
     """Each row of ``docs`` as the struct ``row``, with ``spans``."""
     scan_new(docs, ledger, text)
     found = read_ledger(docs.sparkSession, ledger).where(F.size("spans") > 0)
-    rows = docs.select(F.struct(*docs.columns).alias("row"), address(F.col(text)).alias("blob"))
-    uses = written(rows.groupBy("blob").count().join(found, "blob"), "secrets")
-    return attach(rows, uses, "blob", "count", "blob").select("row", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), address(F.col(text)).alias("blob"), F.monotonically_increasing_id().alias("place"))
+    uses = written(rows.groupBy("blob").count().join(found, "blob", "left"), "secrets")  # also contents without secrets can be frequent
+    return attach(rows, uses, "blob", "count", "place").select("row", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
 
 
 def with_secrets(docs: DataFrame, ledger: str, text: str = "text") -> DataFrame:

@@ -29,8 +29,9 @@ def attach(rows: DataFrame, table: DataFrame, key: str, weight: str, spread: str
     total = table.agg(F.sum(weight)).first()[0] or 0
     fields = F.struct(*[c for c in table.columns if c != key])
     heavy = table.where(F.col(weight) * HEAVY_SHARE > total).select(key, fields.alias("_heavy"))
+    none = F.least(F.col(weight), F.lit(0)).cast("int")  # always 0; Spark would take a literal out of the join's keys
     light = (table.where(F.col(weight) * HEAVY_SHARE <= total)
-             .select(key, F.lit(0).alias("_salt"), fields.alias("_light")))
+             .select(key, none.alias("_salt"), fields.alias("_light")))
     salt = F.when(F.col("_heavy").isNull() & F.col(key).isNotNull(), 0).otherwise(1 + F.pmod(F.xxhash64(spread), F.lit(65536)))
     joined = (rows.join(F.broadcast(heavy), key, "left").withColumn("_salt", salt.cast("int"))
               .join(light, [key, "_salt"], "left")

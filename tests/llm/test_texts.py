@@ -10,6 +10,7 @@ from collections import Counter
 
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tests.llm.brute import words_of
 
 from rigflow.llm import decontaminate, near_duplicates, piece_tokens, quality_rules, secrets
@@ -135,6 +136,22 @@ def test_secrets_are_scanned_once_and_found_everywhere(spark, tmp_path):
     assert hidden[0] == "user [access] end" and hidden[2] == "[assign]' token=short" and hidden[4] is None
 
 
+@pytest.mark.parametrize("text", ["nothing here", "AKIA" + "EXAMPLE0" * 2])  # made up for the test
+def test_rows_of_a_frequent_text_are_spread(spark, tmp_path, text):
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in conf}
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, text).otherwise(F.concat(F.lit("text "), "id")).alias("text"))
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        rows = secrets.with_secrets(docs, str(tmp_path / "ledger")).where(F.col("text") == text)
+        sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(sizes) == 1334 and max(sizes) < 400
+
+
 def test_private_keys_are_found_whole():
     body = ["MIIEvExample+/" * 4, "AAAAExample==="]  # made up for the test, like the keys below
     begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
@@ -167,7 +184,6 @@ def test_quality_measures(spark):
 
 def test_binomial_tail(spark):
     from math import comb, exp
-    from pyspark.sql import functions as F
     cases = [(0, 100), (1, 100), (3, 500), (20, 2000), (99, 100)]
     rows = spark.createDataFrame(cases, "k bigint, n bigint").select("k", "n", quality_rules.log_tail(F.col("k"), F.col("n"), 0.02).alias("p"))
     for r in rows.collect():
