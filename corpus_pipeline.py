@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rigflow.llm import decontaminate, near_duplicates, piece_tokens, secrets, toxicity
 from rigflow.llm.tables import written
-from rigflow.session import work_dir
 from rigflow.sources.tables import read_table
 
 
@@ -32,7 +31,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, secrets in their texts replaced by their kind."""
-    return secrets.redact_secrets(docs, work_dir(spark, "secret_ledger"))
+    return secrets.redact_secrets(docs, secrets.shared_ledger(spark))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ current rules, adds them, and joins the findings to every document that has the
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rigflow.llm.tables import attach, written
-from rigflow.session import work_dir
+from rigflow.session import shared_dir
 from rigflow.sources.tables import path_exists, read_table
 
 # Kind, a text that occurs (in lower case) wherever the pattern can match, the pattern, and the
@@ -85,11 +86,16 @@ def address(text: F.Column) -> F.Column:
     return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
 
 
+def shared_ledger(spark: SparkSession) -> str:
+    """The ledger that all jobs with the same shared folder use."""
+    return f"{shared_dir(spark)}/rigflow/secret_ledger"
+
+
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame | None:
     """The ledger's rows (blob, spans) for the current rules; None before its first scan."""
     if not path_exists(spark, ledger):
         return None
-    return (spark.read.schema(T.StructType([T.StructField("blob", T.BinaryType()), T.StructField("spans", SPANS),
+    return (spark.read.option("recursiveFileLookup", "true").schema(T.StructType([T.StructField("blob", T.BinaryType()), T.StructField("spans", SPANS),
                                             T.StructField("rules", T.IntegerType())]))
             .parquet(ledger).where(F.col("rules") == VERSION).drop("rules").dropDuplicates(["blob"]))
 
@@ -102,7 +108,7 @@ def scan_new(docs: DataFrame, ledger: str, text: str = "text") -> int:
         blobs = blobs.join(known.select("blob"), "blob", "left_anti")
     once = blobs.groupBy("blob").agg(F.first("text").alias("text"))
     new = written(once.select("blob", secret_spans("text").alias("spans")), "secrets")
-    new.withColumn("rules", F.lit(VERSION)).write.mode("append").parquet(ledger)
+    new.withColumn("rules", F.lit(VERSION)).write.parquet(f"{ledger}/{uuid.uuid4().hex}")  # a folder of its own, as scans may run at once
     return new.count()
 
 
@@ -136,7 +142,7 @@ def redact_secrets(docs: DataFrame, ledger: str) -> DataFrame:
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document, counted by kind, with their places."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    found = with_secrets(docs, work_dir(spark, "secret_ledger"))
+    found = with_secrets(docs, shared_ledger(spark))
     base = F.filter("spans", lambda s: s.kind.isin(*BASE_KINDS))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
     count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("bigint").alias(f"n_{kind}")

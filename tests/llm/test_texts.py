@@ -152,6 +152,13 @@ def test_rows_of_a_frequent_text_are_spread(spark, tmp_path, text):
     assert sum(sizes) == 1334 and max(sizes) < 400
 
 
+def test_jobs_share_the_ledger(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    first = secrets.secret_report(spark, folder).collect()
+    assert secrets.scan_new(spark.read.parquet(f"{folder}/documents.parquet"), secrets.shared_ledger(spark)) == 0
+    assert sorted(map(str, secrets.secret_report(spark, folder).collect())) == sorted(map(str, first))
+
+
 def test_private_keys_are_found_whole():
     body = ["MIIEvExample+/" * 4, "AAAAExample==="]  # made up for the test, like the keys below
     begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
