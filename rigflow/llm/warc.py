@@ -133,14 +133,15 @@ def record_payload(header: dict[str, str], block: bytes) -> bytes:
 
 
 class WarcReader(DataSourceReader):
-    def __init__(self, path: str, schema: StructType):
+    def __init__(self, path: str, schema: StructType, measured: bool = False):
         self.path, self.columns = path, schema.names
+        self.measured = {"payload_bytes", "payload_digest"} if measured else set()
         self.wanted: dict[str, set] = {}
 
     def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
         for f in filters:
             column = f.attribute[0] if isinstance(f, (EqualTo, In)) and len(f.attribute) == 1 else None
-            if column in HEADERS:
+            if column in HEADERS and column not in self.measured:
                 values = {f.value} if isinstance(f, EqualTo) else set(f.value)
                 self.wanted[column] = self.wanted.get(column, values) & values
             else:
@@ -162,12 +163,17 @@ class WarcReader(DataSourceReader):
                 if any(_field(header, column) not in values for column, values in self.wanted.items()):
                     file.seek(length, io.SEEK_CUR)
                     continue
-                payload = None
-                if "payload" in self.columns and header["warc-type"] != "revisit":
-                    payload = record_payload(header, file.read(length))
+                known = {"payload": None}
+                if ("payload" in self.columns or self.measured) and header["warc-type"] != "revisit":
+                    block = file.read(length)
+                    if len(block) < length:
+                        raise ValueError(f"{partition.value} ends within a record")
+                    payload = known["payload"] = record_payload(header, block)
+                    if self.measured:
+                        known |= {"payload_bytes": len(payload), "payload_digest": payload_digest(payload)}
                 else:
                     file.seek(length, io.SEEK_CUR)
-                yield tuple(payload if c == "payload" else _field(header, c) for c in self.columns)
+                yield tuple(known[c] if c in known else _field(header, c) for c in self.columns)
 
 
 class Archives(WriterCommitMessage):
@@ -219,20 +225,23 @@ class WarcSource(DataSource):
         return COLUMNS
 
     def reader(self, schema: StructType) -> DataSourceReader:
-        return WarcReader(self.options["path"], schema)
+        return WarcReader(self.options["path"], schema, self.options.get("measured", "").lower() == "true")
 
     def writer(self, schema: StructType, overwrite: bool) -> DataSourceWriter:
         return WarcWriter(self.options["path"])
 
 
-def read_warc(spark: SparkSession, path: str, columns: str = COLUMNS) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, columns: str = COLUMNS, measured: bool = False) -> DataFrame:
     """Records of all archives under ``path``. Leave ``payload`` out of ``columns`` to skip payloads.
 
+    With ``measured``, length and digest are those of the stored payload, which is then read in any
+    case; only revisits, which have none, keep what their header says.
+
     Turns on Spark's filter pushdown for Python data sources, which it has off by default.
     """
     spark.dataSource.register(WarcSource)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    return spark.read.format("warc").schema(columns).load(path)
+    return spark.read.format("warc").schema(columns).option("measured", measured).load(path)
 
 
 def write_warc(pages: DataFrame, path: str, page_id: str = "page_id", url: str = "url", html: str = "html") -> None:
@@ -263,5 +272,5 @@ def archive_report(spark: SparkSession, data_dir: str) -> DataFrame:
     path = store_uri(work_dir(spark, "archives"))
     write_warc(read_table(spark, data_dir, "pages").select("page_id", "url", "html"), path)
     number = lambda c: F.expr(f"try_cast(substring({c}, 10) AS bigint)")
-    return read_warc(spark, path, COLUMNS.removesuffix(", payload binary")).select(
+    return read_warc(spark, path, COLUMNS.removesuffix(", payload binary"), measured=True).select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"))

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import corpus_pipeline
+import pytest
 from pyspark.sql import functions as F
 
 from rigflow.llm import main_text, reshard, toxicity, url_filter, warc
@@ -30,6 +31,19 @@ def test_archives_round_trip_and_push_filters(spark, tmp_path):
     assert revisits.count() == 2
 
 
+def test_stored_payloads_are_measured(spark, tmp_path):
+    path = warc.store_uri(str(tmp_path))
+    warc.write_warc(spark.createDataFrame([(1, "http://a", "four")], "page_id bigint, url string, html string"), path)
+    archive = next(tmp_path.glob("*.warc"))
+    archive.write_bytes(archive.read_bytes().replace(b"X-Payload-Length: 4", b"X-Payload-Length: 9"))  # made wrong for the test
+    columns = "payload_bytes bigint, payload_digest string"
+    assert warc.read_warc(spark, path, columns).first().payload_bytes == 9
+    assert warc.read_warc(spark, path, columns, measured=True).where("payload_bytes = 4").collect() == [(4, warc.payload_digest(b"four"))]
+    archive.write_bytes(archive.read_bytes()[:-10])
+    with pytest.raises(Exception, match="ends within a record"):
+        warc.read_warc(spark, path, columns, measured=True).collect()
+
+
 def test_archives_of_other_writers(spark, tmp_path):
     http = b"HTTP/1.1 200 OK\r\nX-Crawl-Content-Encoding: gzip\r\n\r\nplain body\r\n\r\nmore"
     packed = gzip.compress(b"packed body")
