@@ -30,6 +30,8 @@ def _byte_classes() -> np.ndarray:
 
 
 _BYTES = _byte_classes()
+SPACED = np.arange(1, 257, dtype=np.uint64)  # for text_words: words between white space, letters unchanged
+SPACED[[ord(c) for c in " \t\n\v\f\r"]] = 0
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -62,8 +64,8 @@ class Words(NamedTuple):
     sums: np.ndarray  # for :func:`slice_hashes`
 
 
-def _words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    value = _BYTES[data]
+def _words(data: np.ndarray, offsets: np.ndarray, values: np.ndarray) -> Words:
+    value = values[data]
     inside = value != 0
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
@@ -82,8 +84,11 @@ def slice_hashes(words: Words, starts: np.ndarray, size: int) -> np.ndarray:
     return mix((words.sums[starts + size] - words.sums[starts]) * _power_table(_INVERSE, len(words.sums))[starts])
 
 
-def text_words(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Words]:
-    """Words of all texts, in chunks of whole texts; a null text has no words."""
+def text_words(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES, values: np.ndarray = _BYTES) -> Iterator[Words]:
+    """Words of all texts, in chunks of whole texts; a null text has no words.
+
+    ``values`` has each byte's value within a word, 0 for bytes between words.
+    """
     if texts.null_count:
         texts = texts.fill_null("")
     wide = pa.types.is_large_string(texts.type)
@@ -94,7 +99,7 @@ def text_words(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Word
     while row < len(texts):
         end = int(np.searchsorted(offsets, offsets[row] + chunk_bytes, side="right")) - 1
         end = min(max(end, row + 1), len(texts))
-        yield _words(data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row])
+        yield _words(data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row], values)
         row = end
 
 
