@@ -20,11 +20,16 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TABLE)
 
 
-def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = table_path(data_dir, TABLE)
+def record_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table of records in ``data_dir``, one file or a folder of files, as a stream."""
+    path = table_path(data_dir, table)
     if is_folder(spark, path):
         return stream.file_records(spark, path)
-    return stream.file_records(spark, data_dir, f"{TABLE}.parquet")
+    return stream.file_records(spark, data_dir, f"{table}.parquet")
+
+
+def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return record_stream(spark, data_dir, TABLE)
 
 
 def decode_telemetry_records(spark: SparkSession, data_dir: str) -> DataFrame:
