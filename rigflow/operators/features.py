@@ -81,15 +81,13 @@ def random_split(df: DataFrame, id_col: str, test_fraction: float, seed: int,
     return df.withColumn(name, F.when(u < F.lit(test_fraction), "test").otherwise("train"))
 
 
-def exact_split(ids: DataFrame, id_col: str, test_fraction: float, seed: int,
-                name: str = "split", buckets: int = 1 << 16) -> DataFrame:
-    """Tag exactly ``ceil(test_fraction * n)`` distinct ids 'test', the rest 'train'.
+def exact_ranks(ids: DataFrame, id_col: str, seed: int, buckets: int = 1 << 16) -> DataFrame:
+    """Distinct ids with their ``rank`` (from 1) in the order of a seeded hash, and their number ``n``.
 
-    Ids are ranked by a seeded hash. A global sort would put every id through one
-    task, so ranking is done in two levels: ids are counted per hash bucket (a small
-    table of at most ``buckets`` rows), each bucket's offset is the running total of
-    the buckets before it, and ids are ranked only within their bucket. The result
-    is the same for any partitioning.
+    A global sort would put every id through one task, so ranking is done in two
+    levels: ids are counted per hash bucket (a small table of at most ``buckets``
+    rows), each bucket's offset is the running total of the buckets before it, and ids
+    are ranked only within their bucket. The result is the same for any partitioning.
     """
     u = uniform_from_id(id_col, seed)
     keyed = ids.select(id_col).distinct().select(
@@ -99,12 +97,21 @@ def exact_split(ids: DataFrame, id_col: str, test_fraction: float, seed: int,
     whole = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = counts.select(
         "_b", (F.sum("_cnt").over(running) - F.col("_cnt")).alias("_offset"),
-        F.sum("_cnt").over(whole).alias("_n"))
+        F.sum("_cnt").over(whole).alias("n"))
     # ``counts`` and ``offsets`` have at most ``buckets`` rows, so the unpartitioned
     # windows above and the broadcast below are bounded whatever the number of ids.
     within = F.row_number().over(Window.partitionBy("_b").orderBy("_u", id_col))
-    ranked = keyed.join(F.broadcast(offsets), "_b").select(
-        id_col, (F.col("_offset") + within).alias("_rank"), "_n")
-    n_test = F.ceil(F.col("_n") * F.lit(test_fraction))
-    return ranked.select(id_col, F.when(F.col("_rank") <= n_test, "test").otherwise("train").alias(name))
+    return keyed.join(F.broadcast(offsets), "_b").select(id_col, (F.col("_offset") + within).alias("rank"), "n")
+
+
+def exact_split(ids: DataFrame, id_col: str, test_fraction: float, seed: int,
+                name: str = "split", buckets: int = 1 << 16) -> DataFrame:
+    """Tag exactly ``ceil(test_fraction * n)`` distinct ids 'test', the rest 'train', by :func:`exact_ranks`."""
+    ranked = exact_ranks(ids, id_col, seed, buckets)
+    n_test = F.ceil(F.col("n") * F.lit(test_fraction))
+    return ranked.select(id_col, F.when(F.col("rank") <= n_test, "test").otherwise("train").alias(name))
+
 
+def exact_folds(ids: DataFrame, id_col: str, folds: int, seed: int, name: str = "fold") -> DataFrame:
+    """Deal distinct ids to folds 1 to ``folds``, whose sizes differ by one at most, by :func:`exact_ranks`."""
+    return exact_ranks(ids, id_col, seed).select(id_col, (F.col("rank") % folds + 1).cast("int").alias(name))

@@ -7,7 +7,9 @@ were scored. The per-class figures are then sums over that small table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -57,3 +59,25 @@ def class_report(df: DataFrame, label: str, prediction: str) -> DataFrame:
         F.coalesce(F.try_divide(F.sum(F.col("f1") * F.col("support")), total), zero).alias("f1"),
         total.cast("long").alias("support"))
     return per.unionByName(macro).unionByName(weighted)
+
+
+def auc(df: DataFrame, probability: str, label: str, groups: Sequence[str], buckets: int = 1 << 12) -> DataFrame:
+    """Exact area under the ROC curve per group: the share of pairs of a row with label 1 and
+    one with label 0 in which the former has the higher probability; ties count half.
+
+    No pairs are formed and no group is sorted in one task: rows are counted per distinct
+    probability, and the negatives below one are those of lower buckets of probability,
+    totalled over a small table, and the lower ones in its own bucket. Columns: ``groups``,
+    ``auc`` (null if either label is missing).
+    """
+    groups = list(groups)
+    values = df.groupBy(*groups, F.col(probability).alias("p")).agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+    values = values.withColumn("b", F.floor(F.col("p") * buckets).cast("int"))
+    before = lambda w: F.coalesce(F.sum("neg").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    lower = values.groupBy(*groups, "b").agg(F.sum("neg").alias("neg")).select(
+        *groups, "b", before(Window.partitionBy(*groups).orderBy("b")).alias("lower"))
+    ranked = values.withColumn("below", before(Window.partitionBy(*groups, "b").orderBy("p"))).join(lower, [*groups, "b"])
+    wins = F.col("pos") * (F.col("lower") + F.col("below") + F.col("neg") / 2)
+    return ranked.groupBy(*groups).agg(
+        F.try_divide(F.sum(wins), (F.sum("pos") * F.sum("neg")).cast("double")).alias("auc"))

@@ -59,11 +59,7 @@ def revenue_by_period(df: DataFrame, country: str = UK,
     one aggregation (one shuffle) produces all three granularities.
     """
     value = to_number(F.col("Quantity")) * to_number(F.col("UnitPrice"))
-    # The calendar date is taken from the text itself (once the whole stamp parses),
-    # so the session time zone cannot move a line to another day.
-    stamp = F.try_to_timestamp(F.concat(F.col("InvoiceDate"), F.lit(" +0000")), F.lit(time_format + " Z"))
-    day = F.when(stamp.isNotNull(), F.to_date(F.substring("InvoiceDate", 1, 10), "yyyy-MM-dd"))
-    lines = df.where(F.col("Country") == country).select(value.alias("value"), day.alias("day"))
+    lines = df.where(F.col("Country") == country).select(value.alias("value"), invoice_day(df, time_format).alias("day"))
     lines = lines.where(F.col("value").isNotNull() & F.col("day").isNotNull())
     periods = F.array(
         F.struct(F.lit("week").alias("period"), F.date_trunc("week", "day").cast("date").alias("start")),
@@ -107,6 +103,40 @@ def welch_uk_vs_abroad(df: DataFrame, country: str = UK) -> DataFrame:
                     t.alias("t"), dof.alias("dof"))
 
 
+def invoice_day(df: DataFrame, time_format: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """The calendar date of InvoiceDate, null if it doesn't read as a whole time stamp.
+
+    The date is taken from the text itself, so the session time zone cannot move a line
+    to another day.
+    """
+    stamp = F.try_to_timestamp(F.concat(F.col("InvoiceDate"), F.lit(" +0000")), F.lit(time_format + " Z"))
+    return F.when(stamp.isNotNull(), F.to_date(F.substring("InvoiceDate", 1, 10), "yyyy-MM-dd"))
+
+
+CUSTOMER_FEATURES = ("recency_days", "frequency", "monetary")
+
+
+def customer_features(df: DataFrame) -> DataFrame:
+    """One row per customer with a purchase: how recently, how often and for how much.
+
+    ``recency_days`` runs from the last purchase to the latest day of all lines,
+    ``frequency`` counts purchase invoices, and ``monetary`` sums all lines, so that
+    returns count against purchases. Lines without a customer, a readable number or date
+    are left out. Lines are summed per invoice first, which spreads a customer with many.
+    """
+    lines = df.select("CustomerID", "InvoiceNo", invoice_day(df).alias("day"),
+                      (to_number(F.col("Quantity")) * to_number(F.col("UnitPrice"))).alias("value"))
+    lines = lines.where((strip_ws("CustomerID") != "") & F.col("day").isNotNull() & F.col("value").isNotNull())
+    invoices = lines.groupBy("CustomerID", "InvoiceNo").agg(F.max("day").alias("day"), F.sum("value").alias("value"))
+    bought = ~is_cancelled(F.col("InvoiceNo"))
+    customers = invoices.groupBy("CustomerID").agg(
+        F.max(F.when(bought, F.col("day"))).alias("last"), F.count_if(bought).alias("frequency"),
+        F.round(F.sum("value"), 2).alias("monetary")).where("frequency > 0")
+    latest = F.lit(lines.agg(F.max("day")).first()[0]).cast("date")
+    return customers.select(
+        "CustomerID", F.datediff(latest, "last").cast("long").alias("recency_days"), "frequency", "monetary")
+
+
 PRODUCT_FEATURES = ("total_quantity", "mean_unit_price", "line_count")
 
 

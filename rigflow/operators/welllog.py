@@ -29,19 +29,19 @@ STATUS_MALFORMED = "malformed"
 WIDE_CURVES = ("TIME", "DEPTH", "HOOKLOAD", "SPP", "ROP", "TORQUE", "RPM", "WOB", "FLOW_IN")
 
 
-def logs(docs: DataFrame) -> DataFrame:
+def logs(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per log element of each well-formed document.
 
     Columns: ``path, log_no, uid, well, header`` (the mnemonicList text as given,
     null when absent) and ``data`` (the data elements' text, in order; never null).
-    Any extra document columns named in ``docs`` (``modified_at``...) are dropped.
+    Columns of the documents named in ``keep`` (``modified_at``...) follow ``path``.
 
     A malformed document has an empty ``logs`` array and so gives no rows. The
     outer explode and the filter on its output keep the optimizer from inferring a
     filter on the parse result, which it would push below the projection and so
     parse every document twice.
     """
-    return _exploded(docs, F.col("_log").isNotNull())
+    return _exploded(docs, F.col("_log").isNotNull(), keep)
 
 
 def logs_and_malformed(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -115,9 +115,9 @@ def with_lines(df: DataFrame) -> DataFrame:
     return df.withColumn("lines", F.filter(trimmed, lambda x: x != ""))
 
 
-def ok_logs(docs: DataFrame) -> DataFrame:
+def ok_logs(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Logs with status ok, with header columns and clean ``lines``."""
-    return with_lines(with_status(with_header(logs(docs)))).where(F.col("status") == STATUS_OK)
+    return with_lines(with_status(with_header(logs(docs, keep)))).where(F.col("status") == STATUS_OK)
 
 
 def data_elements(log_rows: DataFrame) -> DataFrame:
@@ -164,16 +164,16 @@ def curve_index(raw_names: Column, curve: str) -> Column:
     return F.array_position(lowered, F.lit(curve.lower())).cast("int") - 1
 
 
-def wide(ok: DataFrame, curves: Sequence[str] = WIDE_CURVES, time_curve: str = "TIME") -> DataFrame:
+def wide(ok: DataFrame, curves: Sequence[str] = WIDE_CURVES, time_curve: str = "TIME", keep: Sequence[str] = ()) -> DataFrame:
     """Typed wide table: one row per clean line of an ok log, one column per curve.
 
-    Columns ``path, log_no, well, row_no`` and the curves. The time curve is read as
+    Columns ``path, log_no, well, row_no``, those named in ``keep`` and the curves. The time curve is read as
     an ISO-8601 instant and the others as numbers; a missing curve, a short line, an
     empty cell or a non-number gives null.
     """
     idx = [curve_index(F.col("raw_names"), c).alias(f"_i{n}") for n, c in enumerate(curves)]
-    per_log = ok.select("path", "log_no", "well", "lines", *idx)
-    ex = per_log.select("path", "log_no", "well", *[f"_i{n}" for n in range(len(curves))],
+    per_log = ok.select("path", "log_no", "well", *keep, "lines", *idx)
+    ex = per_log.select("path", "log_no", "well", *keep, *[f"_i{n}" for n in range(len(curves))],
                         F.posexplode("lines").alias("_pos", "_line"))
     ex = ex.select("*", split_commas("_line").alias("_cells"))
     cols = []
@@ -181,7 +181,7 @@ def wide(ok: DataFrame, curves: Sequence[str] = WIDE_CURVES, time_curve: str = "
         cell = F.get(F.col("_cells"), F.col(f"_i{n}"))
         typed = to_instant(cell) if c.upper() == time_curve.upper() else to_number(cell)
         cols.append(typed.alias(c))
-    return ex.select("path", "log_no", "well", (F.col("_pos") + 1).cast("long").alias("row_no"), *cols)
+    return ex.select("path", "log_no", "well", (F.col("_pos") + 1).cast("long").alias("row_no"), *keep, *cols)
 
 
 def log_times(ok: DataFrame, time_curve: str = "TIME") -> DataFrame:

@@ -11,9 +11,11 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rigflow.operators import profile, retail
-from rigflow.sources.retail_csv import RETAIL_COLUMNS, read_retail_csv, read_retail_csv_typed
+from rigflow.operators import baskets, cluster, features, profile, retail
+from rigflow.session import work_dir
+from rigflow.sources.retail_csv import RETAIL_COLUMNS, read_retail_csv, read_retail_csv_typed, stage_exports
 from rigflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -123,6 +125,47 @@ def scan_csv_typed(spark: SparkSession, csv_path: str) -> DataFrame:
     return read_retail_csv_typed(spark, csv_path)
 
 
+def load_exports(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Monthly CSV exports with differing columns as one table, which is written and returned.
+
+    ``month`` is that of the invoice date, or ``unknown``. Files that lack a column are
+    refused, listed in a table beside it, and named in the log.
+    """
+    out = work_dir(spark, "retail_exports")
+    lines = stage_exports(spark, csv_path, out)
+    month = F.coalesce(F.date_format(retail.invoice_day(lines), "yyyy-MM"), F.lit("unknown"))
+    lines.select(month.alias("month"), *RETAIL_COLUMNS).write.mode("error").parquet(f"{out}/orders")
+    refused = spark.read.parquet(f"{out}/refused")
+    log.info("%d files refused; see %s/refused", refused.count(), out)
+    return spark.read.parquet(f"{out}/orders")
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products on at least 1% of all invoices, with support, confidence and lift."""
+    out = work_dir(spark, "baskets")
+    baskets.baskets(_orders(spark, data_dir)).write.mode("error").parquet(out)
+    return baskets.bought_together(spark.read.parquet(out))
+
+
+def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers in segments of similar recency, frequency and value.
+
+    The number of segments, 2 to 9, is the one with the greatest silhouette; the silhouettes
+    of all are written as a table. Customers that can't be told apart are one segment.
+    """
+    out = work_dir(spark, "customer_segments")
+    names = list(retail.CUSTOMER_FEATURES)
+    features.standardize(retail.customer_features(_orders(spark, data_dir)), names).write.mode("error").parquet(f"{out}/features")
+    customers, scaled = spark.read.parquet(f"{out}/features"), [f"{c}_std" for c in names]
+    fit, scores = cluster.best_fit(customers, scaled, range(2, 10))
+    spark.createDataFrame(scores, "k int, silhouette double").coalesce(1).write.mode("error").parquet(f"{out}/silhouettes")
+    if fit is None:
+        return customers.select("CustomerID", *names, F.lit(0).alias("segment"))
+    assigned = cluster.assign(customers, fit)
+    used = F.array(*[F.lit(r.cluster) for r in assigned.select("cluster").distinct().orderBy("cluster").collect()])
+    return assigned.select("CustomerID", *names, (F.array_position(used, F.col("cluster")) - 1).cast("int").alias("segment"))
+
+
 # Reference SQL (DuckDB dialect) over a view ``retail_orders``, stating what the
 # jobs above return. Tests compare each job with its statement.
 
@@ -203,3 +246,29 @@ SELECT n_uk, n_abroad, mean_uk, mean_abroad, sd_uk, sd_abroad,
          / ((sd_abroad^2 / n_abroad)^2 / (n_abroad - 1) + (sd_uk^2 / n_uk)^2 / (n_uk - 1)) AS dof
 FROM g
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = r"""
+WITH b AS (
+  SELECT DISTINCT InvoiceNo, StockCode FROM retail_orders
+  WHERE NOT regexp_matches(InvoiceNo, '^\s*[Cc]') AND regexp_matches(StockCode, '^[0-9]')),
+n AS (SELECT count(DISTINCT InvoiceNo) AS n FROM b),
+p AS (SELECT StockCode, count(*) AS c FROM b GROUP BY StockCode),
+t AS (SELECT x.StockCode AS product_a, y.StockCode AS product_b, count(*) AS baskets
+      FROM b x JOIN b y ON x.InvoiceNo = y.InvoiceNo AND x.StockCode < y.StockCode GROUP BY ALL)
+SELECT product_a, product_b, baskets, baskets / n AS support, baskets / a.c AS confidence_ab, baskets / z.c AS confidence_ba,
+       baskets / n / (a.c / n * (z.c / n)) AS lift
+FROM t JOIN p a ON a.StockCode = product_a JOIN p z ON z.StockCode = product_b, n
+WHERE 100 * baskets >= n
+"""
+
+CUSTOMER_FEATURES_SQL = f"""
+WITH l AS (
+  SELECT CustomerID, InvoiceNo, CAST(try_strptime(InvoiceDate, '%Y-%m-%d %H:%M:%S') AS DATE) AS day,
+         CAST(trim(Quantity) AS DOUBLE) * CAST(trim(UnitPrice) AS DOUBLE) AS value
+  FROM retail_orders
+  WHERE trim(CustomerID) != '' AND regexp_matches(Quantity, {NUMBER_TEXT}) AND regexp_matches(UnitPrice, {NUMBER_TEXT})
+    AND try_strptime(InvoiceDate, '%Y-%m-%d %H:%M:%S') IS NOT NULL)
+SELECT CustomerID, date_diff('day', max(day) FILTER (WHERE NOT regexp_matches(InvoiceNo, '^\\s*[Cc]')), (SELECT max(day) FROM l)) AS recency_days,
+       count(DISTINCT InvoiceNo) FILTER (WHERE NOT regexp_matches(InvoiceNo, '^\\s*[Cc]')) AS frequency, round(sum(value), 2) AS monetary
+FROM l GROUP BY CustomerID HAVING frequency > 0
+"""

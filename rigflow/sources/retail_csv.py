@@ -30,13 +30,18 @@ _CSV_OPTIONS = {
 }
 
 
-def write_retail_csv(df: DataFrame, path: str) -> None:
-    """Write the order lines as gzip CSV files with a header under ``path``."""
-    (df.select(*RETAIL_COLUMNS).write.mode("error").options(**_CSV_OPTIONS)
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write text columns as gzip CSV files with a header under ``path``."""
+    (df.write.mode("error").options(**_CSV_OPTIONS)
        .option("compression", "gzip").option("nullValue", "").option("emptyValue", '""')
        .csv(path))
 
 
+def write_retail_csv(df: DataFrame, path: str) -> None:
+    """Write the order lines as gzip CSV files with a header under ``path``."""
+    write_csv(df.select(*RETAIL_COLUMNS), path)
+
+
 def read_retail_csv(spark: SparkSession, path: str) -> DataFrame:
     """Every column as text, exactly as written; an empty unquoted field reads as null.
 
@@ -53,6 +58,40 @@ def read_retail_csv(spark: SparkSession, path: str) -> DataFrame:
             .option("enforceSchema", "false").csv(path).select(*RETAIL_COLUMNS))
 
 
+def stage_exports(spark: SparkSession, path: str, out: str, width: int = 100) -> DataFrame:
+    """Order lines of CSV files that each have their own columns, in their own order.
+
+    Each file's first record names its columns. A file that lacks one of the eight, or has
+    no record at all, gives no rows and is listed in the table ``refused`` under ``out``
+    (``path``, ``missing``: the names). Columns beyond the first ``width`` aren't seen. All
+    text is kept as it is, but empty fields are null.
+
+    Files are parsed once, without a header, and written with the order of their records;
+    the first record is then found in that table, and its names place the other cells. A
+    file is read by one task, as a record may hold line breaks.
+    """
+    schema = ", ".join(f"_c{i} string" for i in range(width))
+    cells = (spark.read.options(**_CSV_OPTIONS | {"header": "false"}).option("multiLine", "true").schema(schema).csv(path)
+             .select(F.col("_metadata.file_path").alias("path"), F.monotonically_increasing_id().alias("record"),
+                     F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("cells")))
+    filled = F.array_max(F.transform("cells", lambda c, i: F.when(c.isNotNull(), i + 1).otherwise(0)))
+    cells.withColumn("cells", F.slice("cells", F.lit(1), filled)).write.mode("error").parquet(f"{out}/records")
+    records = spark.read.parquet(f"{out}/records")
+
+    files = spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("path"))  # reads no content
+    first = records.groupBy("path").agg(F.min("record").alias("record"))
+    headers = records.join(first, ["path", "record"]).select("path", F.col("record").alias("first"), F.col("cells").alias("names"))
+    needed = F.array(*[F.lit(c) for c in RETAIL_COLUMNS])
+    missing = F.array_except(needed, F.coalesce("names", F.array().cast("array<string>")))
+    judged = files.join(headers, "path", "left").withColumn("missing", missing)
+    judged.where(F.size("missing") > 0).select("path", "missing").write.mode("error").parquet(f"{out}/refused")
+
+    good = headers.withColumn("missing", missing).where(F.size("missing") == 0)
+    placed = good.select("path", "first", *[F.array_position("names", c).cast("int").alias(f"at_{c}") for c in RETAIL_COLUMNS])
+    rows = records.join(placed, "path").where(F.col("record") != F.col("first"))
+    return rows.select(*[F.nullif(F.get("cells", F.col(f"at_{c}") - 1), F.lit("")).alias(c) for c in RETAIL_COLUMNS])
+
+
 def _clean(c):
     t = strip_ws(c)
     return F.when((t == "") | (t == "NA"), None).otherwise(t)
