@@ -1,8 +1,11 @@
 """Main text of web pages as the best-scoring run of words and tags.
 
 Words raise the score of a run, tags lower it; a linear scan finds the run with the highest
-sum. The weights of words and of each tag are learned from pages that mark their own
+sum. The weights of words and of each kind of tag are learned from pages that mark their own
 article: wherever the best run differs from the marked one, the weights move towards it.
+Tags inside the article or main element with most of the words cost next to nothing, so that
+long lists, tables and code don't break an article apart. As many pages have no such element,
+the weights are also learned with these marks taken off.
 """
 
 from __future__ import annotations
@@ -24,13 +27,17 @@ LABELLED_PAGES = 400  # marked pages from which the weights are learned
 TURNS = 20
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|title)\b.*?(?:</\1\s*>|\Z)"""
-                    r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.IGNORECASE | re.DOTALL)
+                    r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""", re.IGNORECASE | re.DOTALL)
 # Elements that are beside the main text, and words in a class, id or role that say so.
 _BESIDE = {"nav", "footer", "aside", "button", "select", "dialog", "menu", "head"}
 _ASIDE = {"form", *_BESIDE}
-_ASIDE_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert"""
-                          r"""|comments?|replies|respond|disqus\w*|sidebar|menu|nav\w*|breadcrumbs?|footer|share|sharing|social|related|recommended"""
-                          r"""|newsletter|subscribe|subscription|signup|popup|modal|complementary|contentinfo)(?![a-z])""", re.IGNORECASE)
+# Whole names only: "related" and "site-footer", but not "related-work" or "footer-notes-of-the-editor".
+_PLACES = r"(?:list|area|section|wrap(?:per)?|container|inner|box|block|bar|unit|slot|left|right|top|bottom|primary|secondary|main|links?|form|[0-9]+)"
+_ASIDE_NAMES = re.compile(
+    r"""\b(?:class|id|role)\s*+=\s*+(?:"[^">]*?(?<=["\s])|'[^'>]*?(?<=['\s])|(?=[^"'\s]))"""
+    r"""(?:(?:[\w-]{0,40}[-_])?(?:ads?|advert\w*|banner|cookies?|comments?|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer)(?:[-_]+""" + _PLACES + r""")*"""
+    r"""|sponsor\w*|promo\w*|consent|notice|alert|replies|respond|disqus\w*|share|sharing|social|related|recommended|newsletter|subscribe"""
+    r"""|subscription|signup|popup|modal|complementary|contentinfo)(?=["'\s>]|$)""", re.IGNORECASE)
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
            "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -46,6 +53,12 @@ _ENDS_P = {"address", "article", "aside", "blockquote", "center", "dd", "details
            "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "li", "main", "menu", "nav", "ol", "p", "pre", "search",
            "section", "summary", "table", "ul"}
 
+# Kinds of tags with a weight of their own, and where learning starts. Others are boxes.
+_KINDS = {"-": "beside", "a": "link", **dict.fromkeys(_INLINE - {"a"}, "inline"),
+          **dict.fromkeys(("ul", "ol", "li", "dl", "dt", "dd"), "list"), **dict.fromkeys((*_TABLE, "colgroup", "col"), "table"),
+          **dict.fromkeys(("p", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "blockquote", "figure", "figcaption", "hr"), "text")}
+_START = {"word": 1.0, "inside": 0.0, "inline": -0.1, "list": -0.3, "table": -0.3, "text": -1.0, "link": -2.0, "box": -3.0, "beside": -3.0}
+
 Token = tuple[str, str]  # a tag like "<p" or "</p" and "", or "" and the text between tags
 
 
@@ -57,6 +70,9 @@ def page_tokens(html: str) -> list[Token]:
         if match.start() > done:
             tokens.append(("", html[done:match.start()]))
         done = match.end()
+        if match[3] and not match[0].endswith(">"):  # never ends, so it isn't a tag
+            tokens.append(("", re.sub("<[^<>]*+>", " ", match[0])))
+            continue
         name = (match[3] or "").lower()
         if not name:
             continue
@@ -161,17 +177,41 @@ def _without(tokens: list[Token], beside: set[int]) -> list[Token]:
     return out
 
 
-def _score(token: Token, weights: dict[str, float]) -> float:
-    return weights.get(token[0], weights["<"]) if token[0] else weights["word"] * len(token[1].split())
+def main_element(tokens: list[Token], words: list[int]) -> tuple[int, int]:
+    """Start and end of the article or main element with most words; of one within another, the inner
+    one if it has more than half of them. (0, 0) without such elements."""
+    total, opened, found = [0, *accumulate(words)], [], []
+    for at, (tag, _) in enumerate(tokens):
+        if tag in ("<article", "<main"):
+            opened.append(at)
+        elif tag in ("</article", "</main") and any(tokens[start][0][1:] == tag[2:] for start in opened):
+            while tokens[opened[-1]][0][1:] != tag[2:]:
+                found.append((opened.pop(), at))
+            found.append((opened.pop(), at))
+    found += [(start, len(tokens)) for start in reversed(opened)]
+    size = lambda run: total[run[1]] - total[run[0]]
+    best = (0, 0)
+    for run in sorted(found, key=lambda run: (run[0], -run[1])):
+        if 2 * size(run) > size(best) if run[1] <= best[1] else size(run) > size(best):
+            best = run
+    return best
+
+
+def token_kinds(tokens: list[Token]) -> list[tuple[str, int]]:
+    """What each token counts as, and how often: "word" for each word of a text, or the kind of a tag."""
+    words = [0 if tag else len(text.split()) for tag, text in tokens]
+    start, end = main_element(tokens, words)
+    return [("word", n) if not tag else ("inside" if start < at < end else _KINDS.get(tag.lstrip("</"), "box"), 1)
+            for at, ((tag, _), n) in enumerate(zip(tokens, words, strict=True))]
 
 
 def best_run(tokens: list[Token], weights: dict[str, float]) -> tuple[int, int]:
     """Start and end of the run with the highest sum; the first of equals, (0, 0) if none is above 0."""
     best, run, total, start = 0.0, (0, 0), 0.0, 0
-    for at, token in enumerate(tokens):
+    for at, (kind, n) in enumerate(token_kinds(tokens)):
         if total <= 0:
             total, start = 0.0, at
-        total += _score(token, weights)
+        total += weights[kind] * n
         if total > best:
             best, run = total, (start, at + 1)
     return run
@@ -194,34 +234,35 @@ def run_text(tokens: list[Token]) -> str:
 def learn_weights(pages: list[str], turns: int = TURNS) -> dict[str, float]:
     """Weights under which the best run of a page is its article element, as far as ``pages`` allow.
 
-    Averaged over all steps. Without pages, a word weighs 1 and a tag -3.
+    Averaged over all steps. Each page is learned from twice, with and without the tags that
+    mark the article. Without pages the weights are those that learning starts from.
     """
-    weights = Counter({"word": 1.0, "<": -3.0})
+    weights = dict(_START)
     examples = []
     for tokens in map(page_tokens, pages):
         tags = [tag for tag, _ in tokens]
         if "<article" in tags and "</article" in tags:
-            inside = [i for i in range(tags.index("<article") + 1, tags.index("</article")) if not tokens[i][0] and tokens[i][1].strip()]
-            if inside:
-                examples.append((tokens, (inside[0], inside[-1] + 1)))
-        for tag in tags:
-            if tag:
-                weights.setdefault(tag, -3.0)
+            inside = range(tags.index("<article") + 1, tags.index("</article"))
+            plain = [token for token in tokens if token[0].lstrip("</") not in ("article", "main")]
+            marks = sum(tag.lstrip("</") in ("article", "main") for tag in tags[:inside.start])
+            for own, shift in ((tokens, 0), (plain, marks)):
+                texts = [i - shift for i in inside if not tokens[i][0] and tokens[i][1].strip()]
+                if texts and (not shift or own[texts[-1]] == tokens[texts[-1] + shift]):
+                    examples.append((own, token_kinds(own), (texts[0], texts[-1] + 1)))
     total, steps = Counter(), 0
     for _ in range(turns):
         wrong = 0
-        for tokens, marked in examples:
+        for tokens, kinds, marked in examples:
             found = best_run(tokens, weights)
             if run_text(tokens[slice(*found)]) != run_text(tokens[slice(*marked)]):
                 wrong += 1
-                size = sum(len(text.split()) for _, text in tokens) or 1
+                size = sum(n for kind, n in kinds if kind == "word") or 1
                 for run, sign in ((marked, 1), (found, -1)):
-                    for tag, text in tokens[slice(*run)]:
-                        weights[tag or "word"] += sign * (1.0 if tag else len(text.split()) / size)
+                    for kind, n in kinds[slice(*run)]:
+                        weights[kind] += sign * n / (size if kind == "word" else len(kinds))
                 weights["word"] = max(weights["word"], 0.1)
-                for tag in weights:
-                    if tag != "word":
-                        weights[tag] = min(weights[tag], -0.01)
+                for kind in weights.keys() - {"word"}:
+                    weights[kind] = min(weights[kind], 0.0 if kind == "inside" else -0.01)
             total.update(weights)
             steps += 1
         if not wrong:
@@ -245,9 +286,15 @@ def main_text(html, weights: dict[str, float]):
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", labelled: int = LABELLED_PAGES) -> DataFrame:
-    """``pages`` with the column ``text``. The weights come from ``labelled`` pages that have an article element."""
-    marked = pages.where(F.contains(F.col(html), F.lit("<article"))).select(html).orderBy(F.xxhash64(html)).limit(labelled)
-    return pages.withColumn("text", main_text(F.col(html), learn_weights([row[0] for row in marked.collect()])))
+    """``pages`` with the column ``text``, replacing one of that name; it is empty for null and empty pages.
+
+    The weights come from ``labelled`` different pages that have an article element. They are
+    chosen by their hashes, so only these pages reach the driver.
+    """
+    marked = pages.where(F.contains(F.col(html), F.lit("<article"))).select(F.col(html).alias("page"), F.xxhash64(html).alias("hash"))
+    chosen = [row.hash for row in marked.select("hash").distinct().orderBy("hash").limit(labelled).collect()]
+    found = marked.where(F.col("hash").isin(chosen)).groupBy("hash").agg(F.min("page").alias("page")).orderBy("hash") if chosen else None
+    return pages.withColumn("text", main_text(F.col(html), learn_weights([row.page for row in found.collect()] if chosen else [])))
 
 
 def main_text_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -107,6 +108,48 @@ def test_main_text_after_elements_without_end_tags():
         assert main_text.run_text(tokens) == "one two three four\n\nfive six seven eight" + left, aside
 
 
+def extracted(page: str, pages: list[str]) -> str:
+    tokens = main_text.page_tokens(page)
+    return main_text.run_text(tokens[slice(*main_text.best_run(tokens, main_text.learn_weights(pages)))])
+
+
+def test_main_text_with_lists_tables_and_code_inside():
+    """Also in pages without an article element, and learned from pages that have no such tags."""
+    prose = lambda n: "<p>" + "some words of prose " * n + "</p>"
+    middle = {"list": "<ul>" + "<li>one thing</li>" * 30 + "</ul>", "table": "<table>" + "<tr><td>1</td><td>two</td><td>3.5</td></tr>" * 30 + "</table>",
+              "code": "<pre><code>" + "<span>x</span> = <span>1</span>\n" * 40 + "</code></pre>",
+              "links": "<p>" + "see <a href='/x'>this</a> and " * 20 + "</p>", "section": f"<section class='related-work menu-planning'>{prose(3)}</section>"}
+    menu = "<nav>" + "<a href=/>Home</a>" * 9 + "</nav><ul>" + "<li><a href='/a'>News</a></li>" * 9 + "</ul>"
+    page = lambda body: f"<html><head><title>t</title></head><body>{menu}{body}<div class='ad'>buy this now</div><footer>the end</footer></body></html>"
+    labelled = [page(f"<article><h1>A head line</h1>{prose(n)}{prose(2 * n)}</article>") for n in range(3, 12)]
+    for name, part in middle.items():
+        body = prose(15) + part + prose(15)
+        want = main_text.run_text(main_text.page_tokens(body))
+        for known in (labelled, []):
+            assert extracted(page(f"<article>{body}</article>"), known) == want, name
+            assert extracted(page(f"<div class=content>{body}</div>"), known) == want, name
+
+
+def test_best_run_equals_trying_all_runs():
+    rng = random.Random(11)
+    for _ in range(200):
+        html = "".join(rng.choice(["<p>", "</p>", "<li>", "<div>", "</div>", "<article>", "</article>", "<main>", "word ", "two words ", "<b>", "<a>"])
+                       for _ in range(rng.randint(0, 25)))
+        tokens, weights = main_text.page_tokens(html), main_text.learn_weights([])
+        scores = [weights[kind] * n for kind, n in main_text.token_kinds(tokens)]
+        a, b = main_text.best_run(tokens, weights)
+        assert sum(scores[a:b]) == pytest.approx(max([0.0, *(sum(scores[i:j]) for i in range(len(scores)) for j in range(i, len(scores) + 1))]))
+
+
+def test_malformed_pages_take_linear_time():
+    began = time.perf_counter()
+    for part in ("<a ", "<a =\"", "<a ='<b \"", "<!-- ", "<script>", "</p", "<!x ", "<p class=\"", "< ", "<a href='x' "):
+        main_text.page_tokens(part * (1_000_000 // len(part)))
+    assert time.perf_counter() - began < 15
+    assert extracted("one two three <a href='x' four", []) == "one two three <a href='x' four"
+    assert extracted("<p class=it's title=\"a > b\">one two three four</p>", []) == "one two three four"
+
+
 def test_fewest_bytes_move():
     rng = random.Random(2)
     for _ in range(50):
