@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -17,12 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rigflow.llm.tables import attach, written
-from rigflow.session import shared_dir
+from rigflow.session import work_dir
 from rigflow.sources.tables import path_exists, read_table
 
 # Kind, a text that occurs (in lower case) wherever the pattern can match, the pattern, and the
-# group with its least length that a match needs to count. Change VERSION with the rules.
-VERSION = 2
+# group with its least length that a match needs to count.
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _KEY_EDGE = r"-----{} (?:[A-Z]+ )?PRIVATE KEY-----"
 # A key goes up to its END line, whatever is between. Without one, it is the headers of an encrypted
@@ -37,8 +37,16 @@ RULES = [
     ("private_key", ("private key-----",), re.compile(_PRIVATE_KEY), 0, 32),
     ("github", ("ghp_", "gho_", "ghu_", "ghs_", "ghr_"), re.compile(r"gh[opusr]_[A-Za-z0-9]+"), 0, 40),
     ("slack", ("xox",), re.compile(r"xox[abeoprs]-[A-Za-z0-9-]+"), 0, 20),
-    ("web_token", ("eyj",), re.compile(r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"), 0, 40),
+    ("web_token", ("eyj",), re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]++\.eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]+"), 0, 40),
 ]
+
+
+def rules_version(rules: list[tuple]) -> int:
+    """A number that changes with the rules, so that a ledger never passes off findings of other ones as current."""
+    return zlib.crc32(repr([(kind, hints, pattern.pattern, pattern.flags, group, least) for kind, hints, pattern, group, least in rules]).encode()) >> 1
+
+
+VERSION = rules_version(RULES)
 BASE_KINDS = ("assign", "access", "hex")
 
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()),
@@ -86,9 +94,9 @@ def address(text: F.Column) -> F.Column:
     return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
 
 
-def shared_ledger(spark: SparkSession) -> str:
-    """The ledger that all jobs with the same shared folder use."""
-    return f"{shared_dir(spark)}/rigflow/secret_ledger"
+def new_ledger(spark: SparkSession) -> str:
+    """Folder of a new ledger. Give the same folder to later scans, and they read only new contents."""
+    return work_dir(spark, "secret_ledger")
 
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame | None:
@@ -108,8 +116,10 @@ def scan_new(docs: DataFrame, ledger: str, text: str = "text") -> int:
         blobs = blobs.join(known.select("blob"), "blob", "left_anti")
     once = blobs.groupBy("blob").agg(F.first("text").alias("text"))
     new = written(once.select("blob", secret_spans("text").alias("spans")), "secrets")
-    new.withColumn("rules", F.lit(VERSION)).write.parquet(f"{ledger}/{uuid.uuid4().hex}")  # a folder of its own, as scans may run at once
-    return new.count()
+    n = new.count()
+    if n or known is None:
+        new.withColumn("rules", F.lit(VERSION)).write.parquet(f"{ledger}/{uuid.uuid4().hex}")  # a folder of its own, as scans may run at once
+    return n
 
 
 def _rows_with_secrets(docs: DataFrame, ledger: str, text: str) -> DataFrame:
@@ -139,10 +149,10 @@ def redact_secrets(docs: DataFrame, ledger: str) -> DataFrame:
     return found.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
-def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets of every document, counted by kind, with their places."""
+def secret_report(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Secrets of every document, counted by kind, with their places. Without a ``ledger`` every text is scanned."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    found = with_secrets(docs, shared_ledger(spark))
+    found = with_secrets(docs, ledger or new_ledger(spark))
     base = F.filter("spans", lambda s: s.kind.isin(*BASE_KINDS))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
     count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("bigint").alias(f"n_{kind}")

@@ -152,11 +152,30 @@ def test_rows_of_a_frequent_text_are_spread(spark, tmp_path, text):
     assert sum(sizes) == 1334 and max(sizes) < 400
 
 
-def test_jobs_share_the_ledger(spark, data_root):
-    folder = os.path.join(data_root, "odd")
-    first = secrets.secret_report(spark, folder).collect()
-    assert secrets.scan_new(spark.read.parquet(f"{folder}/documents.parquet"), secrets.shared_ledger(spark)) == 0
-    assert sorted(map(str, secrets.secret_report(spark, folder).collect())) == sorted(map(str, first))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_base_secrets_equal_plain_patterns(spark, data_root, tmp_path, folder):
+    """Also when a second run takes everything from the ledger of the first."""
+    assign = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
+    d, want = os.path.join(data_root, folder), {}
+    for r in spark.read.parquet(f"{d}/documents.parquet").collect():
+        text = r.text or ""
+        spans = [(m.start(), 0, "assign", m.end()) for m in assign.finditer(text) if len(m[2]) >= 8 and m[1].isascii()]
+        spans += [(m.start(), 1, "access", m.end()) for m in re.finditer(r"AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
+        spans += [(m.start(), 2, "hex", m.end()) for m in re.finditer(r"[0-9a-f]+", text) if len(m[0]) >= 32]
+        want[r.doc_id] = hashlib.sha256(",".join(f"{kind}:{a}:{b}" for a, _, kind, b in sorted(spans)).encode()).hexdigest()
+    assert len(set(want.values())) > 5
+    for _ in range(2):
+        assert {r.doc_id: r.base_sha256 for r in secrets.secret_report(spark, d, str(tmp_path / "ledger")).collect()} == want
+    assert len(os.listdir(tmp_path / "ledger")) == 1
+
+
+def test_changed_rules_scan_again(spark, tmp_path, monkeypatch):
+    docs = spark.createDataFrame([("a",), ("b",)], "text string")
+    assert [secrets.scan_new(docs, str(tmp_path / "ledger")) for _ in range(2)] == [2, 0]
+    changed = [*secrets.RULES[:-1], (*secrets.RULES[-1][:-1], 41)]
+    assert secrets.rules_version(secrets.RULES) == secrets.VERSION != secrets.rules_version(changed)
+    monkeypatch.setattr(secrets, "VERSION", secrets.rules_version(changed))
+    assert secrets.scan_new(docs, str(tmp_path / "ledger")) == 2
 
 
 def test_private_keys_are_found_whole():
@@ -172,8 +191,8 @@ def test_private_keys_are_found_whole():
 
 
 def test_many_key_starts_take_linear_time():
-    text = "-----BEGIN PRIVATE KEY-----\n- - -" * 50_000
-    assert secrets.find_secrets(text) == []
+    for start in ("-----BEGIN PRIVATE KEY-----\n- - -", "eyJ"):
+        assert secrets.find_secrets(start * 50_000) == []
 
 
 def test_quality_measures(spark):
