@@ -137,6 +137,27 @@ def customer_features(df: DataFrame) -> DataFrame:
         "CustomerID", F.datediff(latest, "last").cast("long").alias("recency_days"), "frequency", "monetary")
 
 
+def retention(df: DataFrame) -> DataFrame:
+    """How many of each month's new customers buy again in the later months.
+
+    One row per month with new customers (``cohort``, its first day) and month up to the
+    latest one: ``months_later``, ``cohort_size``, ``active`` and ``retention``, their share.
+    Customers are reduced to the months in which they bought before anything else.
+    """
+    lines = df.select("CustomerID", "InvoiceNo", invoice_day(df).alias("day")).where(~is_cancelled(F.col("InvoiceNo")))
+    lines = lines.where((strip_ws("CustomerID") != "") & F.col("day").isNotNull())
+    months = lines.select("CustomerID", (F.year("day") * 12 + F.month("day") - 1).alias("month")).distinct()
+    seen = months.groupBy("CustomerID").agg(F.min("month").alias("first"), F.collect_list("month").alias("months"))
+    active = seen.select("first", F.explode("months").alias("month")).groupBy("first", "month").agg(F.count("*").alias("active"))
+    latest = F.max("month").over(Window.partitionBy())  # a row for each two months, so one task is enough
+    size = active.withColumn("latest", latest).where("first = month").select("first", F.col("active").alias("cohort_size"), "latest")
+    grid = size.select("first", "cohort_size", F.explode(F.sequence("first", "latest")).alias("month"))
+    return grid.join(active, ["first", "month"], "left").select(
+        F.make_date(F.floor(F.col("first") / 12).cast("int"), F.col("first") % 12 + 1, F.lit(1)).alias("cohort"),
+        (F.col("month") - F.col("first")).cast("int").alias("months_later"), "cohort_size",
+        F.coalesce("active", F.lit(0)).alias("active"), (F.coalesce("active", F.lit(0)) / F.col("cohort_size")).alias("retention"))
+
+
 PRODUCT_FEATURES = ("total_quantity", "mean_unit_price", "line_count")
 
 

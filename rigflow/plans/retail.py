@@ -147,6 +147,11 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.bought_together(spark.read.parquet(out))
 
 
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's new customers and the share of them that buys in every later month."""
+    return retail.retention(_orders(spark, data_dir))
+
+
 def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers in segments of similar recency, frequency and value.
 
@@ -272,3 +277,16 @@ SELECT CustomerID, date_diff('day', max(day) FILTER (WHERE NOT regexp_matches(In
        count(DISTINCT InvoiceNo) FILTER (WHERE NOT regexp_matches(InvoiceNo, '^\\s*[Cc]')) AS frequency, round(sum(value), 2) AS monetary
 FROM l GROUP BY CustomerID HAVING frequency > 0
 """
+
+CUSTOMER_RETENTION_SQL = r"""
+WITH m AS (
+  SELECT DISTINCT CustomerID, date_trunc('month', try_strptime(InvoiceDate, '%Y-%m-%d %H:%M:%S')) AS month FROM retail_orders
+  WHERE trim(CustomerID) != '' AND NOT regexp_matches(InvoiceNo, '^\s*[Cc]') AND try_strptime(InvoiceDate, '%Y-%m-%d %H:%M:%S') IS NOT NULL),
+f AS (SELECT CustomerID, min(month) AS first FROM m GROUP BY CustomerID),
+c AS (SELECT first, count(*) AS n FROM f GROUP BY first),
+g AS (SELECT first, n, unnest(generate_series(first, (SELECT max(month) FROM m), INTERVAL 1 MONTH)) AS month FROM c),
+a AS (SELECT first, month, count(*) AS active FROM m JOIN f USING (CustomerID) GROUP BY first, month)
+SELECT CAST(first AS DATE) AS cohort, CAST(date_diff('month', first, month) AS INTEGER) AS months_later, n AS cohort_size,
+       coalesce(active, 0) AS active, coalesce(active, 0) / n AS retention
+FROM g LEFT JOIN a USING (first, month)
+"""

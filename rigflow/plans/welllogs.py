@@ -124,6 +124,31 @@ def wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return wl.wide(_ok(spark, data_dir))
 
 
+def depth_indexed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One depth-indexed log per well: for each metre its rows, time span and mean of every curve.
+
+    Files with the same content count once. Rows are totalled per file and metre first, so
+    that neither documents nor rows are shuffled; one of the equal files is then chosen, and
+    the metres of all files are added up.
+    """
+    content = [F.sha2("xml", 256).alias("digest"), F.length("xml").alias("size")]
+    docs = parse_documents(_files(spark, data_dir).select("path", *content, "xml"))
+    rows = wl.wide(wl.ok_logs(docs, ["digest", "size"]), keep=["digest", "size"]).where("well is not null and DEPTH is not null")
+    curves = [c for c in wl.WIDE_CURVES if c not in ("TIME", "DEPTH")]
+    metre = ["well", F.floor("DEPTH").cast("double").alias("depth_m")]
+    per_file = rows.groupBy("digest", "size", "path", *metre).agg(
+        F.count("*").alias("rows"), F.min("TIME").alias("first_time"), F.max("TIME").alias("last_time"),
+        *[F.sum(c).alias(f"s_{c}") for c in curves], *[F.count(c).alias(f"n_{c}") for c in curves])
+    totals = [c for c in per_file.columns if c not in ("digest", "size", "path", "well", "depth_m")]
+    once = per_file.groupBy("digest", "size", "well", "depth_m").agg(F.min_by(F.struct(*totals), "path").alias("t"))
+    table = once.select("well", "depth_m", "t.*").groupBy("well", "depth_m").agg(
+        F.sum("rows").alias("rows"), F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"),
+        *[F.try_divide(F.sum(f"s_{c}"), F.sum(f"n_{c}")).alias(c) for c in curves])
+    out = work_dir(spark, "depth_indexed_logs")
+    table.write.mode("error").parquet(out)
+    return spark.read.parquet(out)
+
+
 def log_time_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose TIME is not after the nearest earlier line with a TIME in the same log."""
     rows = wide_table(spark, data_dir).select("path", "log_no", "row_no", F.col("TIME").alias("time"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 from collections import defaultdict
 
@@ -46,3 +47,22 @@ def test_each_measurement_takes_its_own_best_row(spark):
         spark.createDataFrame(feed, 'well string, device_ts timestamp, topic string, partition int, offset long, ' + numbers(history.SAME.values())))
     got = {r.well: (r.DEPTH, r.HOOKLOAD, r.SPP, r.log_rows, r.feed_rows) for r in merged.collect()}
     assert got == {"W1": (1.0, 2.0, 5.0, 3, 3), "W2": (None, 8.0, 8.0, 0, 1)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_depth_indexed_logs_equal_grouping_all_rows(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    texts, metres = {}, defaultdict(list)
+    for r in sorted(spark.read.parquet(f"{d}/well_log_files.parquet").select("xml", "path").collect(), key=lambda r: r.path):
+        texts.setdefault(r.xml, r.path)
+    kept = set(texts.values())
+    for r in welllogs.wide_table(spark, d).where("well is not null and DEPTH is not null").collect():
+        if r.path in kept:
+            metres[r.well, float(math.floor(r.DEPTH))].append(r)
+    names, want = ["HOOKLOAD", "SPP", "ROP", "TORQUE", "RPM", "WOB", "FLOW_IN"], {}
+    for key, rows in metres.items():
+        values = {c: [r[c] for r in rows if r[c] is not None] for c in (*names, "TIME")}
+        want[key] = [len(rows), min(values["TIME"], default=None), max(values["TIME"], default=None),
+                     *[pytest.approx(math.fsum(values[c]) / len(values[c]), rel=1e-12) if values[c] else None for c in names]]
+    got = welllogs.depth_indexed_logs(spark, d).collect()
+    assert {(r.well, r.depth_m): list(r)[2:] for r in got} == want and len(got) == len(want)

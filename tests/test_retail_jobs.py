@@ -25,6 +25,20 @@ def test_products_bought_together_equal_reference_sql(spark, data_root, folder):
     assert got.count() > 0
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_retention_equals_reference_sql(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    assert_same_rows(retail.customer_retention(spark, d), retail.CUSTOMER_RETENTION_SQL, d, ["retail_orders"])
+
+
+def test_months_without_customers(spark):
+    """Made up: a cohort with a month when nobody bought, and one after a year's end."""
+    rows = [order("1", "1")[:4] + ("2023-11-30 10:00:00",) + order("1", "1")[5:], order("1", "2"), order("2", "3"), order("2", "c4")]
+    got = lines.retention(spark.createDataFrame([*rows, rows[0]], ", ".join(f"{c} string" for c in RETAIL_COLUMNS))).collect()
+    assert sorted((str(r.cohort), r.months_later, r.active, r.retention) for r in got) == [
+        ("2023-11-01", 0, 1, 1.0), ("2023-11-01", 1, 0, 0.0), ("2023-11-01", 2, 1, 1.0), ("2024-01-01", 0, 1, 1.0)]
+
+
 @pytest.mark.parametrize("piece", [3, 200])
 def test_pairs_equal_counting_all_of_them(spark, piece):
     """Baskets of up to 40 items, one of them in a tenth of the pairs allowed to a row."""

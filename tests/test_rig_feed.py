@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 from tests.conftest import assert_same_rows, normalized_rows
 
+from rigflow.operators import classify
 from rigflow.operators import rig_feed as feed
-from rigflow.plans import rig_feed
+from rigflow.operators import telemetry as tel
+from rigflow.plans import drilling, rig_feed
 from rigflow.streaming import mud_alerts as mud
 from rigflow.streaming.telemetry import RECORD_SCHEMA, file_records, run_bounded
 
@@ -93,3 +95,20 @@ def test_time_in_a_state_is_cut_at_midnight(spark):
     states = feed.classified(feed.feed_readings(spark.createDataFrame([*rows, rows[0]], RECORD_SCHEMA)))
     got = sorted((r.day.day, r.state, r.readings, r.seconds) for r in feed.time_per_state(states).collect())
     assert got == [(1, "drilling", 1, 300.0), (2, "drilling", 1, 60.0), (2, "idle", 1, 600.0), (2, "unknown", 1, 0.0)]
+
+
+def test_live_scores_equal_scoring_all_readings(spark, data_root, tmp_path):
+    """Also when the records come in two lots, one after a restart, and some twice."""
+    d = os.path.join(data_root, "sf0.001")
+    got = rows_of(drilling.live_failure_scores(spark, d))
+    feed_rows = tel.readings(spark.read.parquet(f"{d}/rig_feed_records.parquet")).withColumn("state", feed.rig_state()).where("state = 'drilling'")
+    ready = feed_rows.selectExpr("topic", "partition", "offset", "well", "device_ts", "spp_kpa * 0.145038D SPP", "rop_mh * 3.28084D ROP",
+                                 "torque_knm * 100D Torque", "mw_in_gcc * 8.3454D Mud_Weight").dropna(subset=drilling.FEATURES)
+    model = drilling._forest(spark, d)
+    assert got == rows_of(classify.score_forest(ready, model)) and len(got) > 20
+    model.write().save(str(tmp_path / "model"))
+    table = spark.read.parquet(f"{d}/rig_feed_records.parquet")
+    for lot in (table.where("offset % 2 = 0"), table.where("offset % 2 = 1 or offset % 6 = 0")):
+        lot.coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        scores = drilling.run_live_scores(file_records(spark, str(tmp_path / "in")), str(tmp_path / "model"), str(tmp_path / "out"))
+    assert rows_of(scores) == got
