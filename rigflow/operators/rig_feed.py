@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rigflow.operators.ordered import max_before
 from rigflow.operators.telemetry import MEASUREMENTS, RECORD_KEY, readings
 
 SECOND = 1_000_000  # microseconds
@@ -60,6 +61,39 @@ def classified(feed: DataFrame, longest_seconds: int = 600) -> DataFrame:
             .select("well", "device_ts", "state", "lasts_us", *RECORD_KEY, *MEASUREMENTS))
 
 
+def trips(feed: DataFrame, longest_seconds: int = 600) -> DataFrame:
+    """One row for each trip in ``feed`` (from :func:`feed_readings`): bit pulled out or run back.
+
+    A trip is a run of tripping readings, each at most ``longest_seconds`` after the one before;
+    readings of unknown state are left out first. Its steps, from one reading to the next,
+    pull when the bit rises and run when it sinks; speeds are in metres a second, null
+    without such steps. The reading before is found like the next one in :func:`classified`,
+    and a trip's start as the latest start before each reading, so no task gets a whole well.
+    """
+    longest, block = longest_seconds * SECOND, lambda c: F.floor(c / F.lit(HOUR))
+    rows = feed.select("well", F.unix_micros("device_ts").alias("t"), rig_state().alias("state"), "bit_depth_m", "hookload_kkgf",
+                       F.round(F.col("depth_m") - F.col("bit_depth_m"), 6).alias("gap")).where("state != 'unknown'")
+    rows = rows.select("*", F.explode(F.array_distinct(F.array(block(F.col("t")), block(F.col("t") + longest)))).alias("block"))
+    before = F.lag(F.struct("t", "state", "bit_depth_m")).over(Window.partitionBy("well", "block").orderBy("t"))
+    rows = rows.withColumn("before", before).where((F.col("block") == block(F.col("t"))) & (F.col("state") == "tripping"))
+    follows = F.coalesce((F.col("before.state") == "tripping") & (F.col("t") - F.col("before.t") <= longest), F.lit(False))
+    rows = rows.select("well", "t", "gap", "hookload_kkgf", F.when(~follows, F.col("t")).alias("begins"),
+                       F.when(follows, F.col("before.bit_depth_m") - F.col("bit_depth_m")).alias("up"),
+                       F.when(follows, (F.col("t") - F.col("before.t")) / F.lit(float(SECOND))).alias("seconds"))
+    rows = max_before(rows, ["well"], "t", "begins", "begun", HOUR).withColumn("start", F.coalesce("begins", "begun"))
+
+    up, seconds = F.col("up"), F.col("seconds")
+    steps = {"pull": (up > 0, up), "run": (up < 0, -up)}
+    metres = {kind: F.coalesce(F.sum(F.when(moves, m)), F.lit(0.0)) for kind, (moves, m) in steps.items()}
+    speeds = [c for kind, (moves, m) in steps.items() for c in (
+        F.try_divide(metres[kind], F.sum(F.when(moves, seconds))).alias(f"mean_{kind}_speed"), F.max(F.when(moves, m / seconds)).alias(f"max_{kind}_speed"))]
+    return rows.groupBy("well", "start").agg(
+        F.timestamp_micros(F.max("t")).alias("ended_at"), F.count("*").alias("readings"), F.max("gap").alias("off_bottom_m"),
+        metres["pull"].alias("pulled_m"), metres["run"].alias("run_m"), *speeds,
+        *[f("hookload_kkgf").alias(f"{name}_hookload_kkgf") for name, f in (("min", F.min), ("mean", F.avg), ("max", F.max))]).select(
+        "*", F.timestamp_micros("start").alias("started_at"))
+
+
 def time_per_state(states: DataFrame) -> DataFrame:
     """Readings and seconds of each well, UTC day and state; a state's time is cut at midnight."""
     t = F.unix_micros("device_ts")

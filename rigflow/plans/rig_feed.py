@@ -25,6 +25,12 @@ def rig_state_per_well(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.time_per_state(spark.read.parquet(out))
 
 
+def trip_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sheet for each trip of a rig: distances, speeds and hook load."""
+    sheets = feed.trips(feed.feed_readings(read_table(spark, data_dir, TABLE)))
+    return sheets.select("well", "started_at", *[c for c in sheets.columns if c not in ("well", "start", "started_at")])
+
+
 def mud_gain_loss_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts of mud gained or lost while pumping, from the feed read as a stream."""
     return run_mud_alerts(record_stream(spark, data_dir, TABLE), work_dir(spark, "mud_alerts"))
@@ -51,16 +57,15 @@ QUALIFY well IS NOT NULL AND t IS NOT NULL
 """
 
 
+STATE_SQL = """CASE
+  WHEN depth_m + bit_depth_m + rpm + wob_kkgf + flow_in_lpm IS NULL THEN 'unknown'
+  WHEN round(depth_m - bit_depth_m, 6) <= 1 AND rpm >= 10 AND wob_kkgf >= 1 AND flow_in_lpm >= 200 THEN 'drilling'
+  WHEN round(depth_m - bit_depth_m, 6) > 30 AND rpm < 10 AND flow_in_lpm < 200 THEN 'tripping'
+  ELSE 'idle' END"""
+
 RIG_STATE_PER_WELL_SQL = f"""
 WITH r AS ({readings_sql(TABLE)}),
-s AS (
-  SELECT well, t, CASE
-      WHEN depth_m + bit_depth_m + rpm + wob_kkgf + flow_in_lpm IS NULL THEN 'unknown'
-      WHEN round(depth_m - bit_depth_m, 6) <= 1 AND rpm >= 10 AND wob_kkgf >= 1 AND flow_in_lpm >= 200 THEN 'drilling'
-      WHEN round(depth_m - bit_depth_m, 6) > 30 AND rpm < 10 AND flow_in_lpm < 200 THEN 'tripping'
-      ELSE 'idle' END AS state,
-    lead(t) OVER (PARTITION BY well ORDER BY t) - t AS until
-  FROM r),
+s AS (SELECT well, t, {STATE_SQL} AS state, lead(t) OVER (PARTITION BY well ORDER BY t) - t AS until FROM r),
 d AS (SELECT *, t // 86400000000 AS day, CASE WHEN until <= 600000000 THEN until ELSE 0 END AS us FROM s),
 p AS (
   SELECT well, state, day, 1 AS n, least(us, (day + 1) * 86400000000 - t) AS us FROM d
@@ -82,3 +87,20 @@ SELECT well, kind, make_timestamptz(min(t)) AS started_at, make_timestamptz(max(
        arg_max(change, abs(change)) AS largest_change
 FROM g WHERE kind != '' GROUP BY well, kind, run
 """
+
+TRIP_SHEETS_SQL = f"""
+WITH r AS (SELECT *, {STATE_SQL} AS state FROM ({readings_sql(TABLE)}) WHERE state != 'unknown'),
+p AS (SELECT *, lag(state) OVER w = 'tripping' AND t - lag(t) OVER w <= 600000000 AS follows,
+             lag(bit_depth_m) OVER w - bit_depth_m AS up, (t - lag(t) OVER w) / 1e6 AS seconds
+      FROM r WINDOW w AS (PARTITION BY well ORDER BY t)),
+n AS (SELECT *, sum(CASE WHEN follows THEN 0 ELSE 1 END) OVER (PARTITION BY well ORDER BY t) AS trip FROM p WHERE state = 'tripping')
+SELECT well, make_timestamptz(min(t)) AS started_at, make_timestamptz(max(t)) AS ended_at, count(*) AS readings,
+       max(round(depth_m - bit_depth_m, 6)) AS off_bottom_m,
+       coalesce(sum(up) FILTER (WHERE follows AND up > 0), 0) AS pulled_m, coalesce(-sum(up) FILTER (WHERE follows AND up < 0), 0) AS run_m,
+       sum(up) FILTER (WHERE follows AND up > 0) / sum(seconds) FILTER (WHERE follows AND up > 0) AS mean_pull_speed,
+       max(up / seconds) FILTER (WHERE follows AND up > 0) AS max_pull_speed,
+       -sum(up) FILTER (WHERE follows AND up < 0) / sum(seconds) FILTER (WHERE follows AND up < 0) AS mean_run_speed,
+       max(-up / seconds) FILTER (WHERE follows AND up < 0) AS max_run_speed,
+       min(hookload_kkgf) AS min_hookload_kkgf, avg(hookload_kkgf) AS mean_hookload_kkgf, max(hookload_kkgf) AS max_hookload_kkgf
+FROM n GROUP BY well, trip
+"""

@@ -31,6 +31,14 @@ def test_rig_states_equal_reference_sql(spark, data_root, folder):
     assert {"drilling", "tripping", "idle"} <= {r.state for r in got.select("state").distinct().collect()}
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_trips_equal_reference_sql(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    got = rig_feed.trip_sheets(spark, d)
+    assert_same_rows(got, rig_feed.TRIP_SHEETS_SQL, d, TABLES)
+    assert got.where("readings > 10 and pulled_m > 0").count() > 0
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_mud_alerts_equal_reference_sql(spark, data_root, folder):
     d = os.path.join(data_root, folder)
