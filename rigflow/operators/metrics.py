@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rigflow.operators.ordered import running_total
+
 
 def accuracy(df: DataFrame, label: str, prediction: str) -> DataFrame:
     """One row: ``rows``, ``correct`` and ``accuracy``."""
@@ -66,18 +68,37 @@ def auc(df: DataFrame, probability: str, label: str, groups: Sequence[str], buck
     one with label 0 in which the former has the higher probability; ties count half.
 
     No pairs are formed and no group is sorted in one task: rows are counted per distinct
-    probability, and the negatives below one are those of lower buckets of probability,
-    totalled over a small table, and the lower ones in its own bucket. Columns: ``groups``,
-    ``auc`` (null if either label is missing).
+    probability, and a running total over buckets of probability gives the negatives below
+    each. Columns: ``groups``, ``auc`` (null if either label is missing).
     """
     groups = list(groups)
     values = df.groupBy(*groups, F.col(probability).alias("p")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
-    values = values.withColumn("b", F.floor(F.col("p") * buckets).cast("int"))
-    before = lambda w: F.coalesce(F.sum("neg").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    lower = values.groupBy(*groups, "b").agg(F.sum("neg").alias("neg")).select(
-        *groups, "b", before(Window.partitionBy(*groups).orderBy("b")).alias("lower"))
-    ranked = values.withColumn("below", before(Window.partitionBy(*groups, "b").orderBy("p"))).join(lower, [*groups, "b"])
-    wins = F.col("pos") * (F.col("lower") + F.col("below") + F.col("neg") / 2)
+    ranked = running_total(values, groups, "p", "neg", "upto", 1 / buckets)
+    wins = F.col("pos") * (F.col("upto") - F.col("neg") / 2)
     return ranked.groupBy(*groups).agg(
         F.try_divide(F.sum(wins), (F.sum("pos") * F.sum("neg")).cast("double")).alias("auc"))
+
+
+def ks_distance(new: DataFrame, known: DataFrame, groups: Sequence[str], feature: str, value: str, width: float = 1.0) -> DataFrame:
+    """Two-sample Kolmogorov-Smirnov distance of each group's new values from all known ones, per feature.
+
+    Both tables have a row for each non-null ``value`` of a ``feature``. The greatest
+    difference between the shares at or below a number is found at a new value or just
+    before it, so each needs its place among the new values of its group and among the
+    known ones: running totals over counts of equal values, in blocks ``width`` wide.
+    Columns: ``groups``, ``feature``, ``new_values``, ``known_values``, ``distance`` (null
+    without known values).
+    """
+    groups = list(groups)
+    own = new.groupBy(*groups, feature, value).agg(F.count("*").alias("n"))
+    asked = own.select(feature, value, F.lit(0).cast("long").alias("k")).distinct()
+    counts = known.groupBy(feature, value).agg(F.count("*").alias("k")).unionByName(asked).groupBy(feature, value).agg(F.sum("k").alias("k"))
+    placed = running_total(own, [*groups, feature], value, "n", "new_upto", width).join(
+        running_total(counts, [feature], value, "k", "known_upto", width), [feature, value])
+    n = placed.groupBy(*groups, feature).agg(F.sum("n").alias("new_values"))
+    k = counts.groupBy(feature).agg(F.sum("k").alias("known_values"))
+    gap = lambda a, b: F.abs(a / F.col("new_values") - F.try_divide(b, F.col("known_values")))
+    at, before = gap(F.col("new_upto"), F.col("known_upto")), gap(F.col("new_upto") - F.col("n"), F.col("known_upto") - F.col("k"))
+    return placed.join(n, [*groups, feature]).join(k, feature).groupBy(*groups, feature, "new_values", "known_values").agg(
+        F.max(F.greatest(at, before)).alias("distance"))

@@ -64,6 +64,18 @@ def max_before(df: DataFrame, keys: Sequence[str], order: str, value: str, outpu
     return joined.withColumn(output, F.greatest("_inner", "_prior")).drop("_blk", "_inner", "_prior")
 
 
+def running_total(df: DataFrame, keys: Sequence[str], order: str, value: str, output: str, block: float) -> DataFrame:
+    """Add ``output``: the sum of ``value`` over the rows of the same ``keys`` whose ``order``, any
+    number, is this row's or smaller."""
+    keys = list(keys)
+    tagged = df.withColumn("_blk", F.floor(F.col(order) / F.lit(block)))
+    earlier_blocks = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    per_block = tagged.groupBy(*keys, "_blk").agg(F.sum(value).alias("_sum")).select(
+        *keys, "_blk", F.coalesce(F.sum("_sum").over(earlier_blocks), F.lit(0)).alias("_prior"))
+    within = tagged.withColumn("_inner", F.sum(value).over(Window.partitionBy(*keys, "_blk").orderBy(order)))
+    return within.join(per_block, [*keys, "_blk"]).withColumn(output, F.col("_inner") + F.col("_prior")).drop("_blk", "_inner", "_prior")
+
+
 def asof_latest(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: str,
                 right_time: str, payload: Sequence[str], output: str,
                 block_micros: int = 3_600_000_000) -> DataFrame:

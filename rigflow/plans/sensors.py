@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rigflow.operators import classify, features
+from rigflow.operators import classify, features, metrics
 from rigflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -127,8 +127,39 @@ def predict_sensor_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def fault_model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wells whose readings to be scored are distributed unlike the labelled ones, per feature.
+
+    ``drifted`` if the Kolmogorov-Smirnov distance is beyond its 5% limit.
+    """
+    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in FEATURES])
+    rows = _readings(spark, data_dir, "well_id", *FEATURES, LABEL).select("well_id", LABEL, F.inline(pairs)).where("value is not null")
+    is_new = F.col(LABEL).isNull()
+    found = metrics.ks_distance(rows.where(is_new), rows.where(~is_new), ["well_id"], "feature", "value")
+    limit = 1.36 * F.sqrt(1 / F.col("new_values") + F.try_divide(F.lit(1), F.col("known_values")))
+    return found.withColumn("drifted", F.col("distance") > limit)
+
+
 # Reference SQL (DuckDB dialect) over a view ``sensor_readings``.
 
+FAULT_MODEL_DRIFT_SQL = """
+WITH r AS (SELECT DISTINCT reading_id, well_id, temperature, pressure, fault FROM sensor_readings),
+v AS (SELECT well_id, fault IS NULL AS new, 'temperature' AS feature, temperature AS x FROM r WHERE temperature IS NOT NULL
+      UNION ALL SELECT well_id, fault IS NULL, 'pressure', pressure FROM r WHERE pressure IS NOT NULL),
+k AS (SELECT feature, x, row_number() OVER (PARTITION BY feature ORDER BY x) AS upto, count(*) OVER (PARTITION BY feature) AS n FROM v WHERE NOT new),
+w AS (SELECT well_id, feature, count(*) AS n FROM v WHERE new GROUP BY ALL),
+p AS (SELECT DISTINCT w.well_id, w.feature, w.n, v.x FROM w JOIN v ON v.feature = w.feature AND (NOT v.new OR v.well_id = w.well_id)),
+c AS (SELECT p.well_id, p.feature, p.n, p.x, count(v.x) AS upto FROM p LEFT JOIN v ON v.new AND v.well_id = p.well_id AND v.feature = p.feature AND v.x <= p.x GROUP BY ALL),
+d AS (SELECT c.well_id, c.feature, c.n AS new_values, k.n AS known_values, max(abs(c.upto / c.n - k.upto / k.n)) AS distance
+      FROM c ASOF JOIN (SELECT feature, x, max(upto) AS upto, n FROM k GROUP BY ALL) k ON k.feature = c.feature AND k.x <= c.x GROUP BY ALL),
+b AS (SELECT w.well_id, w.feature, max(1.0 * e.upto / w.n) AS low  -- new values below all known ones
+      FROM w JOIN (SELECT c.*, (SELECT min(x) FROM k WHERE k.feature = c.feature) AS least FROM c) e
+        ON e.well_id = w.well_id AND e.feature = w.feature AND e.x < e.least GROUP BY ALL)
+SELECT d.well_id, d.feature, new_values, known_values, greatest(distance, low) AS distance,
+       greatest(distance, low) > 1.36 * sqrt(1 / new_values + 1 / known_values) AS drifted
+FROM d LEFT JOIN b USING (well_id, feature)
+"""
+
 FAULT_LABEL_BALANCE_SQL = """
 WITH r AS (SELECT DISTINCT reading_id, fault FROM sensor_readings)
 SELECT fault, count(*) AS readings, count(*) / (SELECT count(*) FROM r) AS share
