@@ -3,12 +3,15 @@
 A list of rules is encoded as a Bloom filter, its false positives among all keys of the
 corpus as a second one, the false positives of that among the first filter's keys as a
 third, and so on until none are left. For every key of the corpus the levels together
-answer exactly whether it is listed, from a few bits a rule and without a join. Everything
-runs as DataFrame functions.
+answer exactly whether it is listed, from a few bits a rule and without a join. A level has
+so many bits that no more false positives than encoded keys are expected, so the levels grow
+with the list and hardly with the corpus. Everything runs as DataFrame functions.
 """
 
 from __future__ import annotations
 
+from math import ceil, log
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +20,8 @@ from rigflow.sources.tables import read_table
 
 RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
          ("block", "net/es/"), ("block", "net/fr/")]
-BITS_PER_KEY, HASHES = 12, 6
-MAX_KEYS = 20_000_000  # a level's filter, 30 MB at this number, goes to every task
+BITS_PER_KEY, HASHES = 12, 6  # fewest bits for a key
+FILTER_BITS = 250_000_000  # a level of more bits is split into several filters by a hash of the key
 
 
 def url_host(url: F.Column) -> F.Column:
@@ -32,39 +35,55 @@ def url_path(url: F.Column) -> F.Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
-def _places(key: F.Column, words: int) -> list[tuple[F.Column, F.Column]]:
-    """Word and bit of each hash function, in a filter of ``words`` 64-bit words."""
-    hashes = [F.xxhash64(key, F.lit(seed)) for seed in range(HASHES)]
+def _places(key: F.Column, words: int, level: int) -> list[tuple[F.Column, F.Column]]:
+    """Word and bit of each hash function of a level, in a filter of ``words`` 64-bit words."""
+    hashes = [F.xxhash64(key, F.lit(level * HASHES + i)) for i in range(HASHES)]
     return [(F.pmod(F.shiftright(h, 6), F.lit(words)).cast("int"), F.pmod(h, F.lit(64)).cast("int")) for h in hashes]
 
 
-def _filter(keys: DataFrame, words: int) -> DataFrame:
+def _filter(keys: DataFrame, words: int, level: int) -> DataFrame:
     """One row with the Bloom filter of ``keys`` as an array of ``words`` 64-bit words."""
-    places = F.explode(F.array(*[F.struct(w.alias("word"), b.alias("bit")) for w, b in _places(F.col("key"), words)]))
+    places = F.explode(F.array(*[F.struct(w.alias("word"), b.alias("bit")) for w, b in _places(F.col("key"), words, level)]))
     bits = keys.select(places.alias("p")).select("p.word", F.expr("shiftleft(1L, p.bit)").alias("bits"))
     zero = keys.sparkSession.range(words).select(F.col("id").cast("int").alias("word"), F.lit(0).cast("bigint").alias("bits"))
     dense = bits.unionByName(zero).groupBy("word").agg(F.bit_or("bits").alias("bits"))
     return dense.agg(F.transform(F.array_sort(F.collect_list(F.struct("word", "bits"))), lambda x: x.bits).alias("filter"))
 
 
+def bits_per_key(inside: int, outside: int) -> float:
+    """Bits a key for which at most ``inside`` of ``outside`` other keys are expected to pass."""
+    return max(BITS_PER_KEY, -HASHES / log(1 - (inside / outside) ** (1 / HASHES)) if outside > inside else 0)
+
+
 class Cascade:
-    """Exact membership in ``listed`` for every key of ``universe`` (columns ``key``)."""
+    """Exact membership in ``listed`` for every key of ``universe`` (columns ``key``).
+
+    Every task holds all filters: two bytes for each listed key, and up to some twenty if the
+    universe has a billion times as many keys.
+    """
 
     def __init__(self, listed: DataFrame, universe: DataFrame):
         inside = written(listed.where("key is not null").distinct(), "url_filter")
         outside = written(universe.where("key is not null").distinct().join(inside, "key", "left_anti"), "url_filter")
-        self.levels: list[tuple[DataFrame, int]] = []
+        self.levels: list[tuple[list[DataFrame], int]] = []  # filters and words of each
         while n := inside.count():
-            if n > MAX_KEYS:
-                raise ValueError(f"{n} keys are too many for one filter; split the list by host and use a cascade for each part")
-            words = 1 + n * BITS_PER_KEY // 64
-            self.levels.append((written(_filter(inside, words), "url_filter"), words))
-            inside, outside = written(outside.where(self._passes(F.col("key"), len(self.levels) - 1)), "url_filter"), inside
+            level, bits = len(self.levels), n * bits_per_key(n, outside.count())
+            parts = ceil(bits / FILTER_BITS)
+            words = 1 + int(bits / parts / 64)
+            self.levels.append(([written(_filter(inside.where(self._part(F.col("key"), parts) == part), words, level), "url_filter")
+                                 for part in range(parts)], words))
+            inside, outside = written(outside.where(self._passes(F.col("key"), level)), "url_filter"), inside
+
+    @staticmethod
+    def _part(key: F.Column, parts: int) -> F.Column:
+        return F.pmod(F.xxhash64(key, F.lit(-1)), F.lit(parts))
 
     def _passes(self, key: F.Column, level: int) -> F.Column:
-        table, words = self.levels[level]
-        bits = table.select("filter").scalar()
-        tests = [F.getbit(F.get(bits, word), bit) == 1 for word, bit in _places(key, words)]
+        filters, words = self.levels[level]
+        bits = filters[0].select("filter").scalar()
+        for part, table in enumerate(filters[1:], 1):
+            bits = F.when(self._part(key, len(filters)) == part, table.select("filter").scalar()).otherwise(bits)
+        tests = [F.getbit(F.get(bits, word), bit) == 1 for word, bit in _places(key, words, level)]
         passed = tests[0]
         for test in tests[1:]:
             passed = passed & test
@@ -86,7 +105,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFram
     fitting rule decides; a url that none fits is allowed, and so is a null one, which has an
     empty host. Of a rule that is listed both ways, block holds. Rules are told apart by their
     number of host labels and length of path, so a url has one candidate key for each such pair
-    in the list, however many rules there are.
+    in the list, however many rules there are. Columns of ``pages`` named host, path, rule or
+    verdict are replaced.
     """
     rules = written(rules.select("rule", "verdict").where("rule is not null"), "url_filter")
     start = F.instr("rule", "/")
