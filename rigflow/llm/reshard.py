@@ -1,15 +1,16 @@
 """Resharding with the fewest bytes moved.
 
-Every file of a table is an old shard. A minimum-cost flow from the files' sizes to the new
-shards' capacities says how many bytes go from where to where; bytes that stay cost
-nothing. Each transfer becomes a block of consecutive rows of its file, and only files that
-lose rows are written again. Rows are never shuffled: each row's shard follows from its
-file and position.
+Every file of a table is an old shard. Files that fit into a new shard as a whole are put
+there first and stay as they are. For the few others, fewer than there are new shards, a
+minimum-cost flow from their sizes to the room that is left says how many bytes go where.
+Each transfer becomes a block of consecutive rows of its file, and only these files are
+written again. Rows are never shuffled: each row's shard follows from its file and position.
 """
 
 from __future__ import annotations
 
 from collections import deque
+from heapq import heapify, heapreplace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from rigflow.session import table_path, work_dir
 
 SHARDS = 16
 BLOCK_ROWS = 4096
+PLACE = ("_shard", "_file", "_row")
 
 
 def min_cost_flow(edges: list[tuple[int, int, int, int]], source: int, sink: int) -> list[int]:
@@ -81,6 +83,29 @@ def plan_transfers(sizes: list[int], capacities: list[int]) -> list[list[tuple[i
     return parts
 
 
+def place_files(sizes: list[int], capacities: list[int]) -> list[list[tuple[int, int]]]:
+    """For each file its parts (new shard, bytes), most files having one part.
+
+    The largest file goes first, always to the shard with the most room. Files that don't fit
+    there are cut by :func:`plan_transfers`, where the largest may stay in the shard with the
+    most room left, the next one in the next, and so on: so the most bytes stay together.
+    """
+    parts: list[list[tuple[int, int]]] = [[] for _ in sizes]
+    rooms, cut = [(-room, j) for j, room in enumerate(capacities)], []
+    heapify(rooms)
+    for i in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
+        room, shard = rooms[0]
+        if sizes[i] <= -room:
+            heapreplace(rooms, (room + sizes[i], shard))
+            parts[i] = [(shard, sizes[i])]
+        else:
+            cut.append(i)
+    rooms.sort()
+    for i, listed in zip(cut, plan_transfers([sizes[i] for i in cut], [-room for room, _ in rooms]), strict=True):
+        parts[i] = [(rooms[j][1], n) for j, n in listed]
+    return parts
+
+
 def _cut_rows(rows: DataFrame, parts: dict[str, list[tuple[int, int]]]) -> dict[str, list[tuple[int, int | None]]]:
     """For each file its parts as (new shard, first row after it), the last one open.
 
@@ -113,43 +138,49 @@ def _cut_rows(rows: DataFrame, parts: dict[str, list[tuple[int, int]]]) -> dict[
 
 
 def reshard(spark: SparkSession, table: str, out: str, size, shards: int = SHARDS) -> DataFrame:
-    """The Parquet table ``table`` in ``shards`` shards of nearly equal size, with the column ``_shard``.
-
-    ``size`` is a column expression of a row's bytes, at least 1. Files that lose no rows stay
-    as they are; the rows of the others are written under ``out``, by shard. Shards differ by
-    about a row for each transfer. The table's files, which are planned on the driver, should be
-    thousands at most. An empty table gives no rows.
+    """The Parquet table ``table`` in ``shards`` shards of nearly equal size, with the columns
+    ``_shard``, ``_file`` and ``_row`` (file and place in it).
+
+    ``size`` is a column expression of a row's bytes, at least 1; nulls in other columns don't
+    matter. Files that fit into a shard as a whole stay as they are; the rows of the others are
+    written under ``out``, by shard. Shards differ by about a row for each cut. The driver plans
+    with one number for each file. An empty table gives no rows. Columns of the table with the
+    names of the three new ones are replaced.
     """
     docs = spark.read.parquet(table)
-    rows = docs.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"), size.alias("size"))
+    docs = docs.select(*[c for c in docs.columns if c not in PLACE], F.col("_metadata.file_path").alias("_file"),
+                       F.col("_metadata.row_index").alias("_row"), size.alias("_size"))
+    rows = docs.select(F.col("_file").alias("file"), F.col("_row").alias("row"), F.col("_size").alias("size"))
     old = sorted((r.file, r.bytes) for r in rows.groupBy("file").agg(F.sum("size").alias("bytes")).collect())
     total = sum(s for _, s in old)
     capacities = [total * (j + 1) // shards - total * j // shards for j in range(shards)]
-    plan = plan_transfers([s for _, s in old], capacities)
-    cuts = _cut_rows(rows, {file: listed for (file, _), listed in zip(old, plan, strict=True)})
-    stay = {file: i for i, (file, _) in enumerate(old) if [shard for shard, _ in cuts[file]] == [i]}
-    moved = [(file, [(shard, after) for shard, after in listed]) for file, listed in cuts.items() if file not in stay]
-    file = F.col("_metadata.file_path")
-    places = F.broadcast(spark.createDataFrame(moved, "_file string, _cuts array<struct<shard: int, after: bigint>>"))  # one row for each file
+    plan = {file: listed for (file, _), listed in zip(old, place_files([s for _, s in old], capacities), strict=True)}
+    cuts = _cut_rows(rows, {file: listed for file, listed in plan.items() if len(listed) > 1})
+    docs = docs.drop("_size")
+
+    def table_of(rows: list[tuple], schema: str) -> DataFrame:  # one row for each file
+        return F.broadcast(spark.createDataFrame(rows, schema))
+
+    whole = table_of([(file, listed[0][0]) for file, listed in plan.items() if len(listed) == 1], "_file string, _shard int")
+    kept = docs.join(whole, "_file").select(*docs.columns, "_shard")
+    if not cuts:
+        return kept
+    places = table_of(list(cuts.items()), "_file string, _shard array<struct<shard: int, after: bigint>>")
     row = F.col("_row")
-    shard = F.get(F.filter("_cuts", lambda c: c.after.isNull() | (row < c.after)), F.lit(0)).shard
-    (docs.select("*", file.alias("_file"), F.col("_metadata.row_index").alias("_row")).join(places, "_file")
-     .withColumn("_shard", shard).drop("_file", "_row", "_cuts").write.partitionBy("_shard").parquet(out))
-    schema = T.StructType([*docs.schema.fields, T.StructField("_shard", T.IntegerType())])
-    new = spark.read.schema(schema).parquet(out)
-    new = new.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    if stay:
-        kept = docs.where(file.isin(*stay)).select("*", file.alias("_file"), F.col("_metadata.row_index").alias("_row"))
-        number = F.create_map(*[F.lit(x) for pair in stay.items() for x in pair])
-        new = new.unionByName(kept.withColumn("_shard", number[F.col("_file")]))
-    return new
+    shard = F.get(F.filter("_shard", lambda c: c.after.isNull() | (row < c.after)), F.lit(0)).shard
+    docs.where(F.col("_file").isin(*cuts)).join(places, "_file").withColumn("_shard", shard).drop("_file", "_row").write.partitionBy("_shard").parquet(out)
+    columns = [f for f in docs.schema.fields if f.name not in PLACE]
+    new = spark.read.schema(T.StructType([*columns, T.StructField("_shard", T.IntegerType())])).parquet(out)
+    return kept.unionByName(new.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")))
 
 
 def with_slots(sharded: DataFrame) -> DataFrame:
     """``sharded`` (from :func:`reshard`) with ``slot``, each row's place in its shard from 0 on."""
     files = written(sharded.groupBy("_shard", "_file").agg(F.count("*").alias("n")), "reshard")
     first = F.sum("n").over(Window.partitionBy("_shard").orderBy("_file")) - F.col("n")
-    return sharded.join(files.select("_file", first.alias("_first")), "_file").withColumn("slot", F.col("_first") + F.col("_row"))
+    files = F.broadcast(files.select("_file", first.alias("_first")))  # one row for each file
+    slot = F.col("_first") + F.col("_row")
+    return sharded.join(files, "_file").select(*[c for c in sharded.columns if c != "slot"], slot.alias("slot"))
 
 
 def shard_report(spark: SparkSession, data_dir: str) -> DataFrame:
