@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rigflow.llm.tables import written
 from rigflow.llm.words import Words, slice_hashes, text_words
 from rigflow.sources.tables import read_table
 
-LABELLED_DOCS, LABELLED_CHARS = 4500, 5_000  # most labelled documents for training, and their greatest length
+LABELLED_DOCS, LABELLED_CHARS = 4500, 20_000_000  # most labelled documents for training, and characters of them together
 WINDOW, STRIDE = 64, 32
 RUN = 4  # bytes in a character run
 VECTOR, STATE = 16, 8
@@ -163,7 +164,7 @@ def train(texts: list[str], labels: list[int], turns: int = TURNS, seed: int = 1
     toxic = np.array(labels, dtype=np.float32)
     share = float(toxic.mean()) if len(toxic) else 0.0
     if whole is None or not 0 < share < 1 or not len(whole.hashes):
-        return Network(np.empty(0, np.uint64), np.empty(0, np.uint64), {}, share)
+        return Network(np.empty(0, np.uint64), np.empty(0, np.uint64), {}, share if prior is None else prior)
     distinct, first, word = np.unique(whole.hashes, return_index=True, return_inverse=True)
     of_text = np.repeat(np.arange(len(texts)), np.diff(whole.bounds))
     owner, run = _character_runs(whole, first)
@@ -251,26 +252,42 @@ def held_out(doc_id) -> F.Column:
     return F.coalesce(F.pmod(F.crc32(F.encode(F.col(doc_id).cast("string"), "UTF-8")), F.lit(4)) == 2, F.lit(False))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOCS) -> Network:
+def longest_excerpt(lengths: list[int], room: int) -> int:
+    """Greatest length to which texts may be cut so that together they fit into ``room``; at least 1."""
+    most = 0
+    for left, length in zip(range(len(lengths), 0, -1), sorted(lengths), strict=True):
+        most = length
+        if length * left > room:
+            return max(room // left, 1)
+        room -= length
+    return max(most, 1)
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOCS, chars: int = LABELLED_CHARS) -> Network:
     """Train on at most ``most`` labelled documents that aren't held out, chosen by a hash of their id.
 
     A third of the places is for toxic ones. Conflicting labels of a document count as toxic.
+    Texts of any length train. Only if the chosen ones have more than ``chars`` characters
+    together, the longest are cut to excerpts of equal length, from a place given by the hash.
     A text without words scores the toxic share of all labels that aren't held out.
     """
-    labels = (labels.where("doc_id is not null and toxic is not null").where(~held_out("doc_id"))
-              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    texts = docs.where(F.length("text") <= LABELLED_CHARS).select("doc_id", "text")
-    rows = []
-    for toxic, n in ((1, most // 3), (0, most - most // 3)):
-        chosen = labels.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
-        rows += texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).collect()
+    labels = written(labels.where("doc_id is not null and toxic is not null").where(~held_out("doc_id"))
+                     .groupBy("doc_id").agg((F.max("toxic") == 1).cast("int").alias("toxic")), "toxicity")
+    first, second = (labels.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
+                     for toxic, n in ((1, most // 3), (0, most - most // 3)))
+    chosen = F.broadcast(first.union(second))  # at most ``most`` ids
+    texts = written(docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id").dropDuplicates(["doc_id"]), "toxicity")
+    longest = longest_excerpt([r.n for r in texts.select(F.length("text").alias("n")).collect()], chars)
+    start = 1 + F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - longest, F.lit(0)) + 1)
+    rows = texts.select("doc_id", "toxic", F.substring("text", start.cast("int"), F.lit(longest)).alias("text")).collect()
     rows.sort(key=lambda r: r.doc_id)
-    prior = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0]
+    prior = labels.agg(F.avg("toxic")).first()[0]
     return train([r.text for r in rows], [r.toxic for r in rows], prior=prior)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` without those that score ``threshold`` or more."""
+    """``docs`` without those that score ``threshold`` or more. Null and empty texts score the toxic
+    share of all labels, so they stay unless that share reaches the threshold."""
     return docs.where(toxicity(F.col("text"), fit_toxicity(docs, labels)) < threshold)
 
 
