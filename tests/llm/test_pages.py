@@ -5,6 +5,8 @@ from __future__ import annotations
 import gzip
 import os
 import random
+import re
+import string
 import time
 import zlib
 from collections import Counter
@@ -16,6 +18,10 @@ from pyspark.sql import functions as F
 from rigflow.llm import main_text, reshard, toxicity, url_filter, warc
 
 
+def folder_of(data_root: str, name: str) -> str:
+    return os.path.join(data_root, name)
+
+
 def test_archives_round_trip_and_push_filters(spark, tmp_path):
     pages = [(1, "http://a/é", "same"), (2, "http://b/x\r\ny", "same"), (3, None, None), (4, "", ""), (5, "http://c", "ü" * 50_000)]
     path = warc.store_uri(str(tmp_path / "w"))
@@ -73,10 +79,30 @@ def test_urls(spark):
     assert {r.url: r.verdict for r in got} == cases
 
 
-def test_cascade_is_exact_for_its_universe(spark):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_urls_equal_a_plain_search(spark, data_root, folder):
+    lower = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+
+    def judged(url: str | None) -> tuple:
+        after = (url or "").partition("://")[2]
+        host = re.split(r"[/?#]", after)[0]
+        path = re.split(r"[?#]", after[len(host):])[0]
+        host = host.translate(lower)
+        fits = [(len(rule), rule, verdict) for verdict, rule in url_filter.RULES
+                if f".{host}".endswith("." + rule.partition("/")[0]) and path.startswith("/" + rule.partition("/")[2])]
+        return host, path, *(max(fits)[1:] if fits else (None, "allow"))
+
+    pages = {r.page_id: r.url for r in spark.read.parquet(f"{folder_of(data_root, folder)}/pages.parquet").collect()}
+    got = {r.page_id: tuple(r)[1:] for r in url_filter.url_verdicts(spark, folder_of(data_root, folder)).collect()}
+    assert got == {page: judged(url) for page, url in pages.items()}
+
+
+@pytest.mark.parametrize("filter_bits", [url_filter.FILTER_BITS, 20_000])  # the second splits the first level
+def test_cascade_is_exact_for_its_universe(spark, monkeypatch, filter_bits):
+    monkeypatch.setattr(url_filter, "FILTER_BITS", filter_bits)
     keys = spark.range(30_000).select(F.concat(F.lit("k"), "id").alias("key"), "id")
     cascade = url_filter.Cascade(keys.where("id % 7 = 0").select("key"), keys.select("key"))
-    assert len(cascade.levels) > 1
+    assert len(cascade.levels) > 1 and (len(cascade.levels[0][0]) > 1) == (filter_bits == 20_000)
     assert keys.where(cascade.has(F.col("key")) != (F.col("id") % 7 == 0)).count() == 0
 
 
@@ -167,6 +193,36 @@ def test_fewest_bytes_move():
         assert stay == sum(map(min, sizes, capacities))
 
 
+def test_whole_files_stay_where_they_fit():
+    assert all(len(parts) == 1 for parts in reshard.place_files([100] * 32, [200] * 16))
+    rng = random.Random(3)
+    sizes = [rng.randint(1, 10**9) for _ in range(20_000)]
+    for sizes in (sizes, sizes[:40], sizes[:3], []):
+        total = sum(sizes)
+        capacities = [total * (j + 1) // 16 - total * j // 16 for j in range(16)]
+        began = time.perf_counter()
+        parts = reshard.place_files(sizes, capacities)
+        assert time.perf_counter() - began < 5
+        arrived = Counter()
+        for size, listed in zip(sizes, parts, strict=True):
+            assert sum(n for _, n in listed) == size
+            arrived.update(dict(listed))
+        assert [arrived[j] for j in range(16)] == capacities
+        assert sum(len(listed) > 1 for listed in parts) < 16
+
+
+def test_equal_files_are_not_written_again(spark, tmp_path):
+    table, out = str(tmp_path / "table"), str(tmp_path / "out")
+    spark.range(3200).selectExpr("id", "'kept' AS _row", "id AS _file", "null AS _shard", "1 AS slot").repartitionByRange(32, "id").write.parquet(table)
+    files = spark.read.parquet(table).groupBy(F.col("_metadata.file_path")).count()
+    sizes = {r["count"] for r in files.collect()}
+    sharded = reshard.with_slots(reshard.reshard(spark, table, out, F.lit(1).cast("bigint"))).collect()
+    assert sorted(r.id for r in sharded) == list(range(3200))
+    per_shard = Counter(r._shard for r in sharded)
+    assert sorted({(r._shard, r.slot) for r in sharded}) == [(j, k) for j in range(16) for k in range(per_shard[j])]
+    assert len(sizes) > 1 or not os.path.exists(out)
+
+
 def test_shards_of_a_table(spark, data_root):
     folder = os.path.join(data_root, "odd")
     rows = reshard.shard_report(spark, folder).collect()
@@ -200,6 +256,20 @@ def test_toxicity_on_held_out_texts():
     assert ((scores >= 0) & (scores <= 1)).all()
 
 
+def test_long_texts_train(spark):
+    # "zorgh" is a made-up insult, once in every 40 words of a toxic text.
+    docs = spark.range(1600).selectExpr("id AS doc_id", "array_join(transform(sequence(1, 1000), i -> if(id % 3 = 0 and i % 40 = 0, 'zorgh', "
+                                       "concat('word', hash(id, i) % 50))), ' ') AS text")
+    network = toxicity.fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 3 = 0) AS toxic"), chars=4_000_000)
+    scores = docs.select("doc_id", toxicity.toxicity(F.col("text"), network).alias("score")).where(toxicity.held_out("doc_id")).collect()
+    assert len(scores) > 300
+    assert sum((r.score >= toxicity.THRESHOLD) == (r.doc_id % 3 == 0) for r in scores) > 0.95 * len(scores)
+
+
+def test_longest_excerpt():
+    assert [toxicity.longest_excerpt(*x) for x in (([5, 1, 9], 20), ([5, 1, 9], 11), ([5, 5], 6), ([], 6), ([9, 9], 1))] == [9, 5, 3, 1, 1]
+
+
 def test_texts_without_words_stay_with_many_toxic_labels(spark):
     # "zorgh" is a made-up insult. Toxic labels are a sixth of all, but a third of the texts for training.
     docs = spark.range(13_200).selectExpr("id AS doc_id", "concat(if(id % 6 = 0, 'zorgh', 'good'), ' word', id % 7) AS text")
