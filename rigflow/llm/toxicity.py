@@ -21,7 +21,7 @@ from rigflow.llm.tables import written
 from rigflow.llm.words import Words, slice_hashes, text_words
 from rigflow.sources.tables import read_table
 
-LABELLED_DOCS, LABELLED_CHARS = 4500, 20_000_000  # most labelled documents for training, and characters of them together
+LABELLED_DOCS, LABELLED_CHARS = 4500, 12_000_000  # most labelled documents for training, and characters of them together
 WINDOW, STRIDE = 64, 32
 RUN = 4  # bytes in a character run
 VECTOR, STATE = 16, 8
@@ -132,11 +132,10 @@ def backward(error: np.ndarray, inputs: np.ndarray, tokens: np.ndarray, inside:
     return grad, at_inputs
 
 
-def _frequent(hashes: np.ndarray, texts: np.ndarray, least: int) -> np.ndarray:
-    """Sorted hashes that occur in at least ``least`` texts."""
-    pairs = np.unique(np.stack([hashes, texts.astype(np.uint64)]), axis=1)[0] if len(hashes) else hashes
-    found, count = np.unique(pairs, return_counts=True)
-    return found[count >= least]
+def _in_texts(word: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """For each distinct word (numbered from 0) the number of texts that it occurs in."""
+    n = int(text.max()) + 1
+    return np.bincount(np.unique(word * n + text) // n)
 
 
 def _tokens(start: np.ndarray, end: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -168,7 +167,7 @@ def train(texts: list[str], labels: list[int], turns: int = TURNS, seed: int = 1
     distinct, first, word = np.unique(whole.hashes, return_index=True, return_inverse=True)
     of_text = np.repeat(np.arange(len(texts)), np.diff(whole.bounds))
     owner, run = _character_runs(whole, first)
-    known = _frequent(whole.hashes, of_text, 8)
+    known = distinct[_in_texts(word, of_text) >= 8]
     uses = np.bincount(word, minlength=len(distinct))
     runs, where = np.unique(run, return_inverse=True)
     runs = runs[np.bincount(where, weights=uses[owner]) >= 8] if len(run) else runs
