@@ -138,6 +138,26 @@ def _in_texts(word: np.ndarray, text: np.ndarray) -> np.ndarray:
     return np.bincount(np.unique(word * n + text) // n)
 
 
+def _training_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct word hashes of ``texts`` (sorted), each word's number among them, the texts' bounds, and
+    number and hash of the distinct words' character runs. Texts are read in small lots."""
+    none = np.empty(0, np.uint64)
+    hashes, sizes, owners, runs, seen = [none], [np.zeros(1, np.int64)], [none], [none], none
+    for words in text_words(pa.array(texts, pa.string())):
+        found, first = np.unique(words.hashes, return_index=True)
+        new = ~np.isin(found, seen)
+        owner, run = _character_runs(words, first[new])
+        hashes.append(words.hashes)
+        sizes.append(np.diff(words.bounds))
+        owners.append(found[new][owner])
+        runs.append(run)
+        seen = np.union1d(seen, found)
+    distinct, word = np.unique(np.concatenate(hashes), return_inverse=True)
+    owner = np.searchsorted(distinct, np.concatenate(owners))
+    order = np.argsort(owner, kind="stable")
+    return distinct, word, np.cumsum(np.concatenate(sizes)), owner[order], np.concatenate(runs)[order]
+
+
 def _tokens(start: np.ndarray, end: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     steps = np.arange(int((end - start).max()))[:, None]
     inside = start + steps < end
@@ -159,15 +179,12 @@ def train(texts: list[str], labels: list[int], turns: int = TURNS, seed: int = 1
     share of toxic ``labels``, which is too high if toxic texts were preferred in choosing them.
     """
     rng = np.random.default_rng(seed)
-    whole = next(text_words(pa.array(texts, pa.string()), 1 << 62), None) if texts else None
+    distinct, word, bounds, owner, run = _training_words(texts)
     toxic = np.array(labels, dtype=np.float32)
     share = float(toxic.mean()) if len(toxic) else 0.0
-    if whole is None or not 0 < share < 1 or not len(whole.hashes):
+    if not 0 < share < 1 or not len(word):
         return Network(np.empty(0, np.uint64), np.empty(0, np.uint64), {}, share if prior is None else prior)
-    distinct, first, word = np.unique(whole.hashes, return_index=True, return_inverse=True)
-    of_text = np.repeat(np.arange(len(texts)), np.diff(whole.bounds))
-    owner, run = _character_runs(whole, first)
-    known = distinct[_in_texts(word, of_text) >= 8]
+    known = distinct[_in_texts(word, np.repeat(np.arange(len(texts)), np.diff(bounds))) >= 8]
     uses = np.bincount(word, minlength=len(distinct))
     runs, where = np.unique(run, return_inverse=True)
     runs = runs[np.bincount(where, weights=uses[owner]) >= 8] if len(run) else runs
@@ -176,7 +193,7 @@ def train(texts: list[str], labels: list[int], turns: int = TURNS, seed: int = 1
               "state0": (STATE, 3 * STATE), "state1": (STATE, 3 * STATE), "focus": (2 * STATE,), "out": (2 * STATE,), "bias": (1,)}
     w = {k: (rng.standard_normal(s) * {"word": 0.1, "run": 0.05}.get(k, 0.3)).astype(np.float32) for k, s in shapes.items()}
     mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
-    text, start, end = windows(whole.bounds)
+    text, start, end = windows(bounds)
     step = 0
     by_owner = np.searchsorted(owner, np.arange(len(distinct) + 1))
     for turn in range(turns):
