@@ -103,14 +103,18 @@ def welch_uk_vs_abroad(df: DataFrame, country: str = UK) -> DataFrame:
                     t.alias("t"), dof.alias("dof"))
 
 
+def invoice_time(time_format: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """InvoiceDate as a UTC instant, null if it doesn't read as a whole time stamp."""
+    return F.try_to_timestamp(F.concat(F.col("InvoiceDate"), F.lit(" +0000")), F.lit(time_format + " Z"))
+
+
 def invoice_day(df: DataFrame, time_format: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """The calendar date of InvoiceDate, null if it doesn't read as a whole time stamp.
 
     The date is taken from the text itself, so the session time zone cannot move a line
     to another day.
     """
-    stamp = F.try_to_timestamp(F.concat(F.col("InvoiceDate"), F.lit(" +0000")), F.lit(time_format + " Z"))
-    return F.when(stamp.isNotNull(), F.to_date(F.substring("InvoiceDate", 1, 10), "yyyy-MM-dd"))
+    return F.when(invoice_time(time_format).isNotNull(), F.to_date(F.substring("InvoiceDate", 1, 10), "yyyy-MM-dd"))
 
 
 CUSTOMER_FEATURES = ("recency_days", "frequency", "monetary")
@@ -158,6 +162,53 @@ def retention(df: DataFrame) -> DataFrame:
         F.coalesce("active", F.lit(0)).alias("active"), (F.coalesce("active", F.lit(0)) / F.col("cohort_size")).alias("retention"))
 
 
+def returns_by_purchase(df: DataFrame) -> DataFrame:
+    """Which purchase each returned unit came from: one row per return and purchase that share units.
+
+    A return takes back units that the same customer bought of the same product at an earlier
+    time and hasn't returned yet, oldest first. Units without such a purchase form a row with
+    ``purchase_invoice``, ``purchased_at`` and ``days_kept`` null. Lines without a customer, a
+    product code starting with a digit, a whole quantity or a readable date are left out.
+
+    No return is paired with purchases that it doesn't touch. Bought units are numbered in
+    order of purchase. The units matched after each return follow from running totals: at most
+    those bought before it, and at most what was matched before plus the return. So returns and
+    purchases are both stretches of the same numbers, and every stretch between two ends
+    belongs to one of each. Lines are summed per invoice first; the invoices of one customer
+    and product are then ordered in one task.
+    """
+    q, second = quantity(df), F.unix_seconds(invoice_time())
+    lines = df.select("CustomerID", "StockCode", "InvoiceNo", second.alias("at"), q.alias("q")).where(
+        (strip_ws("CustomerID") != "") & F.col("StockCode").rlike("^[0-9]") & F.col("at").isNotNull() & F.col("q").isNotNull())
+    invoices = lines.groupBy("CustomerID", "StockCode", "InvoiceNo", "at").agg(
+        F.sum(F.greatest("q", F.lit(0))).alias("bought"), F.sum(F.greatest(-F.col("q"), F.lit(0))).alias("returned"))
+    group = Window.partitionBy("CustomerID", "StockCode")
+    upto = group.orderBy("at", F.col("InvoiceNo").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = group.orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    invoices = (invoices.withColumn("last_bought", F.sum("bought").over(upto)).withColumn("all_returned", F.sum("returned").over(upto))
+                .withColumn("spare", F.coalesce(F.sum("bought").over(before), F.lit(0)) - F.col("all_returned"))
+                .withColumn("last_matched", F.col("all_returned") + F.least(F.min("spare").over(upto), F.lit(0))))
+    previous = F.lag("last_matched", 1, 0).over(group.orderBy("at", F.col("InvoiceNo").asc_nulls_first()))
+    invoices = invoices.withColumn("matched", F.col("last_matched") - previous)
+
+    invoice, none = F.struct("InvoiceNo", "at"), F.lit(None).cast("struct<InvoiceNo: string, at: bigint>")
+    ends = F.array(F.when(F.col("bought") > 0, F.struct(F.col("last_bought").alias("end"), invoice.alias("purchase"), none.alias("back"))),
+                   F.when(F.col("matched") > 0, F.struct(F.col("last_matched").alias("end"), none.alias("purchase"), invoice.alias("back"))))
+    ends = invoices.select("CustomerID", "StockCode", F.explode(ends).alias("e")).where("e is not null").select("CustomerID", "StockCode", "e.*")
+    ends = ends.groupBy("CustomerID", "StockCode", "end").agg(F.max("purchase").alias("purchase"), F.max("back").alias("back"))
+    onwards = group.orderBy("end").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    pieces = ends.select("CustomerID", "StockCode", F.first("back", ignorenulls=True).over(onwards).alias("back"),
+                         F.first("purchase", ignorenulls=True).over(onwards).alias("purchase"),
+                         (F.col("end") - F.lag("end", 1, 0).over(group.orderBy("end"))).alias("units")).where("back is not null")
+    rest = invoices.where("returned > matched").select("CustomerID", "StockCode", invoice.alias("back"), none.alias("purchase"),
+                                                       (F.col("returned") - F.col("matched")).alias("units"))
+    day = lambda at: F.floor(F.col(at) / 86400)
+    return pieces.unionByName(rest).select(
+        "CustomerID", "StockCode", F.col("back.InvoiceNo").alias("return_invoice"), F.timestamp_seconds("back.at").alias("returned_at"),
+        F.col("purchase.InvoiceNo").alias("purchase_invoice"), F.timestamp_seconds("purchase.at").alias("purchased_at"),
+        F.col("units").cast("long").alias("units"), (day("back.at") - day("purchase.at")).cast("long").alias("days_kept"))
+
+
 PRODUCT_FEATURES = ("total_quantity", "mean_unit_price", "line_count")
 
 

@@ -147,6 +147,11 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.bought_together(spark.read.parquet(out))
 
 
+def match_returns_to_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returned units with the purchases they came from, and how many days they were kept."""
+    return retail.returns_by_purchase(_orders(spark, data_dir))
+
+
 def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's new customers and the share of them that buys in every later month."""
     return retail.retention(_orders(spark, data_dir))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from rigflow.functions.text import is_number, to_number
 from rigflow.operators import welllog as wl
+from rigflow.operators.resample import on_time_grid
 from rigflow.session import work_dir
 from rigflow.sources.log_csv import read_log_csv, write_log_csv
 from rigflow.sources.tables import read_table, spread
@@ -149,6 +150,15 @@ def depth_indexed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def regular_time_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every log on a ten-second time grid, gaps over five minutes left open; written as Parquet."""
+    curves = [c for c in wl.WIDE_CURVES if c != "TIME"]
+    table = on_time_grid(wide_table(spark, data_dir), ["path", "log_no"], "TIME", "row_no", curves, 10, 300, copied=["well"])
+    out = work_dir(spark, "regular_time_logs")
+    table.select("path", "log_no", "well", "time", *curves).write.mode("error").parquet(out)
+    return spark.read.parquet(out)
+
+
 def log_time_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose TIME is not after the nearest earlier line with a TIME in the same log."""
     rows = wide_table(spark, data_dir).select("path", "log_no", "row_no", F.col("TIME").alias("time"))
