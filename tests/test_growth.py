@@ -25,6 +25,22 @@ def forest(rows):
     return classify.fit_forest(rows, FEATURES, "y", num_trees=10, max_depth=4)
 
 
+def direct_scores(rows, forest, grids):
+    """Every row scored at every grid point."""
+    want = {}
+    for f in FEATURES:
+        moved = rows.select("id", *FEATURES, F.explode(F.lit(grids[f])).alias("v")).withColumn(f, F.col("v"))
+        want |= {(r.id, f, r.v): r.probability for r in classify.score_forest(moved, forest).collect()}
+    return want
+
+
+def test_partial_dependence_is_the_mean_over_all_rows(rows, forest):
+    grids = explain.feature_grids(rows, FEATURES)
+    want = direct_scores(rows, forest, grids)
+    mean = {(r.feature, r.grid_value): r.avg_probability for r in explain.partial_dependence(rows, forest, FEATURES, grids).collect()}
+    assert mean == {(f, v): pytest.approx(sum(want[i, f, v] for i in range(400)) / 400) for f in FEATURES for v in grids[f]}
+
+
 def test_repeated_rows_add_no_scoring(rows, forest, monkeypatch):
     scored = []
     monkeypatch.setattr(explain, "score_forest", lambda df, model: scored.append(df.count()) or classify.score_forest(df, model))
