@@ -34,6 +34,13 @@ def direct_scores(rows, forest, grids):
     return want
 
 
+def test_ice_equals_scoring_every_row_at_every_point(rows, forest):
+    grids = explain.feature_grids(rows, FEATURES)
+    grids["a"] = sorted({*grids["a"], *explain.forest_cuts(forest, FEATURES)["a"]})  # values on a cut, too
+    got = {(r.id, r.feature, r.grid_value): r.probability for r in explain.ice(rows, forest, FEATURES, grids, "id").collect()}
+    assert got == direct_scores(rows, forest, grids) and len(got) == 400 * sum(map(len, grids.values()))
+
+
 def test_partial_dependence_is_the_mean_over_all_rows(rows, forest):
     grids = explain.feature_grids(rows, FEATURES)
     want = direct_scores(rows, forest, grids)
