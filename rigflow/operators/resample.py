@@ -17,12 +17,13 @@ def on_time_grid(rows: DataFrame, keys: Sequence[str], time: str, order: str, va
     Between two points at most ``longest_gap_s`` apart the value lies on the line between them,
     else it is null. ``copied`` columns are the same in all rows of the keys.
 
-    The rows of one series are ordered in one task. A single shuffle by ``keys`` serves every step.
+    The rows of one series are ordered in one task. Rows that are partitioned by ``keys``, or by
+    some of them, aren't shuffled again; the lots they come in bound a task's memory.
     """
     series, second = [*keys, *copied], 1_000_000
     step = F.lit(step_s * second)
     named = F.explode(F.array(*[F.struct(F.lit(v).alias("name"), F.col(v).alias("value")) for v in values])).alias("p")
-    points = (rows.where(F.col(time).isNotNull()).select(*series, F.unix_micros(time).alias("t"), order, *values).repartition(*keys)
+    points = (rows.where(F.col(time).isNotNull()).select(*series, F.unix_micros(time).alias("t"), order, *values)
               .select(*series, "t", order, named).where("p.value is not null")
               .groupBy(*series, "p.name", "t").agg(F.max_by("p.value", order).alias("value")))
     after = Window.partitionBy(*series, "name").orderBy("t")

@@ -22,7 +22,7 @@ from rigflow.operators import welllog as wl
 from rigflow.operators.resample import on_time_grid
 from rigflow.session import work_dir
 from rigflow.sources.log_csv import read_log_csv, write_log_csv
-from rigflow.sources.tables import read_table, spread
+from rigflow.sources.tables import in_lots, read_table, spread
 from rigflow.sources.welllog_xml import parse_documents
 
 TABLE = "well_log_files"
@@ -36,6 +36,12 @@ def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_documents(_files(spark, data_dir).select("path", "modified_at", "size_bytes", "xml"))
 
 
+def _ok_in_lots(spark: SparkSession, data_dir: str, most_bytes: int) -> DataFrame:
+    """Ok logs for steps whose memory follows the lines of a task: partitioned by path, ``most_bytes`` of XML each."""
+    files = in_lots(read_table(spark, data_dir, TABLE).select("path", "modified_at", "size_bytes", "xml"), "path", "size_bytes", most_bytes)
+    return wl.ok_logs(parse_documents(files))
+
+
 def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return wl.logs(_docs(spark, data_dir))
 
@@ -153,7 +159,7 @@ def depth_indexed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def regular_time_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log on a ten-second time grid, gaps over five minutes left open; written as Parquet."""
     curves = [c for c in wl.WIDE_CURVES if c != "TIME"]
-    table = on_time_grid(wide_table(spark, data_dir), ["path", "log_no"], "TIME", "row_no", curves, 10, 300, copied=["well"])
+    table = on_time_grid(wl.wide(_ok_in_lots(spark, data_dir, 4 << 20)), ["path", "log_no"], "TIME", "row_no", curves, 10, 300, copied=["well"])
     out = work_dir(spark, "regular_time_logs")
     table.select("path", "log_no", "well", "time", *curves).write.mode("error").parquet(out)
     return spark.read.parquet(out)
@@ -196,8 +202,8 @@ def header_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("path").alias("first_path"))
 
 
-def _numeric_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    bound = wl.bind(_ok(spark, data_dir)).where(F.col("value").isNotNull())
+def _numeric_values(ok: DataFrame) -> DataFrame:
+    bound = wl.bind(ok).where(F.col("value").isNotNull())
     bound = bound.withColumn("curve", F.upper("curve")).where(F.col("curve") != "TIME")
     return bound.select("path", "log_no", "curve", "value",
                         is_number("value").alias("is_num"), to_number("value").alias("num"))
@@ -205,7 +211,7 @@ def _numeric_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curve_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per curve (TIME left out): bound cells, numeric cells, distinct numbers, range, integrality."""
-    v = _numeric_values(spark, data_dir)
+    v = _numeric_values(_ok(spark, data_dir))
     return v.groupBy("curve").agg(
         F.count("*").alias("cells"),
         F.count("num").alias("numeric"),
@@ -217,7 +223,7 @@ def curve_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constant_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curves of a log whose numeric cells all hold one number (no signal, zero variance)."""
-    v = _numeric_values(spark, data_dir).where(F.col("num").isNotNull())
+    v = _numeric_values(_ok(spark, data_dir)).where(F.col("num").isNotNull())
     g = v.groupBy("path", "log_no", "curve").agg(
         F.min("num").alias("value"), F.max("num").alias("_max"), F.count("*").alias("cells"))
     return g.where(F.col("value") == F.col("_max")).drop("_max")
@@ -229,7 +235,7 @@ def approx_curve_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
     ``percentile_approx`` has rank error at most ``n / accuracy``; 10,000 keeps it
     within 0.01% of the rank at any scale, with memory independent of the row count.
     """
-    v = _numeric_values(spark, data_dir).where(F.col("num").isNotNull())
+    v = _numeric_values(_ok(spark, data_dir)).where(F.col("num").isNotNull())
     g = v.groupBy("curve").agg(
         F.count("*").alias("n"),
         F.percentile_approx("num", [0.05, 0.5, 0.95], accuracy).alias("_q"))

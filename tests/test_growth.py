@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from rigflow.operators import classify, explain
+from rigflow.plans import welllogs
 
 FEATURES = ["a", "b"]
 
@@ -56,3 +58,19 @@ def test_repeated_rows_add_no_scoring(rows, forest, monkeypatch):
     for df in (rows, more):
         explain.ice(df, forest, FEATURES, grids, "id")
     assert scored[0] == scored[1] < 400 * sum(map(len, grids.values()))
+
+
+@pytest.mark.parametrize("job", [welllogs.regular_time_logs])
+def test_log_files_come_in_lots_of_bounded_size(spark, data_root, job, monkeypatch):
+    lots = []
+    deal = welllogs.in_lots
+
+    def small_lots(df, key, size, most_bytes):
+        assert most_bytes <= 16 << 20
+        lots.append(deal(df, key, size, 50_000))
+        return lots[-1]
+
+    monkeypatch.setattr(welllogs, "in_lots", small_lots)
+    assert job(spark, os.path.join(data_root, "sf0.01")).count() > 0
+    total = lots[0].agg(F.sum("size_bytes")).first()[0]
+    assert lots[0].rdd.getNumPartitions() == max(spark.sparkContext.defaultParallelism, -(-total // 50_000)) > 4
