@@ -211,7 +211,7 @@ def _numeric_values(ok: DataFrame) -> DataFrame:
 
 def curve_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per curve (TIME left out): bound cells, numeric cells, distinct numbers, range, integrality."""
-    v = _numeric_values(_ok(spark, data_dir))
+    v = _numeric_values(_ok_in_lots(spark, data_dir, 16 << 20))
     return v.groupBy("curve").agg(
         F.count("*").alias("cells"),
         F.count("num").alias("numeric"),

@@ -60,7 +60,7 @@ def test_repeated_rows_add_no_scoring(rows, forest, monkeypatch):
     assert scored[0] == scored[1] < 400 * sum(map(len, grids.values()))
 
 
-@pytest.mark.parametrize("job", [welllogs.regular_time_logs])
+@pytest.mark.parametrize("job", [welllogs.regular_time_logs, welllogs.curve_value_profile])
 def test_log_files_come_in_lots_of_bounded_size(spark, data_root, job, monkeypatch):
     lots = []
     deal = welllogs.in_lots
