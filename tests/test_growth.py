@@ -60,6 +60,19 @@ def test_repeated_rows_add_no_scoring(rows, forest, monkeypatch):
     assert scored[0] == scored[1] < 400 * sum(map(len, grids.values()))
 
 
+def test_forest_training_has_partitions_for_its_rows(spark, rows, monkeypatch):
+    cores, before = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    used, repartition = [], type(rows).repartition
+    monkeypatch.setattr(type(rows), "repartition", lambda df, n, *cols: used.append(n) or repartition(df, n, *cols))
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        classify.fit_forest(rows, FEATURES, "y", num_trees=2, max_depth=2)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert used == [2 * cores]
+    assert classify.training_partitions(rows, 10_000_000) == 40
+
+
 @pytest.mark.parametrize("job", [welllogs.regular_time_logs, welllogs.curve_value_profile])
 def test_log_files_come_in_lots_of_bounded_size(spark, data_root, job, monkeypatch):
     lots = []
