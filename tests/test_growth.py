@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rigflow.operators import classify, explain
-from rigflow.plans import welllogs
+from rigflow.plans import drilling, welllogs
 
 FEATURES = ["a", "b"]
 
@@ -73,6 +73,10 @@ def test_forest_training_has_partitions_for_its_rows(spark, rows, monkeypatch):
     assert classify.training_partitions(rows, 10_000_000) == 40
 
 
+def test_few_large_folds_are_trained_at_once():
+    assert [drilling.folds_at_once(n, 5) for n in (0, 1000, 900_000, 50_000_000)] == [5, 5, 2, 1]
+
+
 @pytest.mark.parametrize("job", [welllogs.regular_time_logs, welllogs.curve_value_profile])
 def test_log_files_come_in_lots_of_bounded_size(spark, data_root, job, monkeypatch):
     lots = []
