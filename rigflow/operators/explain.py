@@ -122,7 +122,8 @@ def ice(rows: DataFrame, model: PipelineModel, features: Sequence[str],
     Columns ``<id_col>, feature, grid_value, probability``.
 
     Rows whose other features are in the same intervals share a curve. Each row is joined to its
-    curves, one per feature, and only then becomes one row per grid point.
+    curves, one per feature, and only then becomes one row per grid point. The curves are the
+    hashed side of that join: their number is bounded, and a file's small size hides many rows.
     """
     cuts = forest_cuts(model, features)
     profiles = _profiles(rows, features, cuts, [id_col])
@@ -134,7 +135,7 @@ def ice(rows: DataFrame, model: PipelineModel, features: Sequence[str],
         intervals = [bisect_left(cuts[f], v) for v in grids[f]]
         place = {i: n for n, i in enumerate(sorted(set(intervals)))}
         points[f] = [F.struct(F.lit(float(v)).alias("grid_value"), F.lit(place[i]).alias("place")) for v, i in zip(grids[f], intervals, strict=True)]
-    joined = profiles.select(id_col, "feature", *at).join(curves, ["feature", *at])
+    joined = profiles.select(id_col, "feature", *at).join(curves.hint("shuffle_hash"), ["feature", *at])
     return joined.select(id_col, "feature", "scores", F.inline(_by_feature(points))).select(
         id_col, "feature", "grid_value", F.get("scores", F.col("place")).alias("probability"))
 

@@ -43,6 +43,14 @@ def test_ice_equals_scoring_every_row_at_every_point(rows, forest):
     assert got == direct_scores(rows, forest, grids) and len(got) == 400 * sum(map(len, grids.values()))
 
 
+def test_ice_never_copies_all_rows_to_every_task(spark, rows, forest, tmp_path):
+    """A well-compressed file is small, however many rows it has, and each row has a curve per feature."""
+    rows.write.parquet(str(tmp_path / "rows"))
+    stored = spark.read.parquet(str(tmp_path / "rows"))
+    curves = explain.ice(stored, forest, FEATURES, explain.feature_grids(stored, FEATURES), "id")
+    assert "Broadcast" not in curves._jdf.queryExecution().executedPlan().toString()
+
+
 def test_partial_dependence_is_the_mean_over_all_rows(rows, forest):
     grids = explain.feature_grids(rows, FEATURES)
     want = direct_scores(rows, forest, grids)
